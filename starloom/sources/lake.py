@@ -11,6 +11,8 @@ JVM-side JSON functions, never fetched or parsed on the driver.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,12 +44,12 @@ def list_keys(objects: DataFrame) -> DataFrame:
     return objects.select(F.col("object_key").alias("key")).distinct()
 
 
-def decode_objects(objects: DataFrame) -> DataFrame:
+def decode_objects(objects: DataFrame, keep=()) -> DataFrame:
     """Key parts plus the decoded body (``well_formed`` and the five measures)."""
     city, date_text = parse_lake_key(F.col("object_key"))
     decoded = decode_payload(F.col("body"))
     return objects.select(
-        "object_key", city.alias("city"), date_text.alias("date_text"),
+        "object_key", *keep, city.alias("city"), date_text.alias("date_text"),
         (key_segments(F.col("object_key")) >= 3).alias("full_key"),
         decoded.alias("d"))
 
@@ -105,14 +107,9 @@ def scan_inferred(objects: DataFrame) -> DataFrame:
     if not names:
         return bodies.select("object_key")
     quoted = bodies.agg(*[
-        F.max(F.col("text").rlike(r'"' + _regex_escape(n) + r'"\s*:\s*"')).alias(f"q{i}")
+        F.max(F.col("text").rlike(r'"' + re.escape(n) + r'"\s*:\s*"')).alias(f"q{i}")
         for i, n in enumerate(names)]).first()
     schema = T.StructType([T.StructField(n, T.StringType() if quoted[f"q{i}"] else T.DoubleType())
                            for i, n in enumerate(names)])
     parsed = F.from_json("text", schema, {"allowNonNumericNumbers": "true"})
     return bodies.select("object_key", *[parsed[n].alias(n) for n in names])
-
-
-def _regex_escape(name: str) -> str:
-    import re
-    return re.escape(name)
