@@ -121,6 +121,18 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM weather_rows) AS rows_read,
 DISTINCT_STATION_TUPLES_SQL = f"""WITH {CLEAN_ROWS_CTE}
 SELECT DISTINCT city, state, station_code, station_location FROM clean_rows"""
 
+
+def _lake_key_sql(city: str, date: str) -> str:
+    escaped = f"replace(replace(replace({city}, '%', '%25'), '/', '%2F'), ':', '%3A')"
+    leading = (f"CASE WHEN starts_with({escaped}, '_') THEN '%5F' || substr({escaped}, 2) "
+               f"WHEN starts_with({escaped}, '.') THEN '%2E' || substr({escaped}, 2) ELSE {escaped} END")
+    return f"'raw-weather/' || ({leading}) || '/' || strftime({date}, '%Y-%m-%d') || '.json'"
+
+
+FORMAT_LAKE_KEY_SQL = f"""WITH {CLEAN_ROWS_CTE}
+SELECT city, date, {_lake_key_sql('city', 'date')} AS object_key
+FROM (SELECT DISTINCT city, date FROM clean_rows)"""
+
 SCAN_CSV_TEXT_SQL = """SELECT source_file, line_no,
   nullif(data_precipitation, '') AS data_precipitation, nullif(date_full, '') AS date_full,
   nullif(date_month, '') AS date_month, nullif(date_week_of, '') AS date_week_of,

@@ -89,10 +89,10 @@ def resolve_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.cast_measures(inferred, ["avg_temp"]).select("object_key", "avg_temp")
 
 
-def lake_observations(records: DataFrame) -> DataFrame:
+def lake_observations(records: DataFrame, keep=()) -> DataFrame:
     """Tolerant lake records as observations: ISO date from the key, station fields null."""
     with_date = records.withColumn("date", fdates.parse_iso_date(F.col("date_text")))
-    return clean.conform_observations(clean.cast_measures(with_date))
+    return clean.conform_observations(clean.cast_measures(with_date), keep=keep)
 
 
 def conform_observations(spark: SparkSession, data_dir: str) -> DataFrame:

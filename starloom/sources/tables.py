@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def read_table(spark: SparkSession, data_dir: str, name: str,
+               spread_by: Sequence[str] = ()) -> DataFrame:
+    """``<data_dir>/<name>.parquet``; column pruning and filters reach the scan.
+
+    ``spread_by`` names columns to hash-distribute on when the scan yields
+    fewer splits than the cluster has task slots (a few large row groups).
+    The CPU-heavy parsing that follows then uses every slot. A large input
+    already has far more splits than slots and is read as is, with no
+    extra shuffle.
+    """
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    if spread_by:
+        slots = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < slots:
+            df = df.repartition(slots, *spread_by)
+    return df
 
 
 def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "weather_rows")
+    return read_table(spark, data_dir, "weather_rows", spread_by=("source_file", "line_no"))
 
 
 def csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +34,7 @@ def csv_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "lake_objects")
+    return read_table(spark, data_dir, "lake_objects", spread_by=("object_key",))
 
 
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
