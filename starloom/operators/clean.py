@@ -31,9 +31,19 @@ def sanitize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*[sanitize_name(c) for c in df.columns])
 
 
+def find_column(df: DataFrame, name: str) -> str | None:
+    """The column matching ``name`` ignoring case (as Spark resolves names), or None."""
+    by_lower = {c.lower(): c for c in df.columns}
+    return by_lower.get(name.lower())
+
+
 def rename_present(df: DataFrame, mapping: Mapping[str, str] = RAW_TO_CANONICAL) -> DataFrame:
-    """Rename the mapped columns that exist; absent ones are no error."""
-    present = {old: new for old, new in mapping.items() if old in df.columns and old != new}
+    """Rename the mapped columns that exist (matched ignoring case); absent ones are no error."""
+    present = {}
+    for old, new in mapping.items():
+        actual = find_column(df, old)
+        if actual is not None and actual != new:
+            present[actual] = new
     return df.withColumnsRenamed(present) if present else df
 
 
@@ -101,7 +111,8 @@ def typed_csv_observations(rows: DataFrame, keep: Iterable[str] = ("source_file"
     layout of the original text, measures read as strict decimals.
     """
     df = rename_present(sanitize_columns(csv_text(rows)))
-    date = parse_date_multi(F.col(RAW_DATE)) if RAW_DATE in df.columns else F.lit(None).cast("date")
+    raw_date = find_column(df, RAW_DATE)
+    date = parse_date_multi(F.col(raw_date)) if raw_date else F.lit(None).cast("date")
     df = cast_measures(df.withColumn("date", date))
     return conform_observations(df, keep=[k for k in keep if k in df.columns])
 

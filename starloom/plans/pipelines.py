@@ -82,9 +82,18 @@ def validated_load(obs: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY,
         obs.unpersist()
 
 
-def load_csv_rows(rows: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY) -> GateReport:
+def line_columns(rows: DataFrame) -> list[str]:
+    """Columns that place a delivered line: file and line number, or the scan's file order."""
+    if all(c in rows.columns for c in LINE):
+        return list(LINE)
+    return ["file_order"] if "file_order" in rows.columns else []
+
+
+def load_csv_rows(rows: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY, on=None) -> GateReport:
     """Validated load of delivered CSV lines (landed table or scanned files)."""
-    report, _ = validated_load(clean_csv_observations(rows), sink, country, tiebreak=LINE)
+    place = line_columns(rows)
+    report, _ = validated_load(clean_csv_observations(rows, keep=place), sink, country, on=on,
+                               tiebreak=place)
     return report
 
 
@@ -248,7 +257,8 @@ def lake_objects_from_rows(rows: DataFrame, order=LINE) -> DataFrame:
     Returns object_key, city, date, the measures, ``superseded`` and the JSON
     body, computed with one partial aggregation.
     """
-    obs = clean_csv_observations(rows)
+    keep = [c for c in dict.fromkeys([*LINE, *order]) if c in rows.columns]
+    obs = clean_csv_observations(rows, keep=keep)
     winners = last_per_key(obs, ["city", "date"], list(order), cols=list(MEASURES))
     return winners.select(
         format_lake_key(F.col("city"), F.col("date")).alias("object_key"), "city", "date",
