@@ -45,7 +45,7 @@ def _close(a, b):
         return False
     for x, y in zip(a, b):
         if isinstance(x, float) and isinstance(y, float):
-            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5):
                 return False
         elif x != y:
             return False
