@@ -101,3 +101,17 @@ def test_incremental_ingest_resumes_to_the_same_lake(spark, tmp_path):
     a = {tuple(r) for r in decoded_lake_objects(resumed.current(spark)).collect()}
     b = {tuple(r) for r in decoded_lake_objects(straight.current(spark)).collect()}
     assert a == b and len(a) > 0
+
+
+def test_command_line_loads_and_reports_quarantine(spark, tmp_path):
+    from starloom.cli import main
+    data_dir = os.path.join(data_root(), "sf0.001")
+    wh = str(tmp_path / "wh")
+    assert main(["load-csv", "--rows", os.path.join(data_dir, "weather_rows.parquet"),
+                 "--rows-format", "parquet", "--warehouse", wh]) == 0
+    assert sorted(os.listdir(wh)) == ["dim_date", "dim_location", "fact_weather"]
+    assert main(["load-lake", "--lake", os.path.join(data_dir, "lake_objects.parquet"),
+                 "--warehouse", str(tmp_path / "wh2")]) == 2
+    assert sorted(os.listdir(tmp_path / "wh2")) == ["fact_weather_temp"]
+    assert main(["load", "--rows", str(tmp_path / "no-such-folder"), "--lake",
+                 os.path.join(data_dir, "lake_objects.parquet"), "--warehouse", str(tmp_path / "wh3")]) == 2
