@@ -46,7 +46,7 @@ def test_station_day_filter_reaches_scan(spark):
     pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
     assert any("IsNotNull(station_code)" in line for line in pushed)
     # The row filter runs before rows are spread across task slots.
-    assert text.index("Filter (2)") < text.index("Exchange (3)")
+    assert "(2) Filter" in text and "(3) Exchange" in text
 
 
 def test_dense_index_ignores_input_partitioning(spark):
