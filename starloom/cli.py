@@ -1,7 +1,7 @@
 """Command-line entry for ``spark-submit``: the ingest and the three loads.
 
-    spark-submit -m starloom.cli load-csv --rows s3a://landing/weather --warehouse jdbc:postgresql://db/dw \\
-        --jdbc user=etl --jdbc password=...
+    spark-submit --py-files starloom.zip starloom/cli.py load-csv --rows s3a://landing/weather \\
+        --warehouse jdbc:postgresql://db/dw --jdbc user=etl --jdbc password=...
 
 Exit status: 0 when published (or nothing to do), 2 when the foreign-key
 gate quarantined the fact, 1 on any error (nothing is written after an error
@@ -16,17 +16,24 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.pipelines import (
-    choose_source, ingest_rows, load_csv_rows, load_lake_versions, refresh_lake_versions)
+    choose_source, ingest_rows, lake_objects_from_rows, load_csv_rows, load_lake_versions,
+    refresh_lake_versions)
 from starloom.session import build_session
 from starloom.sinks.lake_table import LakeTable
+from starloom.sinks.object_store import write_objects
 from starloom.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from starloom.sources.csv import scan_csv_files
+from starloom.sources.lake import read_object_store
 
 
 def _rows(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.parquet(path) if fmt == "parquet" else scan_csv_files(spark, path)
 
 
+def _versions(spark: SparkSession, path: str, fmt: str) -> DataFrame:
+    return read_object_store(spark, path) if fmt == "objects" else spark.read.parquet(path)
+
+
 def _warehouse(target: str, props: list[str], partitions: int | None, batch: int):
     if target.startswith("jdbc:"):
         options = dict(p.split("=", 1) for p in props)
@@ -40,7 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     ing = sub.add_parser("ingest", help="delivered CSV lines -> lake objects (upsert)")
     ing.add_argument("--rows", required=True)
     ing.add_argument("--rows-format", choices=["csv", "parquet"], default="csv")
-    ing.add_argument("--lake", required=True, help="folder of the versioned lake table")
+    ing.add_argument("--lake", required=True, help="lake root: a version table or an object store")
+    ing.add_argument("--lake-format", choices=["table", "objects"], default="table")
     ing.add_argument("--batch", default="ingest", help="label of this write (rerun = same label)")
     for name, helptext in (("refresh", "daily full refresh from the lake (unique keys, strict)"),
                            ("load-csv", "validated load from CSV lines"),
@@ -51,7 +59,8 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--rows", required=True)
             p.add_argument("--rows-format", choices=["csv", "parquet"], default="csv")
         if name in ("refresh", "load-lake", "load"):
-            p.add_argument("--lake", required=True, help="lake version table (Parquet)")
+            p.add_argument("--lake", required=True, help="lake root: a version table or an object store")
+            p.add_argument("--lake-format", choices=["table", "objects"], default="table")
         p.add_argument("--warehouse", required=True, help="jdbc:... URL or a Parquet folder")
         p.add_argument("--jdbc", action="append", default=[], help="JDBC option key=value")
         p.add_argument("--jdbc-partitions", type=int, default=None)
@@ -60,25 +69,28 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"starloom-{args.command}")
 
     if args.command == "ingest":
-        report = ingest_rows(_rows(spark, args.rows, args.rows_format), LakeTable(args.lake), args.batch)
-        print(report.as_dict())
+        rows = _rows(spark, args.rows, args.rows_format)
+        if args.lake_format == "objects":
+            write_objects(lake_objects_from_rows(rows), args.lake)
+        else:
+            print(ingest_rows(rows, LakeTable(args.lake), args.batch).as_dict())
         return 0
     sink = _warehouse(args.warehouse, args.jdbc, args.jdbc_partitions, args.jdbc_batch)
     if args.command == "refresh":
-        print(refresh_lake_versions(spark.read.parquet(args.lake), sink))
+        print(refresh_lake_versions(_versions(spark, args.lake, args.lake_format), sink))
         return 0
     if args.command == "load-csv":
         report = load_csv_rows(_rows(spark, args.rows, args.rows_format), sink)
     elif args.command == "load-lake":
-        report = load_lake_versions(spark.read.parquet(args.lake), sink)
+        report = load_lake_versions(_versions(spark, args.lake, args.lake_format), sink)
     else:
         source, _ = choose_source(spark, args.rows, args.lake,
                                   read_csv=lambda p: _rows(spark, p, args.rows_format),
-                                  read_lake=lambda p: spark.read.parquet(p))
+                                  read_lake=lambda p: _versions(spark, p, args.lake_format))
         if source == "csv":
             report = load_csv_rows(_rows(spark, args.rows, args.rows_format), sink)
         else:
-            report = load_lake_versions(spark.read.parquet(args.lake), sink)
+            report = load_lake_versions(_versions(spark, args.lake, args.lake_format), sink)
     print(report)
     return 2 if report.status == "quarantined" else 0
 

@@ -11,6 +11,7 @@ JVM-side JSON functions, never fetched or parsed on the driver.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,35 @@ class MalformedLakeError(RuntimeError):
     """A strict lake read met a malformed body or a key of fewer than three segments."""
 
 
+def read_object_store(spark, root: str) -> DataFrame:
+    """List and read every object under ``root`` as lake versions, all pages, no filter.
+
+    ``binaryFile`` lists the store and reads the bodies in tasks. The key is
+    the object's path relative to ``root`` (plain text, not URL-encoded). A
+    plain store keeps one version per key, identified by a hash of its path
+    and write time. Names starting with '_' or '.' are hidden from Spark
+    listings, which is why the lake writer escapes such cities.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+    marker = listing_prefix(root)
+    start = F.locate(marker, F.col("path")) + F.lit(len(marker))
+    return files.select(
+        F.substr(F.col("path"), start).alias("object_key"),
+        F.xxhash64("path", "modificationTime").alias("version_id"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("content").alias("body"))
+
+
+def listing_prefix(root: str) -> str:
+    """The text that ends ``root`` in the paths Spark lists under it."""
+    scheme, sep, rest = root.partition("://")
+    if not sep:
+        return os.path.abspath(root).rstrip("/") + "/"
+    if scheme == "file":
+        return "/" + rest.strip("/") + "/"
+    return "//" + rest.strip("/") + "/"
+
+
 def current_objects(versions: DataFrame) -> DataFrame:
     """Newest version per key: latest ``modified_at``, ties to the larger ``version_id``.
 
