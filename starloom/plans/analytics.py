@@ -119,6 +119,19 @@ SELECT d.date, CAST(row_number() OVER (ORDER BY d.date) - 1 AS BIGINT) AS date_i
 FROM days d LEFT JOIN seen s ON d.date = s.date"""
 
 
+PROVINCE_DAILY_EXTREMES_SQL = f"""WITH {STATION_DAYS_CTE},
+p AS (SELECT * FROM station_days WHERE state IS NOT NULL),
+hot AS (SELECT state, date, station_code, max_temp, row_number() OVER (PARTITION BY state, date
+               ORDER BY max_temp DESC, station_code) AS r FROM p WHERE max_temp IS NOT NULL),
+cold AS (SELECT state, date, station_code, min_temp, row_number() OVER (PARTITION BY state, date
+                ORDER BY min_temp ASC, station_code) AS r FROM p WHERE min_temp IS NOT NULL),
+n AS (SELECT state, date, CAST(count(*) AS BIGINT) AS stations FROM p GROUP BY state, date)
+SELECT n.state, n.date, n.stations, h.station_code AS hottest_station, h.max_temp,
+       c.station_code AS coldest_station, c.min_temp
+FROM n LEFT JOIN hot h ON n.state = h.state AND n.date = h.date AND h.r = 1
+       LEFT JOIN cold c ON n.state = c.state AND n.date = c.date AND c.r = 1"""
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 
@@ -264,3 +277,22 @@ def approx_distinct_city_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct (city, date) keys, i.e. lake objects an ingest would write."""
     obs = clean_rows(spark, data_dir)
     return obs.agg(F.approx_count_distinct(F.struct("city", "date"), 0.005).alias("keys"))
+
+
+def province_daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province and day: reporting stations, the hottest and the coldest reading and their stations.
+
+    Ties go to the smaller station code. ``min_by`` over an ordering struct
+    combines on the map side, so a province with many stations is reduced
+    before the shuffle.
+    """
+    days = station_days(spark, data_dir).where(F.col("state").isNotNull())
+    hot_order = F.when(F.col("max_temp").isNotNull(), F.struct((-F.col("max_temp")).alias("t"), "station_code"))
+    cold_order = F.when(F.col("min_temp").isNotNull(), F.struct(F.col("min_temp").alias("t"), "station_code"))
+    out = days.groupBy("state", "date").agg(
+        F.count(F.lit(1)).alias("stations"),
+        F.min_by(F.struct("station_code", "max_temp"), hot_order).alias("hot"),
+        F.min_by(F.struct("station_code", "min_temp"), cold_order).alias("cold"))
+    return out.select("state", "date", "stations",
+                      F.col("hot.station_code").alias("hottest_station"), F.col("hot.max_temp").alias("max_temp"),
+                      F.col("cold.station_code").alias("coldest_station"), F.col("cold.min_temp").alias("min_temp"))

@@ -1,12 +1,15 @@
-"""Station registry jobs: physical sites behind registry codes."""
+"""Station registry jobs: physical sites behind registry codes, and reporting gaps."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.components import connected_components
 from starloom.operators.geo import pairs_within
+from starloom.plans.analytics import COVERAGE_SPAN
+from starloom.plans.cleaning import CLEAN_ROWS_CTE
+from starloom.plans.inputs import clean_rows
 from starloom.sources import tables
 
 # Codes within this distance in the same city are one physical site.
@@ -47,3 +50,51 @@ def site_groups(registry: DataFrame, radius_km: float = SITE_RADIUS_KM) -> DataF
 def station_site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registry codes grouped into physical sites (same city, within 1 km, transitively)."""
     return site_groups(tables.stations(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reporting gaps
+
+STATION_REPORTING_GAPS_SQL = f"""WITH {CLEAN_ROWS_CTE},
+s AS (SELECT station_code,
+             greatest(DATE '{COVERAGE_SPAN[0]}', opened_on) AS lo,
+             least(DATE '{COVERAGE_SPAN[1]}', coalesce(closed_on, DATE '{COVERAGE_SPAN[1]}')) AS hi
+      FROM stations),
+marks AS (
+  SELECT DISTINCT c.station_code, c.date AS d FROM clean_rows c JOIN s ON c.station_code = s.station_code
+  WHERE c.date BETWEEN s.lo AND s.hi
+  UNION ALL SELECT station_code, lo - 1 FROM s WHERE lo <= hi
+  UNION ALL SELECT station_code, hi + 1 FROM s WHERE lo <= hi),
+seq AS (SELECT station_code, d, lag(d) OVER (PARTITION BY station_code ORDER BY d) AS prev FROM marks)
+SELECT station_code, CAST(prev + 1 AS DATE) AS gap_start, CAST(d - 1 AS DATE) AS gap_end,
+       CAST(d - prev - 1 AS BIGINT) AS days
+FROM seq WHERE d - prev > 1"""
+
+
+def reporting_gaps(reported: DataFrame, registry: DataFrame, span=COVERAGE_SPAN) -> DataFrame:
+    """Runs of consecutive unreported days inside each station's service period and the span.
+
+    Each station's period is bracketed by two sentinel days (the day before
+    it starts and the day after it ends), so leading and trailing gaps and
+    stations that never reported come out of the same lag over reported
+    days. The window is per station and bounded by the days in the span.
+    """
+    lo_span, hi_span = F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date")
+    period = registry.select(
+        "station_code", F.greatest(lo_span, F.col("opened_on")).alias("lo"),
+        F.least(hi_span, F.coalesce(F.col("closed_on"), hi_span)).alias("hi")).where(F.col("lo") <= F.col("hi"))
+    inside = (reported.select("station_code", F.col("date").alias("d")).distinct()
+              .join(period, "station_code").where(F.col("d").between(F.col("lo"), F.col("hi")))
+              .select("station_code", "d"))
+    marks = inside.unionByName(period.select("station_code", F.date_sub("lo", 1).alias("d"))).unionByName(
+        period.select("station_code", F.date_add("hi", 1).alias("d")))
+    prev = F.lag("d").over(Window.partitionBy("station_code").orderBy("d"))
+    seq = marks.select("station_code", "d", prev.alias("prev"))
+    gap = F.datediff("d", "prev") - 1
+    return seq.where(gap > 0).select("station_code", F.date_add("prev", 1).alias("gap_start"),
+                                     F.date_sub("d", 1).alias("gap_end"), gap.cast("long").alias("days"))
+
+
+def station_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outages: runs of unreported days inside each station's service period."""
+    return reporting_gaps(clean_rows(spark, data_dir), tables.stations(spark, data_dir))
