@@ -2,10 +2,11 @@
 
 Dimensions are distinct natural keys plus a surrogate key and attributes.
 The fact swaps natural keys for surrogate keys and keeps every observation,
-duplicates included. Lookups are left joins without hints: the dimensions
-are small at any scale (bounded by calendar days and stations), and adaptive
-execution turns the joins into broadcasts once their real size is known,
-falling back to a shuffled join if a dimension turns out large.
+duplicates included. Lookups are left joins that broadcast the dimension
+after checking its row count (dimensions are bounded by calendar days and
+stations, and their keys are frozen before the lookup, so the count is
+cheap); beyond the limit the join is shuffled, with adaptive execution
+splitting skewed partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_parts, weekday_name
 from starloom.operators.clean import add_attributes
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import dense_index, unique_key
 from starloom.schemas import (
     DIM_CITY_COLUMNS, DIM_DATE_COLUMNS, DIM_STATION_COLUMNS, MEASURES, REFRESH_GEOGRAPHY,
@@ -98,14 +100,14 @@ def lookup_location(obs: DataFrame, dim: DataFrame, on: Sequence[str] | None = N
     the city, so an observation appears once per station there.
     """
     keys = dim.select(*[c for c in dim.columns if c in (*STATION_KEY, "region", "location_id")])
-    joined = obs.join(keys, _station_match(obs, keys, on), "left")
+    joined = obs.join(broadcast_if_small(keys), _station_match(obs, keys, on), "left")
     return joined.select(*[obs[c] for c in obs.columns], keys["location_id"])
 
 
 def lookup_date(obs: DataFrame, dim: DataFrame) -> DataFrame:
     """Left join on equal date that adds ``date_id``; a null date gets a null key."""
     keys = dim.select("date", "date_id")
-    joined = obs.join(keys, obs["date"] == keys["date"], "left")
+    joined = obs.join(broadcast_if_small(keys), obs["date"] == keys["date"], "left")
     return joined.select(*[obs[c] for c in obs.columns], keys["date_id"])
 
 
