@@ -4,9 +4,11 @@
 rows through one task (a window with ``orderBy`` and no ``partitionBy`` runs
 in a single partition). Rows are range-partitioned on the order, sorted
 inside each partition and given their position there; the positions are
-frozen with a reliable checkpoint so that the per-partition counts and the
-rows always agree, even when an executor is lost and work is recomputed.
-The only data that crosses to one place is one count per partition.
+frozen by writing the rows as a Parquet table under the shared checkpoint
+folder, so that the per-partition counts and the rows always agree, even
+when an executor is lost and work is recomputed. Counting reads a single
+column of that table, and the only data that crosses to one place is one
+count per partition.
 
 ``unique_key`` gives unique, unordered 64-bit keys and freezes them the same
 way, so that a dimension and the fact that looks it up see the same ids.
@@ -19,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir, shuffle_partitions
+from starloom.session import scratch_path, shuffle_partitions
 
 _PART = "__part"
 _POS = "__pos"
@@ -32,6 +34,17 @@ def _order_columns(cols: Sequence[str | Column]) -> list[Column]:
     return out
 
 
+def freeze(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+
+    Values computed by nondeterministic expressions (row positions, ids) are
+    fixed from then on, and the lineage is cut.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def dense_index(df: DataFrame, order: Sequence[str | Column], name: str,
                 tiebreak: Sequence[str] = (), partitions: int | None = None,
                 drop_tiebreak: bool = True) -> DataFrame:
@@ -44,15 +57,14 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str,
     column get consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or shuffle_partitions(spark)
     sort_cols = _order_columns([*order, *tiebreak])
     part = F.spark_partition_id().cast("long")
     positioned = (df.repartitionByRange(n, *sort_cols)
                   .sortWithinPartitions(*sort_cols)
                   .withColumn(_PART, part)
-                  .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part, 33))
-                  .checkpoint(eager=True))
+                  .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part, 33)))
+    positioned = freeze(positioned, "dense-index")
     sizes = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a bounded table, so a global window is fine here.
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
@@ -67,5 +79,4 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str,
 
 def unique_key(df: DataFrame, name: str) -> DataFrame:
     """Add a unique, non-null 64-bit key with gaps and no defined order, frozen once given."""
-    checkpoint_dir(df.sparkSession)
-    return df.withColumn(name, F.monotonically_increasing_id()).checkpoint(eager=True)
+    return freeze(df.withColumn(name, F.monotonically_increasing_id()), "unique-key")
