@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,8 +132,17 @@ def build_fact(obs: DataFrame, dim_location: DataFrame, dim_date: DataFrame,
 def star_from_observations(obs: DataFrame, country: str = VALIDATED_COUNTRY,
                            on: Sequence[str] | None = None,
                            tiebreak: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(dim_date, dim_location, fact) of the validated load, all with dense keys."""
-    dim_date = build_dim_date(obs)
-    dim_location = build_dim_station(obs, country)
-    fact = build_fact(obs, dim_location, dim_date, on=on, tiebreak=tiebreak)
-    return dim_date, dim_location, fact
+    """(dim_date, dim_location, fact) of the validated load, all with dense keys.
+
+    The observations are cached while the three are built (each reads them)
+    and released afterwards: the results read their frozen key tables, not
+    the observations.
+    """
+    obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dim_date = build_dim_date(obs)
+        dim_location = build_dim_station(obs, country)
+        fact = build_fact(obs, dim_location, dim_date, on=on, tiebreak=tiebreak)
+        return dim_date, dim_location, fact
+    finally:
+        obs.unpersist()

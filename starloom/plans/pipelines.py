@@ -73,13 +73,11 @@ def validated_load(obs: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY,
     obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         guard_empty(obs, on_empty="raise", what="observations")
-        dim_date = star.sort_dimension(star.build_dim_date(obs))
-        dim_location = star.build_dim_station(obs, country)
-        fact = star.build_fact(obs, dim_location, dim_date, on=on, tiebreak=tiebreak)
-        report = publish_or_quarantine(dim_date, dim_location, fact, sink)
-        return report, (dim_date, dim_location, fact)
+        dim_date, dim_location, fact = star.star_from_observations(obs, country, on=on, tiebreak=tiebreak)
     finally:
         obs.unpersist()
+    report = publish_or_quarantine(star.sort_dimension(dim_date), dim_location, fact, sink)
+    return report, (dim_date, dim_location, fact)
 
 
 def line_columns(rows: DataFrame) -> list[str]:
@@ -291,8 +289,8 @@ def ingest_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every delivered line into a lake holding the existing objects; return the written ones."""
     rows = tables.weather_rows(spark, data_dir)
     lake_table = LakeTable(scratch_path(spark, "lake"), base=tables.lake_objects(spark, data_dir))
-    ingest_rows(rows, lake_table)
-    written = lake_objects_from_rows(rows).select("object_key")
+    ingest_rows(rows, lake_table, batch="ingest")
+    written = lake_table.batch(spark, "ingest").select("object_key")
     return decoded_lake_objects(lake_table.current(spark).join(written, "object_key", "left_semi"))
 
 

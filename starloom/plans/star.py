@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import parse_iso_date
 from starloom.operators import star
-from starloom.operators.keys import dense_index, unique_key as add_unique_key
+from starloom.operators.keys import dense_index, freeze, unique_key as add_unique_key
 from starloom.plans.cleaning import CLEAN_ROWS_CTE
-from starloom.plans.inputs import clean_rows
+from starloom.plans.inputs import clean_rows, tolerant_lake
 from starloom.schemas import MEASURES, OBSERVATION_COLUMNS, STATION_KEY
 
 # Observation columns plus the line's place, used to make the fact order total.
@@ -95,16 +97,18 @@ def dense_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean observation with the location_id of its station tuple."""
-    obs = clean_rows(spark, data_dir).select(*OBSERVATION_COLUMNS)
-    dim = star.build_dim_station(obs)
-    return star.lookup_location(obs, dim).select("city", "date", "station_code", "location_id")
+    obs = clean_rows(spark, data_dir).select(*OBSERVATION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        dim = star.build_dim_station(obs)
+        out = star.lookup_location(obs, dim).select("city", "date", "station_code", "location_id")
+        return freeze(out, "lookup-location")
+    finally:
+        obs.unpersist()
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    obs = clean_rows(spark, data_dir)
-    dim_date = star.build_dim_date(obs)
-    dim_location = star.build_dim_station(obs)
-    return star.build_fact(obs, dim_location, dim_date, tiebreak=LINE)
+    _, _, fact = star.star_from_observations(clean_rows(spark, data_dir), tiebreak=LINE)
+    return fact
 
 
 def build_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,29 +123,22 @@ def dense_fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cities of the tolerant lake scan (null is one value)."""
-    from starloom.plans.inputs import tolerant_lake
     return star.distinct_values(tolerant_lake(spark, data_dir), "city")
 
 
 def unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct lake cities with unique, unordered 64-bit keys, frozen once given."""
-    from starloom.plans.inputs import tolerant_lake
     return add_unique_key(star.distinct_values(tolerant_lake(spark, data_dir), "city"), "location_id")
 
 
 def build_dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """City dimension of the daily refresh over the tolerant lake scan."""
-    from starloom.plans.inputs import tolerant_lake
     return star.build_dim_city(tolerant_lake(spark, data_dir))
 
 
 def lookup_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tolerant lake records with their ISO date and its date_id."""
-    from starloom.functions.dates import parse_iso_date
-    from starloom.plans.inputs import tolerant_lake
     recs = tolerant_lake(spark, data_dir).withColumn("date", parse_iso_date(F.col("date_text")))
     dim = star.build_dim_date(recs)
     return star.lookup_date(recs, dim).select("object_key", "date", "date_id")
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["MEASURES"]

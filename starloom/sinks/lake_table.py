@@ -49,6 +49,10 @@ class LakeTable:
             out = out.unionByName(p)
         return out
 
+    def batch(self, spark: SparkSession, batch: str) -> DataFrame:
+        """The versions one write added."""
+        return spark.read.parquet(f"{self.path.rstrip('/')}/batch={batch}")
+
     def current(self, spark: SparkSession) -> DataFrame:
         return current_objects(self.versions(spark))
 
