@@ -8,7 +8,7 @@ cleaning operators do not care where rows came from.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,17 @@ def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
         *[F.col(f"`{c}`") for c in df.columns])
 
 
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Add ``line_no`` to rows of ``scan_csv_files``: the header is line 1, data from 2.
+
+    Lines are numbered per file in file order; the window is per file, so it
+    is bounded by the size of one delivery. Records spanning several lines
+    (quoted newlines) are not read by the scan, so a record is a line.
+    """
+    w = Window.partitionBy("source_file").orderBy("file_order")
+    return scanned.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
+
+
 def csv_text(rows: DataFrame) -> DataFrame:
     """Give landed lines CSV-reader semantics: every data column text, empty text null."""
     cols = []

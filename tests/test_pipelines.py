@@ -115,3 +115,13 @@ def test_command_line_loads_and_reports_quarantine(spark, tmp_path):
     assert sorted(os.listdir(tmp_path / "wh2")) == ["fact_weather_temp"]
     assert main(["load", "--rows", str(tmp_path / "no-such-folder"), "--lake",
                  os.path.join(data_dir, "lake_objects.parquet"), "--warehouse", str(tmp_path / "wh3")]) == 2
+
+
+def test_scanned_csv_lines_are_numbered_in_file_order(spark, tmp_path):
+    from starloom.sources.csv import number_lines
+    landing = _write_csv(tmp_path, GOLDEN_CSV, "a.csv")
+    _write_csv(tmp_path, GOLDEN_CSV.splitlines()[0] + "\n" + GOLDEN_CSV.splitlines()[3] + "\n", "b.csv")
+    rows = number_lines(scan_csv_files(spark, landing))
+    got = sorted((r.source_file.rsplit("/", 1)[1], r.line_no, r["Station.City"]) for r in rows.collect())
+    assert got[:3] == [("a.csv", 2, "Austin"), ("a.csv", 3, "Austin"), ("a.csv", 4, "New York")]
+    assert ("b.csv", 2, "New York") in got and len(got) == 8
