@@ -1,6 +1,6 @@
 """Lake object keys: ``raw-weather/<city>/<yyyy-MM-dd>.json``.
 
-City and date live only in the key, so the key format is the contract
+City and date live only in the key, so the key format is the agreement
 between the writer and the readers. Characters that would break the
 segment structure or hide the object from file listings are
 percent-escaped with upper-case hex; everything else is kept as is.

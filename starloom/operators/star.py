@@ -22,7 +22,7 @@ from starloom.operators.clean import add_attributes
 from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import dense_index, unique_key
 from starloom.schemas import (
-    DIM_CITY_COLUMNS, DIM_DATE_COLUMNS, DIM_STATION_COLUMNS, MEASURES, REFRESH_GEOGRAPHY,
+    DIM_CITY_COLUMNS, DIM_STATION_COLUMNS, MEASURES, REFRESH_GEOGRAPHY,
     STATION_KEY, VALIDATED_COUNTRY)
 
 

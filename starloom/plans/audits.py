@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import reject_reasons
-from starloom.plans.cleaning import CLEAN_ROWS_CTE, _date_sql, _measure_sql
+from starloom.plans.cleaning import CLEAN_ROWS_CTE, date_sql, measure_sql
 from starloom.plans.inputs import clean_rows
 from starloom.sources import tables
 from starloom.sources.csv import csv_text
@@ -35,7 +35,7 @@ _MEASURE_RAW = ("data_temperature_avg_temp", "data_temperature_max_temp",
                 "data_temperature_min_temp", "data_wind_speed", "data_precipitation")
 
 
-def _bad_measure_sql() -> str:
+def bad_measure_sql() -> str:
     num = "'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
     parts = []
     for c in _MEASURE_RAW:
@@ -47,10 +47,10 @@ def _bad_measure_sql() -> str:
 QUARANTINE_BAD_ROWS_SQL = f"""WITH j AS (
   SELECT w.source_file, w.line_no,
     CASE WHEN nullif(w.station_city, '') IS NULL THEN 'no_city'
-         WHEN nullif(w.date_full, '') IS NOT NULL AND ({_date_sql('w.date_full')}) IS NULL THEN 'bad_date'
+         WHEN nullif(w.date_full, '') IS NOT NULL AND ({date_sql('w.date_full')}) IS NULL THEN 'bad_date'
          WHEN nullif(w.date_full, '') IS NULL THEN 'no_date'
-         WHEN {_bad_measure_sql()} THEN 'bad_measure'
-         WHEN ({_measure_sql('w.data_temperature_min_temp')}) > ({_measure_sql('w.data_temperature_max_temp')})
+         WHEN {bad_measure_sql()} THEN 'bad_measure'
+         WHEN ({measure_sql('w.data_temperature_min_temp')}) > ({measure_sql('w.data_temperature_max_temp')})
               THEN 'min_above_max' END AS reason
   FROM weather_rows w)
 SELECT * FROM j WHERE reason IS NOT NULL"""

@@ -21,20 +21,20 @@ from starloom.sources.csv import csv_text, infer_numeric
 # a measure is a plain decimal after trimming, a date is the first layout of
 # M/d/yyyy, MM/dd/yyyy, yyyy-MM-dd that matches the trimmed text in full.
 
-def _measure_sql(col: str) -> str:
+def measure_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({col}), "
             f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
             f"THEN CAST(trim({col}) AS DOUBLE) END")
 
 
-def _date_sql(col: str) -> str:
+def date_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
             f"THEN CAST(try_strptime(trim({col}), '%m/%d/%Y') AS DATE) "
             f"WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime(trim({col}), '%Y-%m-%d') AS DATE) END")
 
 
-def _iso_date_sql(col: str) -> str:
+def iso_date_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({col}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime(trim({col}), '%Y-%m-%d') AS DATE) END")
 
@@ -45,12 +45,12 @@ TYPED_ROWS_CTE = f"""typed_rows AS (
          nullif(station_code, '') AS station_code,
          nullif(station_location, '') AS station_location,
          nullif(station_state, '') AS state,
-         {_date_sql('date_full')} AS date,
-         {_measure_sql('data_temperature_avg_temp')} AS avg_temp,
-         {_measure_sql('data_temperature_max_temp')} AS max_temp,
-         {_measure_sql('data_temperature_min_temp')} AS min_temp,
-         {_measure_sql('data_precipitation')} AS precipitation,
-         {_measure_sql('data_wind_speed')} AS wind_speed
+         {date_sql('date_full')} AS date,
+         {measure_sql('data_temperature_avg_temp')} AS avg_temp,
+         {measure_sql('data_temperature_max_temp')} AS max_temp,
+         {measure_sql('data_temperature_min_temp')} AS min_temp,
+         {measure_sql('data_precipitation')} AS precipitation,
+         {measure_sql('data_wind_speed')} AS wind_speed
   FROM weather_rows)"""
 
 CLEAN_ROWS_CTE = TYPED_ROWS_CTE + """,
@@ -62,11 +62,11 @@ SELECT city, station_code, station_location, state, date,
 FROM clean_rows"""
 
 CAST_MEASURES_SQL = f"""SELECT source_file, line_no,
-  {_measure_sql('data_temperature_avg_temp')} AS avg_temp,
-  {_measure_sql('data_temperature_max_temp')} AS max_temp,
-  {_measure_sql('data_temperature_min_temp')} AS min_temp,
-  {_measure_sql('data_precipitation')} AS precipitation,
-  {_measure_sql('data_wind_speed')} AS wind_speed
+  {measure_sql('data_temperature_avg_temp')} AS avg_temp,
+  {measure_sql('data_temperature_max_temp')} AS max_temp,
+  {measure_sql('data_temperature_min_temp')} AS min_temp,
+  {measure_sql('data_precipitation')} AS precipitation,
+  {measure_sql('data_wind_speed')} AS wind_speed
 FROM weather_rows"""
 
 DROP_INCOMPLETE_SQL = f"""WITH {TYPED_ROWS_CTE}
@@ -83,11 +83,11 @@ FROM weather_rows"""
 
 PROJECT_PAYLOAD_SQL = f"""SELECT source_file, line_no, nullif(station_city, '') AS city,
   nullif(date_full, '') AS date_text,
-  {_measure_sql('data_temperature_avg_temp')} AS avg_temp,
-  {_measure_sql('data_temperature_max_temp')} AS max_temp,
-  {_measure_sql('data_temperature_min_temp')} AS min_temp,
-  {_measure_sql('data_precipitation')} AS precipitation,
-  {_measure_sql('data_wind_speed')} AS wind_speed
+  {measure_sql('data_temperature_avg_temp')} AS avg_temp,
+  {measure_sql('data_temperature_max_temp')} AS max_temp,
+  {measure_sql('data_temperature_min_temp')} AS min_temp,
+  {measure_sql('data_precipitation')} AS precipitation,
+  {measure_sql('data_wind_speed')} AS wind_speed
 FROM weather_rows"""
 
 ADD_ATTRIBUTES_SQL = f"""WITH {CLEAN_ROWS_CTE}
@@ -102,9 +102,9 @@ SELECT city, date, station_code, avg_temp, max_temp, min_temp, precipitation, wi
        CAST(n - 1 AS BIGINT) AS superseded
 FROM ranked WHERE rn = 1"""
 
-PARSE_ISO_DATE_SQL = f"""SELECT source_file, line_no, {_iso_date_sql('date_full')} AS date FROM weather_rows"""
+PARSE_ISO_DATE_SQL = f"""SELECT source_file, line_no, {iso_date_sql('date_full')} AS date FROM weather_rows"""
 
-PARSE_DATE_MULTI_SQL = f"""SELECT source_file, line_no, {_date_sql('date_full')} AS date FROM weather_rows"""
+PARSE_DATE_MULTI_SQL = f"""SELECT source_file, line_no, {date_sql('date_full')} AS date FROM weather_rows"""
 
 CALENDAR_PARTS_SQL = f"""WITH {CLEAN_ROWS_CTE}
 SELECT DISTINCT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
@@ -122,7 +122,7 @@ DISTINCT_STATION_TUPLES_SQL = f"""WITH {CLEAN_ROWS_CTE}
 SELECT DISTINCT city, state, station_code, station_location FROM clean_rows"""
 
 
-def _lake_key_sql(city: str, date: str) -> str:
+def lake_key_sql(city: str, date: str) -> str:
     escaped = f"replace(replace(replace({city}, '%', '%25'), '/', '%2F'), ':', '%3A')"
     leading = (f"CASE WHEN starts_with({escaped}, '_') THEN '%5F' || substr({escaped}, 2) "
                f"WHEN starts_with({escaped}, '.') THEN '%2E' || substr({escaped}, 2) ELSE {escaped} END")
@@ -130,7 +130,7 @@ def _lake_key_sql(city: str, date: str) -> str:
 
 
 FORMAT_LAKE_KEY_SQL = f"""WITH {CLEAN_ROWS_CTE}
-SELECT city, date, {_lake_key_sql('city', 'date')} AS object_key
+SELECT city, date, {lake_key_sql('city', 'date')} AS object_key
 FROM (SELECT DISTINCT city, date FROM clean_rows)"""
 
 SCAN_CSV_TEXT_SQL = """SELECT source_file, line_no,

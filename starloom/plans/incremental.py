@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from starloom.operators import star
 from starloom.operators.clean import clean_csv_observations
 from starloom.operators.keys import dense_index
-from starloom.plans.cleaning import CLEAN_ROWS_CTE, _lake_key_sql
+from starloom.plans.cleaning import CLEAN_ROWS_CTE, lake_key_sql
 from starloom.plans.pipelines import decoded_lake_objects, lake_objects_from_rows
 from starloom.schemas import STATION_KEY
 from starloom.session import scratch_path
@@ -37,19 +37,19 @@ DELIVERY_ORDER = ("delivered_at", "source_file", "line_no")
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
-_LISTED_CTE = CLEAN_ROWS_CTE + """,
+LISTED_ROWS_CTE = CLEAN_ROWS_CTE + """,
 listing AS (SELECT source_file, min(delivered_at) AS delivered_at FROM csv_deliveries GROUP BY source_file),
 listed_rows AS (SELECT c.*, l.delivered_at FROM clean_rows c JOIN listing l ON c.source_file = l.source_file)"""
 
-INGEST_NEW_DELIVERIES_SQL = f"""WITH {_LISTED_CTE},
+INGEST_NEW_DELIVERIES_SQL = f"""WITH {LISTED_ROWS_CTE},
 w AS (SELECT *, row_number() OVER (PARTITION BY city, date
                                    ORDER BY delivered_at DESC, source_file DESC, line_no DESC) AS rn
       FROM listed_rows)
-SELECT {_lake_key_sql('city', 'date')} AS object_key, city, date,
+SELECT {lake_key_sql('city', 'date')} AS object_key, city, date,
        avg_temp, max_temp, min_temp, wind_speed, precipitation
 FROM w WHERE rn = 1"""
 
-MERGE_STAR_INCREMENTAL_SQL = f"""WITH {_LISTED_CTE},
+MERGE_STAR_INCREMENTAL_SQL = f"""WITH {LISTED_ROWS_CTE},
 t AS (SELECT city, state, station_code, station_location,
              min({{'d': delivered_at, 's': source_file}}) AS first_seen
       FROM listed_rows GROUP BY city, state, station_code, station_location)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import dates as fdates
-from starloom.functions.lake_keys import key_segments, parse_lake_key as split_key
+from starloom.functions.lake_keys import parse_lake_key as split_key
 from starloom.operators import clean
 from starloom.plans.inputs import current_lake, tolerant_lake
 from starloom.schemas import BODY_MEASURES

@@ -9,7 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from starloom.operators import star
 from starloom.operators.clean import clean_csv_observations, typed_csv_observations
 from starloom.operators.dedup import last_per_key
 from starloom.operators.quality import GATE_SCHEMA, GateReport, Sink, guard_empty, publish_or_quarantine
-from starloom.plans.cleaning import CLEAN_ROWS_CTE, _lake_key_sql
+from starloom.plans.cleaning import CLEAN_ROWS_CTE, lake_key_sql
 from starloom.plans.lake import lake_observations
 from starloom.plans.star import BUILD_DIM_DATE_SQL, BUILD_FACT_SQL
 from starloom.schemas import BODY_MEASURES, MEASURES, REFRESH_GEOGRAPHY, VALIDATED_COUNTRY
@@ -46,7 +46,7 @@ SELECT_SOURCE_SQL = """SELECT 'csv' AS source, CAST(count(*) AS BIGINT) AS row_c
 INGEST_CSV_TO_LAKE_SQL = f"""WITH {CLEAN_ROWS_CTE},
 w AS (SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY source_file DESC, line_no DESC) AS rn
       FROM clean_rows)
-SELECT {_lake_key_sql('city', 'date')} AS object_key, city, date,
+SELECT {lake_key_sql('city', 'date')} AS object_key, city, date,
        avg_temp, max_temp, min_temp, wind_speed, precipitation
 FROM w WHERE rn = 1"""
 
@@ -55,7 +55,6 @@ FROM w WHERE rn = 1"""
 class LoadReport:
     status: str
     records: int
-    gate: dict = field(default_factory=dict)
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from starloom.operators import star
 from starloom.operators.keys import dense_index, freeze, unique_key as add_unique_key
 from starloom.plans.cleaning import CLEAN_ROWS_CTE
 from starloom.plans.inputs import clean_rows, tolerant_lake
-from starloom.schemas import MEASURES, OBSERVATION_COLUMNS, STATION_KEY
+from starloom.schemas import OBSERVATION_COLUMNS, STATION_KEY
 
 # Observation columns plus the line's place, used to make the fact order total.
 LINE = ("source_file", "line_no")

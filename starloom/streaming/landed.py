@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans.cleaning import _lake_key_sql
-from starloom.plans.incremental import _LISTED_CTE
+from starloom.plans.cleaning import lake_key_sql
+from starloom.plans.incremental import LISTED_ROWS_CTE
 from starloom.session import scratch_path
 from starloom.sources import tables
 from starloom.streaming import jobs
@@ -20,15 +20,15 @@ from starloom.streaming import jobs
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
-STREAM_CSV_TO_LAKE_SQL = f"""WITH {_LISTED_CTE},
+STREAM_CSV_TO_LAKE_SQL = f"""WITH {LISTED_ROWS_CTE},
 w AS (SELECT *, row_number() OVER (PARTITION BY city, date
                                    ORDER BY delivered_at DESC, source_file DESC, line_no DESC) AS rn
       FROM listed_rows)
-SELECT {_lake_key_sql('city', 'date')} AS object_key, city, date,
+SELECT {lake_key_sql('city', 'date')} AS object_key, city, date,
        avg_temp, max_temp, min_temp, precipitation, wind_speed
 FROM w WHERE rn = 1"""
 
-STREAM_DAILY_CITY_WINDOWS_SQL = f"""WITH {_LISTED_CTE},
+STREAM_DAILY_CITY_WINDOWS_SQL = f"""WITH {LISTED_ROWS_CTE},
 files AS (SELECT source_file, delivered_at, max(date) AS file_max FROM listed_rows
           GROUP BY source_file, delivered_at),
 limits AS (SELECT source_file, max(file_max) OVER (ORDER BY delivered_at, source_file
@@ -40,7 +40,7 @@ SELECT city, date, CAST(count(*) AS BIGINT) AS stations, avg(avg_temp) AS avg_te
        max(max_temp) AS max_temp, min(min_temp) AS min_temp, sum(precipitation) AS precipitation
 FROM accepted GROUP BY city, date"""
 
-STREAM_FACT_APPEND_SQL = f"""WITH {_LISTED_CTE}
+STREAM_FACT_APPEND_SQL = f"""WITH {LISTED_ROWS_CTE}
 SELECT source_file, line_no, station_code, date, avg_temp, max_temp, min_temp, precipitation, wind_speed
 FROM listed_rows"""
 

@@ -125,3 +125,32 @@ def test_scanned_csv_lines_are_numbered_in_file_order(spark, tmp_path):
     got = sorted((r.source_file.rsplit("/", 1)[1], r.line_no, r["Station.City"]) for r in rows.collect())
     assert got[:3] == [("a.csv", 2, "Austin"), ("a.csv", 3, "Austin"), ("a.csv", 4, "New York")]
     assert ("b.csv", 2, "New York") in got and len(got) == 8
+
+
+def test_refresh_publishes_consistent_unique_keys(spark, tmp_path):
+    from starloom.plans.pipelines import refresh_lake_versions
+    # Objects made up for the test: two cities, a lenient date layout and a NaN measure.
+    body = b'{"avg_temp": 48, "max_temp": 57, "min_temp": 39, "wind_speed": 4.5, "precipitation": 0.0}'
+    versions = spark.createDataFrame(
+        [("raw-weather/Austin/2016-01-03.json", 1, body),
+         ("raw-weather/Austin/2016-1-4.json", 2, body),
+         ("raw-weather/Cairo/2016-01-03.json", 3, b'{"avg_temp": 60, "wind_speed": NaN}')],
+        "object_key string, version_id long, body binary").withColumn("modified_at", F.current_timestamp())
+    sink = ParquetWarehouse(str(tmp_path / "wh"))
+    report = refresh_lake_versions(versions, sink)
+    assert (report.status, report.records) == ("published", 3)
+    fact, dim_date, dim_loc = (sink.read(spark, t) for t in ("fact_weather", "dim_date", "dim_location"))
+    back = {(r.city, r.date, r.avg_temp) for r in fact.join(dim_loc, "location_id").join(dim_date, "date_id")
+            .select("city", "date", "avg_temp").collect()}
+    assert back == {("Austin", dt.date(2016, 1, 3), 48.0), ("Austin", dt.date(2016, 1, 4), 48.0),
+                    ("Cairo", dt.date(2016, 1, 3), 60.0)}
+    assert {(r.country, r.region) for r in dim_loc.collect()} == {("Egypt", "Middle East")}
+    assert fact.select("weather_id").distinct().count() == 3
+
+
+def test_refresh_with_no_objects_writes_nothing(spark, tmp_path):
+    from starloom.plans.pipelines import refresh_lake_versions
+    empty = spark.createDataFrame([], "object_key string, version_id long, body binary, modified_at timestamp")
+    sink = ParquetWarehouse(str(tmp_path / "wh"))
+    assert refresh_lake_versions(empty, sink).status == "empty"
+    assert not os.path.exists(tmp_path / "wh")
