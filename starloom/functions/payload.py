@@ -29,23 +29,27 @@ def encode_payload(*measures: str) -> Column:
     return F.to_json(F.struct(*[F.col(m) for m in names]), {"ignoreNullFields": "false"})
 
 
-def is_single_json_object(text: Column) -> Column:
-    """True when the text is valid UTF-8 holding exactly one JSON object and nothing after it.
+def _nothing_after_value(text: Column) -> Column:
+    """Valid UTF-8 holding exactly one JSON value with nothing after it.
 
     ``from_json`` stops after the first complete value, so trailing text is
     detected by wrapping the text twice: as the only element of an array and
-    as the value of an object field. Any text after the object breaks at
+    as the value of an object field. Any text after the value breaks at
     least one of the two wrappers (or adds a second array element).
     """
     as_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
     as_field = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "struct<v:string>")
+    return (F.coalesce(F.is_valid_utf8(text), F.lit(False))
+            & F.coalesce(F.size(as_array) == 1, F.lit(False))
+            & as_field["v"].isNotNull())
+
+
+def is_single_json_object(text: Column) -> Column:
+    """True when the text is valid UTF-8 holding exactly one JSON object and nothing after it."""
     probe = F.from_json(text, "struct<_x:string,_c:string>",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_c",
                          "allowNonNumericNumbers": "true"})
-    return (F.coalesce(F.is_valid_utf8(text), F.lit(False))
-            & F.coalesce(F.size(as_array) == 1, F.lit(False))
-            & as_field["v"].isNotNull()
-            & probe.isNotNull() & probe["_c"].isNull())
+    return _nothing_after_value(text) & probe.isNotNull() & probe["_c"].isNull()
 
 
 def decode_payload(body: Column, fields=BODY_MEASURES) -> Column:
@@ -59,8 +63,8 @@ def decode_payload(body: Column, fields=BODY_MEASURES) -> Column:
     text = body.cast("string")
     parsed = F.from_json(text, body_schema(fields), _PARSE_OPTIONS)
     quoted = r'"(' + "|".join(fields) + r')"\s*:\s*"'
-    well_formed = (is_single_json_object(text)
-                   & parsed[_CORRUPT].isNull()
+    well_formed = (_nothing_after_value(text)
+                   & parsed.isNotNull() & parsed[_CORRUPT].isNull()
                    & ~F.coalesce(text.rlike(quoted), F.lit(False)))
     values = [F.when(well_formed, F.nanvl(parsed[f], F.lit(None).cast("double"))).alias(f)
               for f in fields]
