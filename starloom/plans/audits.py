@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions import dates as fdates
+from starloom.functions.lake_keys import parse_lake_key as split_key
 from starloom.operators.checks import reject_reasons
 from starloom.plans.cleaning import CLEAN_ROWS_CTE, date_sql, measure_sql
-from starloom.plans.inputs import clean_rows
-from starloom.sources import tables
+from starloom.plans.inputs import clean_rows, current_lake
+from starloom.plans.pipelines import lake_objects_from_rows
+from starloom.schemas import BODY_MEASURES
+from starloom.sources import lake, tables
 from starloom.sources.csv import csv_text
 
 # ---------------------------------------------------------------------------
@@ -188,3 +192,31 @@ def lake_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (obs.groupBy("city", "date")
             .agg(F.count_distinct(station).alias("stations"), F.count(F.lit(1)).alias("rows"))
             .where(F.col("stations") > 1))
+
+
+def lake_vs_csv_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lake key: does the current object hold the latest delivered CSV row for its (city, date)?
+
+    status is 'match' (same five measures, nulls equal), 'differs', 'malformed'
+    (the current body does not decode), 'missing_in_lake' (the CSV has the key,
+    the lake does not) or 'only_in_lake' (a lake key no CSV row produces).
+    Keys are compared exactly, as the ingest writes them.
+    """
+    csv = lake_objects_from_rows(tables.weather_rows(spark, data_dir)).select(
+        "object_key", *[F.col(m).alias(f"csv_{m}") for m in BODY_MEASURES])
+    current = lake.decode_objects(current_lake(spark, data_dir)).select(
+        "object_key", F.col("d.well_formed").alias("well_formed"),
+        *[F.col(f"d.{m}").alias(f"lake_{m}") for m in BODY_MEASURES])
+    j = csv.withColumn("in_csv", F.lit(True)).join(
+        current.withColumn("in_lake", F.lit(True)), "object_key", "full_outer")
+    same = None
+    for m in BODY_MEASURES:
+        term = F.col(f"csv_{m}").eqNullSafe(F.col(f"lake_{m}"))
+        same = term if same is None else same & term
+    status = (F.when(F.col("in_lake").isNull(), "missing_in_lake")
+              .when(F.col("in_csv").isNull(), "only_in_lake")
+              .when(~F.col("well_formed"), "malformed")
+              .when(same, "match").otherwise("differs"))
+    city, date_text = split_key(F.col("object_key"))
+    return j.select("object_key", city.alias("city"), fdates.parse_iso_date(date_text).alias("date"),
+                    status.alias("status"))

@@ -137,3 +137,29 @@ def test_decode_rejects_trailing_text_and_quoted_numbers(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body binary")
     got = [r.d.well_formed for r in df.select(decode_payload(F.col("body")).alias("d")).collect()]
     assert got == [brute_decode(b)[0] for b in bodies]
+
+
+def test_lake_vs_csv_drift_matches_brute_force(spark):
+    scale = "sf0.01"
+    data_dir = os.path.join(data_root(), scale)
+    from starloom.plans.audits import lake_vs_csv_drift
+    got = {r.object_key: r.status for r in lake_vs_csv_drift(spark, data_dir).collect()}
+    # Latest delivered CSV row per key, computed by the ingest's own rules in SQL.
+    from conftest import duck
+    from starloom.plans.pipelines import INGEST_CSV_TO_LAKE_SQL
+    csv = {r[0]: r[3:] for r in duck(data_dir).execute(INGEST_CSV_TO_LAKE_SQL).fetchall()}
+    current = brute_current(_rows(scale))
+    for key, status in got.items():
+        if key not in current:
+            assert status == "missing_in_lake" and key in csv
+            continue
+        ok, vals = brute_decode(current[key]["body"])
+        if key not in csv:
+            assert status == "only_in_lake"
+        elif not ok:
+            assert status == "malformed"
+        else:
+            lake_vals = (vals["avg_temp"], vals["max_temp"], vals["min_temp"], vals["wind_speed"],
+                         vals["precipitation"])
+            assert status == ("match" if tuple(csv[key]) == lake_vals else "differs"), key
+    assert set(got) == set(csv) | set(current)
