@@ -27,7 +27,7 @@ def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
 
 def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, max_km: float,
                  block: Sequence[str] = (), radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
-    """Pairs (``left``, ``right``; left < right) of points at most ``max_km`` apart.
+    """Pairs (``left``, ``right``, ``km``; left < right) of points at most ``max_km`` apart.
 
     Points are placed on a grid of cubes over the unit sphere whose side is
     the chord of ``max_km``. Two points within ``max_km`` have a chord no
@@ -53,5 +53,6 @@ def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, max_km: flo
     cond = [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys] + [F.col("a.__id") < F.col("b.__id")]
     joined = a.join(b, cond)
     dist = haversine_km(F.col("a.__lat"), F.col("a.__lon"), F.col("b.__lat"), F.col("b.__lon"), radius_km)
+    # A pair meets in exactly one of the 27 probed cubes, so it appears once.
     return (joined.where(dist <= max_km)
-            .select(F.col("a.__id").alias("left"), F.col("b.__id").alias("right")).distinct())
+            .select(F.col("a.__id").alias("left"), F.col("b.__id").alias("right"), dist.alias("km")))

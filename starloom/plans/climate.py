@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.geo import haversine_km, pairs_within
+from starloom.operators.geo import pairs_within
 from starloom.plans.inputs import station_days
 from starloom.sources import tables
 
@@ -84,15 +84,8 @@ def neighbour_pairs(registry: DataFrame, max_km: float = NEIGHBOUR_KM) -> DataFr
     """Both directions of station pairs within ``max_km`` (station, neighbour, km)."""
     pts = registry.select("station_code", "latitude", "longitude")
     pairs = pairs_within(pts, "station_code", "latitude", "longitude", max_km)
-    both = pairs.select(F.col("left").alias("station_code"), F.col("right").alias("neighbour")).unionByName(
-        pairs.select(F.col("right").alias("station_code"), F.col("left").alias("neighbour")))
-    a = pts.alias("a")
-    b = pts.alias("b")
-    return (both.join(a, both["station_code"] == F.col("a.station_code"))
-            .join(b, both["neighbour"] == F.col("b.station_code"))
-            .select(both["station_code"], "neighbour",
-                    haversine_km(F.col("a.latitude"), F.col("a.longitude"),
-                                 F.col("b.latitude"), F.col("b.longitude")).alias("km")))
+    return pairs.select(F.col("left").alias("station_code"), F.col("right").alias("neighbour"), "km").unionByName(
+        pairs.select(F.col("right").alias("station_code"), F.col("left").alias("neighbour"), "km"))
 
 
 def _time_fill(value: str, max_gap: int) -> Column:
@@ -119,7 +112,10 @@ def fill_gaps(days: DataFrame, pairs: DataFrame, max_gap: int = GAP_DAYS) -> Dat
     base = days.select("station_code", "date", *FILLED)
     timed = base.select("station_code", "date", *FILLED,
                         *[_time_fill(m, max_gap).alias(f"{m}__time") for m in FILLED])
-    nb = pairs.join(base.withColumnRenamed("station_code", "neighbour"), "neighbour")
+    # Only station-days with a gap look at their neighbours' readings of that day.
+    gaps = base.where(" OR ".join(f"{m} IS NULL" for m in FILLED)).select("station_code", "date")
+    nb = gaps.join(pairs, "station_code").join(
+        base.withColumnRenamed("station_code", "neighbour"), ["neighbour", "date"])
     weight = 1.0 / (F.col("km") + 1.0)
     spatial = nb.groupBy("station_code", "date").agg(*[
         (F.sum(F.col(m) * weight) / F.sum(F.when(F.col(m).isNotNull(), weight))).alias(f"{m}__space")
