@@ -46,6 +46,11 @@ def read_object_store(spark, root: str) -> DataFrame:
         F.col("content").alias("body"))
 
 
+def list_object_keys(spark, root: str) -> DataFrame:
+    """Every object key under ``root``; only paths are read, never bodies."""
+    return read_object_store(spark, root).select(F.col("object_key").alias("key"))
+
+
 def listing_prefix(root: str) -> str:
     """The text that ends ``root`` in the paths Spark lists under it."""
     scheme, sep, rest = root.partition("://")

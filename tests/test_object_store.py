@@ -64,3 +64,18 @@ def test_command_line_ingests_objects_then_loads_them(spark, tmp_path):
     assert main(["load-lake", "--lake", bucket, "--lake-format", "objects",
                  "--warehouse", str(tmp_path / "wh")]) == 0
     assert sorted(os.listdir(tmp_path / "wh")) == ["dim_date", "dim_location", "fact_weather"]
+
+
+def test_key_listing_reads_no_bodies(spark, tmp_path):
+    import contextlib
+    import io
+    root = str(tmp_path / "bucket")
+    write_objects(spark.createDataFrame([("raw-weather/X/2016-01-03.json", VALID), ("top.json", VALID)],
+                                        "object_key string, body binary"), root)
+    keys = lake.list_object_keys(spark, root)
+    assert sorted(r.key for r in keys.collect()) == ["raw-weather/X/2016-01-03.json", "top.json"]
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        keys.explain(mode="formatted")
+    schema = [line for line in out.getvalue().splitlines() if line.startswith("ReadSchema")]
+    assert schema and all("content" not in line for line in schema)
