@@ -207,22 +207,26 @@ def last_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line's date read strictly as yyyy-MM-dd after trimming."""
     rows = tables.weather_rows(spark, data_dir)
     return rows.select("source_file", "line_no", fdates.parse_iso_date(F.col("date_full")).alias("date"))
 
 
 def parse_date_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line's date read as the first matching layout of the trimmed text."""
     rows = tables.weather_rows(spark, data_dir)
     return rows.select("source_file", "line_no", fdates.parse_date_multi(F.col("date_full")).alias("date"))
 
 
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year, month and day of each distinct observed date."""
     dates = clean_rows(spark, data_dir).select("date").distinct()
     year, month, day = fdates.calendar_parts(F.col("date"))
     return dates.select("date", year.alias("year"), month.alias("month"), day.alias("day"))
 
 
 def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-letter English weekday of each distinct observed date."""
     dates = clean_rows(spark, data_dir).select("date").distinct()
     return dates.select("date", fdates.weekday_name(F.col("date")).alias("weekday"))
 
@@ -246,6 +250,7 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_station_tuples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (city, state, station_code, station_location) of the clean observations."""
     return clean_rows(spark, data_dir).select("city", "state", "station_code", "station_location").distinct()
 
 
