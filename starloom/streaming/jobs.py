@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,13 +104,10 @@ def start_csv_to_lake(rows: DataFrame, deliveries: DataFrame, lake_path: str, ch
 # Daily city windows with an arrival watermark
 
 
-WINDOW_PARTIALS = ("rows", "avg_sum", "avg_n", "max_temp", "min_temp", "precip_sum", "precip_n")
-
-
 def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        obs = listed_observations(batch, listing)
+        obs = listed_observations(batch, listing).persist(StorageLevel.MEMORY_AND_DISK)
         marks = _read_batches(spark, f"{root}/watermark")
         seen = None if marks is None else marks.where(F.col("batch") < batch_id).agg(
             F.max("max_date")).first()[0]
@@ -119,22 +117,22 @@ def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
         before = Window.orderBy("delivered_at", "source_file").rowsBetween(Window.unboundedPreceding, -1)
         prior = F.max("file_max").over(before)
         if seen is not None:
-            prior = F.greatest(F.coalesce(prior, F.lit(seen)), F.lit(seen))
+            prior = F.greatest(prior, F.lit(seen))
         limits = files.select("source_file", F.date_sub(prior, delay_days).alias("limit"))
         tagged = obs.join(F.broadcast(limits), "source_file").withColumn(
             "late", F.col("limit").isNotNull() & (F.col("date") < F.col("limit")))
-        accepted = tagged.where(~F.col("late"))
-        partials = accepted.groupBy("city", "date").agg(
+        partials = tagged.where(~F.col("late")).groupBy("city", "date").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("avg_temp").alias("avg_sum"),
             F.count("avg_temp").alias("avg_n"), F.max("max_temp").alias("max_temp"),
             F.min("min_temp").alias("min_temp"), F.sum("precipitation").alias("precip_sum"),
             F.count("precipitation").alias("precip_n"))
         _write_batch(partials, f"{root}/partials", batch_id)
         _write_batch(tagged.agg(F.count_if("late").alias("dropped")), f"{root}/dropped", batch_id)
-        top = obs.agg(F.max("date").alias("max_date")).withColumn("batch", F.lit(batch_id))
+        top = obs.agg(F.max("date").alias("max_date"))
         if seen is not None:
-            top = top.withColumn("max_date", F.greatest(F.coalesce("max_date", F.lit(seen)), F.lit(seen)))
-        _write_batch(top, f"{root}/watermark", batch_id)
+            top = top.select(F.greatest("max_date", F.lit(seen)).alias("max_date"))
+        _write_batch(top.withColumn("batch", F.lit(batch_id)), f"{root}/watermark", batch_id)
+        obs.unpersist()
     return handle
 
 
@@ -145,7 +143,8 @@ def start_daily_city_windows(rows: DataFrame, deliveries: DataFrame, root: str,
                 available_now)
 
 
-def daily_windows(spark: SparkSession, root: str, closed_only: bool = False) -> DataFrame:
+def daily_windows(spark: SparkSession, root: str, closed_only: bool = False,
+                  delay_days: int = 7) -> DataFrame:
     """Combine the per-batch partial aggregates into the daily city summary.
 
     ``closed_only`` keeps only days the watermark has passed (no later row
@@ -159,7 +158,7 @@ def daily_windows(spark: SparkSession, root: str, closed_only: bool = False) ->
         F.when(F.sum("precip_n") > 0, F.sum("precip_sum")).alias("precipitation"))
     if closed_only:
         mark = _read_batches(spark, f"{root}/watermark").agg(F.max("max_date")).first()[0]
-        out = out.where(F.col("date") < F.date_sub(F.lit(mark), 7))
+        out = out.where(F.col("date") < F.date_sub(F.lit(mark), delay_days))
     return out
 
 

@@ -68,3 +68,19 @@ def test_lake_change_stream_equals_tolerant_scan(spark, tmp_path):
         "object_key", "city", "date_text", "avg_temp", "max_temp", "min_temp", "precipitation",
         "wind_speed").collect()}
     assert got == want
+
+
+def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
+    from compare import assert_same_rows
+    from conftest import duck
+    from starloom.streaming.landed import STREAM_DAILY_CITY_WINDOWS_SQL
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
+    landing = tmp_path / "landing"
+    _land(rows, deliveries, landing, parts=4, which=[0, 1, 2, 3])
+    stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+              .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(str(landing)))
+    root = str(tmp_path / "state")
+    jobs.start_daily_city_windows(stream, deliveries, root, str(tmp_path / "ckpt")).awaitTermination()
+    assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
+    assert jobs.dropped_rows(spark, root) > 0
