@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -102,7 +103,7 @@ def pending_batches(spark: SparkSession, deliveries: DataFrame, log: BatchLog,
 
 
 def ingest_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFrame, root: str,
-                      files_per_batch: int = 256, max_batches: int | None = None) -> LakeTable:
+                      files_per_batch: int = 1024, max_batches: int | None = None) -> LakeTable:
     """Upsert the lake from not-yet-ingested delivered files; returns the lake.
 
     Within a batch the row latest in delivery order (then line number) wins
@@ -174,8 +175,31 @@ def _new_members(obs: DataFrame, existing: DataFrame | None, key: list[str], id_
     return numbered.withColumn(id_col, F.col(id_col) + F.lit(start))
 
 
+def _merge_batch(spark: SparkSession, obs: DataFrame, batch: int, dim_date_t: VersionedTable,
+                 dim_loc_t: VersionedTable, fact_t: VersionedTable, country: str) -> None:
+    old_dates = dim_date_t.before(spark, batch)
+    old_locs = dim_loc_t.before(spark, batch)
+    new_dates = _new_members(obs, old_dates.select("date", "date_id") if old_dates is not None else None,
+                             ["date"], "date_id")
+    old_keys = (old_locs.select("city", F.col("region").alias("state"), "station_code",
+                                "station_location", "location_id")
+                if old_locs is not None else None)
+    new_locs = _new_members(obs, old_keys, list(STATION_KEY), "location_id")
+    y, m, d = F.year("date"), F.month("date"), F.dayofmonth("date")
+    dim_date_t.write(new_dates.select("date", "date_id", y.alias("year"), m.alias("month"),
+                                      d.alias("day"), F.dayname("date").alias("weekday")), batch)
+    dim_loc_t.write(new_locs.select("city", "location_id", F.lit(country).alias("country"),
+                                    F.col("state").alias("region"), "station_code",
+                                    "station_location"), batch)
+    all_dates = dim_date_t.before(spark, batch + 1)
+    all_locs = dim_loc_t.before(spark, batch + 1)
+    fact = star.lookup_date(star.lookup_location(obs, all_locs), all_dates)
+    fact_t.write(fact.select("source_file", "line_no", "location_id", "date_id",
+                             "avg_temp", "max_temp", "min_temp", "precipitation", "wind_speed"), batch)
+
+
 def merge_deliveries_into_star(spark: SparkSession, rows: DataFrame, deliveries: DataFrame, root: str,
-                               files_per_batch: int = 256, max_batches: int | None = None,
+                               files_per_batch: int = 1024, max_batches: int | None = None,
                                country: str = "USA") -> tuple[VersionedTable, VersionedTable, VersionedTable]:
     """Upsert each batch of delivered files into (dim_date, dim_location, fact).
 
@@ -192,25 +216,11 @@ def merge_deliveries_into_star(spark: SparkSession, rows: DataFrame, deliveries:
             break
         obs = clean_csv_observations(rows.join(F.broadcast(files), "source_file"),
                                      keep=["source_file", "line_no", "delivered_at"])
-        old_dates = dim_date_t.before(spark, batch)
-        old_locs = dim_loc_t.before(spark, batch)
-        new_dates = _new_members(obs, old_dates.select("date", "date_id") if old_dates is not None else None,
-                                 ["date"], "date_id")
-        old_keys = (old_locs.select("city", F.col("region").alias("state"), "station_code",
-                                    "station_location", "location_id")
-                    if old_locs is not None else None)
-        new_locs = _new_members(obs, old_keys, list(STATION_KEY), "location_id")
-        y, m, d = F.year("date"), F.month("date"), F.dayofmonth("date")
-        dim_date_t.write(new_dates.select("date", "date_id", y.alias("year"), m.alias("month"),
-                                          d.alias("day"), F.dayname("date").alias("weekday")), batch)
-        dim_loc_t.write(new_locs.select("city", "location_id", F.lit(country).alias("country"),
-                                        F.col("state").alias("region"), "station_code",
-                                        "station_location"), batch)
-        all_dates = dim_date_t.before(spark, batch + 1)
-        all_locs = dim_loc_t.before(spark, batch + 1)
-        fact = star.lookup_date(star.lookup_location(obs, all_locs), all_dates)
-        fact_t.write(fact.select("source_file", "line_no", "location_id", "date_id",
-                                 "avg_temp", "max_temp", "min_temp", "precipitation", "wind_speed"), batch)
+        obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            _merge_batch(spark, obs, batch, dim_date_t, dim_loc_t, fact_t, country)
+        finally:
+            obs.unpersist()
         log.record(files, batch)
     return dim_date_t, dim_loc_t, fact_t
 

@@ -154,3 +154,20 @@ def test_refresh_with_no_objects_writes_nothing(spark, tmp_path):
     sink = ParquetWarehouse(str(tmp_path / "wh"))
     assert refresh_lake_versions(empty, sink).status == "empty"
     assert not os.path.exists(tmp_path / "wh")
+
+
+def test_incremental_star_ids_do_not_depend_on_batches_or_restarts(spark, tmp_path):
+    from starloom.plans.incremental import merge_deliveries_into_star
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
+    stopped = str(tmp_path / "stopped")
+    merge_deliveries_into_star(spark, rows, deliveries, stopped, files_per_batch=400, max_batches=1)
+    _, locs_a, facts_a = merge_deliveries_into_star(spark, rows, deliveries, stopped, files_per_batch=400)
+    _, locs_b, facts_b = merge_deliveries_into_star(spark, rows, deliveries, str(tmp_path / "one"),
+                                                    files_per_batch=100_000)
+    a = {tuple(r) for r in locs_a.before(spark, 1 << 30).collect()}
+    b = {tuple(r) for r in locs_b.before(spark, 1 << 30).collect()}
+    assert a == b and len({r[1] for r in a}) == len(a)
+    fa = facts_a.before(spark, 1 << 30)
+    fb = facts_b.before(spark, 1 << 30)
+    assert fa.count() == fb.count() and fa.exceptAll(fb).count() == 0
