@@ -171,3 +171,30 @@ def test_incremental_star_ids_do_not_depend_on_batches_or_restarts(spark, tmp_pa
     fa = facts_a.before(spark, 1 << 30)
     fb = facts_b.before(spark, 1 << 30)
     assert fa.count() == fb.count() and fa.exceptAll(fb).count() == 0
+
+
+def test_quarantine_leaves_published_tables_alone(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    sink = ParquetWarehouse(str(tmp_path / "wh"))
+    assert load_csv_rows(tables.weather_rows(spark, data_dir), sink).status == "published"
+    before = {t: {tuple(r) for r in sink.read(spark, t).collect()}
+              for t in ("dim_date", "dim_location", "fact_weather")}
+    assert load_lake_versions(tables.lake_objects(spark, data_dir), sink).status == "quarantined"
+    after = {t: {tuple(r) for r in sink.read(spark, t).collect()} for t in before}
+    assert after == before
+    assert sink.read(spark, "fact_weather_temp").count() > 0
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_golden_csv_same_with_ansi_on_and_off(spark, tmp_path, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = scan_csv_files(spark, _write_csv(tmp_path, GOLDEN_CSV))
+        sink = ParquetWarehouse(str(tmp_path / "wh"))
+        report = load_csv_rows(rows, sink)
+        fact = [tuple(r)[:7] for r in sink.read(spark, "fact_weather").orderBy("weather_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    assert report.fact_rows == 5
+    assert fact[2] == (1, 2, 45.0, 54.0, 36.0, None, None)
