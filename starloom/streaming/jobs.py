@@ -38,11 +38,16 @@ def first_listings(deliveries: DataFrame) -> DataFrame:
     return deliveries.groupBy("source_file").agg(F.min("delivered_at").alias("delivered_at"))
 
 
-def _read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_batches(spark: SparkSession, path: str, after: int = -1,
+                  keep_id: bool = False) -> DataFrame | None:
+    """Rows of the batch folders ``<path>/batch_id=<n>`` with n > ``after``."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        df = spark.read.parquet(path)
     except AnalysisException:
         return None
+    if after >= 0:
+        df = df.where(F.col("batch_id") > after)
+    return df if keep_id else df.drop("batch_id")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -69,18 +74,50 @@ def listed_observations(batch: DataFrame, listing: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamLake:
-    """Per-batch winners of a streamed ingest; the lake is the latest winner per key."""
+    """Per-batch winners of a streamed ingest; the lake is the latest winner per key.
+
+    ``compact`` writes the winners up to the newest batch as a snapshot (in
+    ``_snapshots``, a folder Spark's listing of the batches ignores); reads
+    then combine the latest snapshot with the batches after it, so read cost
+    stays bounded however long the stream runs. Nothing is deleted.
+    """
     path: str
 
+    def _snapshot(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
+        try:
+            snaps = spark.read.parquet(f"{self.path}/_snapshots")
+        except AnalysisException:
+            return -1, None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+    def winners(self, spark: SparkSession) -> DataFrame | None:
+        """Latest row per key with its arrival order columns."""
+        cols = ["object_key", "city", "date", *MEASURES, *ARRIVAL]
+        upto, snap = self._snapshot(spark)
+        written = _read_batches(spark, self.path, after=upto)
+        parts = [p.select(*cols) for p in (snap, written) if p is not None]
+        if not parts:
+            return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        latest = F.max_by(F.struct("city", "date", *MEASURES, *ARRIVAL), F.struct(*ARRIVAL))
+        out = rows.groupBy("object_key").agg(latest.alias("w"))
+        return out.select("object_key", *[F.col(f"w.{c}").alias(c) for c in ("city", "date", *MEASURES, *ARRIVAL)])
+
     def current(self, spark: SparkSession) -> DataFrame:
-        written = _read_batches(spark, self.path)
-        if written is None:
+        won = self.winners(spark)
+        if won is None:
             return spark.createDataFrame([], "object_key string, city string, date date, "
                                              + ", ".join(f"{m} double" for m in MEASURES))
-        order = F.struct(*ARRIVAL)
-        latest = F.max_by(F.struct("city", "date", *MEASURES), order)
-        out = written.groupBy("object_key").agg(latest.alias("w"))
-        return out.select("object_key", "w.city", "w.date", *[F.col(f"w.{m}") for m in MEASURES])
+        return won.select("object_key", "city", "date", *MEASURES)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Snapshot the winners of every batch written so far."""
+        batches = _read_batches(spark, self.path, keep_id=True)
+        if batches is None:
+            return
+        newest = batches.agg(F.max("batch_id")).first()[0]
+        self.winners(spark).write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={newest}")
 
 
 def csv_to_lake_batch(lake_path: str, listing: DataFrame):

@@ -41,6 +41,7 @@ def test_stream_to_lake_restarts_to_batch_result(spark, tmp_path):
     _land(rows, deliveries, landing, parts=4, which=[0, 1])
     run()
     first = jobs.StreamLake(lake_path).current(spark).count()
+    jobs.StreamLake(lake_path).compact(spark)
     _land(rows, deliveries, landing, parts=4, which=[2, 3])
     run()
     got = {tuple(r) for r in jobs.StreamLake(lake_path).current(spark).collect()}
