@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import scratch_path, shuffle_partitions
+from starloom.session import scratch_path
 
 _PART = "__part"
 _POS = "__pos"
@@ -56,12 +56,14 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str,
     unless ``drop_tiebreak`` is false. Rows equal in every order and tiebreak
     column get consecutive numbers in an unspecified order.
     """
-    spark = df.sparkSession
-    n = partitions or shuffle_partitions(spark)
     sort_cols = _order_columns([*order, *tiebreak])
     part = F.spark_partition_id().cast("long")
-    positioned = (df.repartitionByRange(n, *sort_cols)
-                  .sortWithinPartitions(*sort_cols)
+    # Without an explicit count, adaptive execution merges neighbouring small
+    # ranges (order is kept), so a small dimension becomes one partition while
+    # a large fact keeps many. Positions are taken after that merge.
+    ranged = (df.repartitionByRange(partitions, *sort_cols) if partitions
+              else df.repartitionByRange(*sort_cols))
+    positioned = (ranged.sortWithinPartitions(*sort_cols)
                   .withColumn(_PART, part)
                   .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(part, 33)))
     positioned = freeze(positioned, "dense-index")

@@ -100,3 +100,16 @@ def test_fact_round_trips_to_observations(spark):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
     ids = fact.agg(F.min("weather_id"), F.max("weather_id"), F.count_distinct("weather_id"), F.count(F.lit(1))).first()
     assert (ids[0], ids[1], ids[2]) == (0, ids[3] - 1, ids[3])
+
+
+def test_dense_index_with_merged_ranges(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        base = spark.range(0, 3000).select(((F.col("id") * 7919) % 3001).alias("a"), F.col("id").alias("tie"))
+        rows = sorted(dense_index(base, ["a"], "k", tiebreak=["tie"], drop_tiebreak=False).collect(),
+                      key=lambda r: r.k)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert [r.k for r in rows] == list(range(3000))
+    assert [(r.a, r.tie) for r in rows] == sorted((r.a, r.tie) for r in rows)
