@@ -103,6 +103,32 @@ SELECT city, date,
 FROM clean_rows GROUP BY city, date
 HAVING count(DISTINCT {{'s': state, 'c': station_code, 'l': station_location}}) > 1"""
 
+STATION_QUALITY_SCORECARD_SQL = f"""WITH {CLEAN_ROWS_CTE},
+rejected AS ({QUARANTINE_BAD_ROWS_SQL}),
+lines AS (
+  SELECT nullif(w.station_code, '') AS station_code, count(*) AS lines,
+         count(*) FILTER (WHERE r.reason IS NOT NULL) AS rejected_lines
+  FROM weather_rows w LEFT JOIN (SELECT DISTINCT source_file, line_no, reason FROM rejected) r
+       ON w.source_file = r.source_file AND w.line_no = r.line_no
+  WHERE nullif(w.station_code, '') IS NOT NULL GROUP BY 1),
+days AS (
+  SELECT station_code, count(*) FILTER (WHERE n > 1) AS resent_days,
+         count(*) FILTER (WHERE v > 1) AS conflicting_days
+  FROM (SELECT station_code, date, count(*) AS n,
+               count(DISTINCT {{'a': avg_temp, 'b': max_temp, 'c': min_temp, 'd': precipitation,
+                                'e': wind_speed}}) AS v
+        FROM clean_rows WHERE station_code IS NOT NULL GROUP BY station_code, date)
+  GROUP BY station_code),
+late AS (
+  SELECT station_code, avg(CASE WHEN CAST(regexp_extract(source_file, '([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1)
+                                   AS DATE) - date > 1 THEN 1.0 ELSE 0.0 END) AS late_share
+  FROM clean_rows WHERE station_code IS NOT NULL GROUP BY station_code)
+SELECT l.station_code, CAST(l.lines AS BIGINT) AS lines, CAST(l.rejected_lines AS BIGINT) AS rejected_lines,
+       CAST(coalesce(d.resent_days, 0) AS BIGINT) AS resent_days,
+       CAST(coalesce(d.conflicting_days, 0) AS BIGINT) AS conflicting_days, t.late_share
+FROM lines l LEFT JOIN days d ON l.station_code = d.station_code
+     LEFT JOIN late t ON l.station_code = t.station_code"""
+
 
 # ---------------------------------------------------------------------------
 # Jobs
@@ -220,3 +246,32 @@ def lake_vs_csv_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     city, date_text = split_key(F.col("object_key"))
     return j.select("object_key", city.alias("city"), fdates.parse_iso_date(date_text).alias("date"),
                     status.alias("status"))
+
+
+def station_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station code: delivered lines, rejected lines, resent and conflicting days, late share.
+
+    One pass over the typed lines gives the line counts (a line's rejection
+    reason comes from the same expressions as the quarantine); station-day
+    counts and lateness come from partial aggregates of the clean rows.
+    Everything is keyed by station code, so the joins at the end are between
+    small per-station tables.
+    """
+    rows = csv_text(tables.weather_rows(spark, data_dir)).where(F.col("station_code").isNotNull())
+    lines = (reject_reasons(rows).groupBy("station_code")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.count_if(F.col("reason").isNotNull()).alias("rejected_lines")))
+    obs = clean_rows(spark, data_dir).where(F.col("station_code").isNotNull())
+    measures = F.struct("avg_temp", "max_temp", "min_temp", "precipitation", "wind_speed")
+    days = (obs.groupBy("station_code", "date")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(measures).alias("v"))
+            .groupBy("station_code")
+            .agg(F.count_if(F.col("n") > 1).alias("resent_days"),
+                 F.count_if(F.col("v") > 1).alias("conflicting_days")))
+    delivery = F.try_to_date(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})", 1), "yyyy-MM-dd")
+    late = obs.groupBy("station_code").agg(
+        F.avg(F.when(F.datediff(delivery, F.col("date")) > 1, 1.0).otherwise(0.0)).alias("late_share"))
+    return (lines.join(days, "station_code", "left").join(late, "station_code", "left")
+            .select("station_code", "lines", "rejected_lines",
+                    F.coalesce("resent_days", F.lit(0)).alias("resent_days"),
+                    F.coalesce("conflicting_days", F.lit(0)).alias("conflicting_days"), "late_share"))
