@@ -12,6 +12,11 @@ Each write goes to its own folder named by a batch label, written with
 own earlier attempt instead of adding versions, so task retries and
 restarted jobs leave no duplicates. Earlier history (for example a listing of
 an existing bucket) can be supplied as a read-only ``base``.
+
+``compact`` writes the current objects as a snapshot and then records which
+batch folders the snapshot covers; reads use the latest recorded snapshot
+plus the batches it does not cover, so read cost stays bounded as writes
+accumulate. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -32,15 +37,34 @@ class LakeTable:
     path: str
     base: DataFrame | None = None
 
+    def _root(self) -> str:
+        return self.path.rstrip("/")
+
     def _written(self, spark: SparkSession) -> DataFrame | None:
         try:
-            return spark.read.parquet(self.path).select(*VERSION_COLUMNS)
+            return spark.read.parquet(self._root()).select(*VERSION_COLUMNS, "batch")
         except AnalysisException:
             return None
 
+    def _snapshot(self, spark: SparkSession) -> tuple[DataFrame | None, DataFrame | None]:
+        """(latest snapshot's objects, the batch labels it covers), or (None, None)."""
+        try:
+            index = spark.read.parquet(f"{self._root()}/_snapshot_index")
+        except AnalysisException:
+            return None, None
+        seq = index.agg(F.max("seq")).first()[0]
+        objects = spark.read.parquet(f"{self._root()}/_snapshots/seq={seq}").select(*VERSION_COLUMNS)
+        return objects, index.where(F.col("seq") == seq).select("batch")
+
     def versions(self, spark: SparkSession) -> DataFrame:
-        parts = [p for p in (self.base.select(*VERSION_COLUMNS) if self.base is not None else None,
-                             self._written(spark)) if p is not None]
+        snap, covered = self._snapshot(spark)
+        written = self._written(spark)
+        if written is not None and covered is not None:
+            written = written.join(F.broadcast(covered), "batch", "left_anti")
+        if written is not None:
+            written = written.drop("batch")
+        base = self.base.select(*VERSION_COLUMNS) if self.base is not None and snap is None else None
+        parts = [p for p in (base, snap, written) if p is not None]
         if not parts:
             return spark.createDataFrame(
                 [], "object_key string, version_id bigint, modified_at timestamp, body binary")
@@ -56,6 +80,18 @@ class LakeTable:
     def current(self, spark: SparkSession) -> DataFrame:
         return current_objects(self.versions(spark))
 
+    def compact(self, spark: SparkSession) -> None:
+        """Snapshot the current objects and record the batch folders the snapshot covers."""
+        written = self._written(spark)
+        labels = (written.select("batch").distinct() if written is not None
+                  else spark.createDataFrame([], "batch string"))
+        try:
+            seq = spark.read.parquet(f"{self._root()}/_snapshot_index").agg(F.max("seq")).first()[0] + 1
+        except AnalysisException:
+            seq = 1
+        self.current(spark).write.mode("overwrite").parquet(f"{self._root()}/_snapshots/seq={seq}")
+        labels.write.mode("overwrite").parquet(f"{self._root()}/_snapshot_index/seq={seq}")
+
     def upsert(self, objects: DataFrame, batch: str) -> None:
         """Write ``objects`` (``object_key``, ``body``; one row per key) as new versions.
 

@@ -198,3 +198,26 @@ def test_golden_csv_same_with_ansi_on_and_off(spark, tmp_path, ansi):
         spark.conf.set("spark.sql.ansi.enabled", previous)
     assert report.fact_rows == 5
     assert fact[2] == (1, 2, 45.0, 54.0, 36.0, None, None)
+
+
+def test_lake_table_compaction_keeps_the_current_state(spark, tmp_path):
+    from starloom.sinks.lake_table import LakeTable
+    # Objects made up for the test: three keys over three writes, one key rewritten each time.
+    base = spark.createDataFrame([("k/a/2016-01-01.json", 1, b'{"avg_temp": 1}')],
+                                 "object_key string, version_id long, body binary").withColumn(
+        "modified_at", F.to_timestamp(F.lit("2016-01-02 00:00:00")))
+    lake_table = LakeTable(str(tmp_path / "lake"), base=base)
+
+    def write(rows, label):
+        lake_table.upsert(spark.createDataFrame(rows, "object_key string, body binary"), label)
+
+    write([("k/a/2016-01-01.json", b'{"avg_temp": 2}'), ("k/b/2016-01-01.json", b'{"avg_temp": 3}')], "one")
+    lake_table.compact(spark)
+    write([("k/b/2016-01-01.json", b'{"avg_temp": 4}'), ("k/c/2016-01-01.json", b'{"avg_temp": 5}')], "two")
+    lake_table.compact(spark)
+    write([("k/c/2016-01-01.json", b'{"avg_temp": 6}')], "three")
+    got = {r.object_key: bytes(r.body) for r in lake_table.current(spark).collect()}
+    assert got == {"k/a/2016-01-01.json": b'{"avg_temp": 2}', "k/b/2016-01-01.json": b'{"avg_temp": 4}',
+                   "k/c/2016-01-01.json": b'{"avg_temp": 6}'}
+    ids = [r.version_id for r in lake_table.versions(spark).collect()]
+    assert len(ids) == len(set(ids))
