@@ -180,19 +180,49 @@ def start_daily_city_windows(rows: DataFrame, deliveries: DataFrame, root: str,
                 available_now)
 
 
+def _merge_partials(parts: DataFrame) -> DataFrame:
+    """Combine partial aggregates of the same (city, date); the result has the same shape."""
+    return parts.groupBy("city", "date").agg(
+        F.sum("rows").alias("rows"), F.sum("avg_sum").alias("avg_sum"), F.sum("avg_n").alias("avg_n"),
+        F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
+        F.sum("precip_sum").alias("precip_sum"), F.sum("precip_n").alias("precip_n"))
+
+
+def _window_partials(spark: SparkSession, root: str) -> DataFrame:
+    """Latest snapshot of merged partials plus the batches after it."""
+    try:
+        snaps = spark.read.parquet(f"{root}/_snapshots")
+        upto = snaps.agg(F.max("upto")).first()[0]
+        snap = snaps.where(F.col("upto") == upto).drop("upto")
+    except AnalysisException:
+        upto, snap = -1, None
+    later = _read_batches(spark, f"{root}/partials", after=upto)
+    parts = [p for p in (snap, later) if p is not None]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact_windows(spark: SparkSession, root: str) -> None:
+    """Snapshot the merged partial aggregates of every batch written so far."""
+    batches = _read_batches(spark, f"{root}/partials", keep_id=True)
+    if batches is None:
+        return
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    merged = _merge_partials(_window_partials(spark, root))
+    merged.write.mode("overwrite").parquet(f"{root}/_snapshots/upto={newest}")
+
+
 def daily_windows(spark: SparkSession, root: str, closed_only: bool = False,
                   delay_days: int = 7) -> DataFrame:
-    """Combine the per-batch partial aggregates into the daily city summary.
+    """Combine the partial aggregates into the daily city summary.
 
     ``closed_only`` keeps only days the watermark has passed (no later row
     can still change them).
     """
-    parts = _read_batches(spark, f"{root}/partials")
-    out = parts.groupBy("city", "date").agg(
-        F.sum("rows").alias("stations"),
-        (F.sum("avg_sum") / F.sum("avg_n")).alias("avg_temp"),
-        F.max("max_temp").alias("max_temp"), F.min("min_temp").alias("min_temp"),
-        F.when(F.sum("precip_n") > 0, F.sum("precip_sum")).alias("precipitation"))
+    merged = _merge_partials(_window_partials(spark, root))
+    out = merged.select(
+        "city", "date", F.col("rows").alias("stations"),
+        (F.col("avg_sum") / F.col("avg_n")).alias("avg_temp"), "max_temp", "min_temp",
+        F.when(F.col("precip_n") > 0, F.col("precip_sum")).alias("precipitation"))
     if closed_only:
         mark = _read_batches(spark, f"{root}/watermark").agg(F.max("max_date")).first()[0]
         out = out.where(F.col("date") < F.date_sub(F.lit(mark), delay_days))

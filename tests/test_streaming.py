@@ -84,4 +84,6 @@ def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
     root = str(tmp_path / "state")
     jobs.start_daily_city_windows(stream, deliveries, root, str(tmp_path / "ckpt")).awaitTermination()
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
+    jobs.compact_windows(spark, root)
+    assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
     assert jobs.dropped_rows(spark, root) > 0
