@@ -255,11 +255,33 @@ def start_lake_changes(versions: DataFrame, path: str, checkpoint: str,
     return _run(versions, lake_changes_batch(path), checkpoint, available_now)
 
 
+def _kept_versions(spark: SparkSession, path: str) -> DataFrame:
+    """Latest snapshot of kept versions plus the batches after it."""
+    cols = ["object_key", "version_id", "modified_at", "body"]
+    try:
+        snaps = spark.read.parquet(f"{path}/_snapshots")
+        upto = snaps.agg(F.max("upto")).first()[0]
+        snap = snaps.where(F.col("upto") == upto).select(*cols)
+    except AnalysisException:
+        upto, snap = -1, None
+    later = _read_batches(spark, path, after=upto)
+    parts = [p.select(*cols) for p in (snap, later) if p is not None]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def compact_lake_changes(spark: SparkSession, path: str) -> None:
+    """Snapshot the newest version per key over every batch written so far."""
+    batches = _read_batches(spark, path, keep_id=True)
+    if batches is None:
+        return
+    newest = batches.agg(F.max("batch_id")).first()[0]
+    lake.current_objects(_kept_versions(spark, path)).write.mode("overwrite").parquet(
+        f"{path}/_snapshots/upto={newest}")
+
+
 def lake_state(spark: SparkSession, path: str) -> DataFrame:
     """Current records of the change-stream table, parsed as the tolerant scan."""
-    kept = _read_batches(spark, path)
-    current = lake.current_objects(kept.select("object_key", "version_id", "modified_at", "body"))
-    records = lake.scan_tolerant(current)
+    records = lake.scan_tolerant(lake.current_objects(_kept_versions(spark, path)))
     return records.select("object_key", "city", "date_text",
                           *[m for m in ("avg_temp", "max_temp", "min_temp", "precipitation", "wind_speed")])
 

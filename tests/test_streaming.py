@@ -65,6 +65,8 @@ def test_lake_change_stream_equals_tolerant_scan(spark, tmp_path):
     q = jobs.start_lake_changes(stream, str(tmp_path / "state"), str(tmp_path / "ckpt"))
     q.awaitTermination()
     got = {tuple(r) for r in jobs.lake_state(spark, str(tmp_path / "state")).collect()}
+    jobs.compact_lake_changes(spark, str(tmp_path / "state"))
+    assert {tuple(r) for r in jobs.lake_state(spark, str(tmp_path / "state")).collect()} == got
     want = {tuple(r) for r in lake.scan_tolerant(lake.current_objects(versions)).select(
         "object_key", "city", "date_text", "avg_temp", "max_temp", "min_temp", "precipitation",
         "wind_speed").collect()}
