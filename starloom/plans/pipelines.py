@@ -248,32 +248,41 @@ class IngestReport:
         return asdict(self)
 
 
-def lake_objects_from_rows(rows: DataFrame, order=LINE) -> DataFrame:
-    """One lake object per (city, date): the row latest in ``order`` wins.
+def lake_objects_from_observations(obs: DataFrame, order=LINE) -> DataFrame:
+    """One lake object per (city, date) of clean observations: the row latest in ``order`` wins.
 
     Returns object_key, city, date, the measures, ``superseded`` and the JSON
     body, computed with one partial aggregation.
     """
-    keep = [c for c in dict.fromkeys([*LINE, *order]) if c in rows.columns]
-    obs = clean_csv_observations(rows, keep=keep)
     winners = last_per_key(obs, ["city", "date"], list(order), cols=list(MEASURES))
     return winners.select(
         format_lake_key(F.col("city"), F.col("date")).alias("object_key"), "city", "date",
         *MEASURES, "superseded", encode_payload().alias("body"))
 
 
+def lake_objects_from_rows(rows: DataFrame, order=LINE) -> DataFrame:
+    """One lake object per (city, date) of delivered lines: the row latest in ``order`` wins."""
+    keep = [c for c in dict.fromkeys([*LINE, *order]) if c in rows.columns]
+    return lake_objects_from_observations(clean_csv_observations(rows, keep=keep), order)
+
+
 def ingest_rows(rows: DataFrame, lake_table: LakeTable, batch: str = "ingest") -> IngestReport:
-    """Write the latest row per (city, date) of delivered lines to the lake as upserts."""
-    typed = typed_csv_observations(rows)
-    stats = typed.agg(F.count(F.lit(1)).alias("read"),
-                      F.count_if(F.col("city").isNull() | F.col("date").isNull()).alias("dropped")).first()
-    objects = lake_objects_from_rows(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    """Write the latest row per (city, date) of delivered lines to the lake as upserts.
+
+    The lines are parsed once: the typed lines are cached, counted, and the
+    complete ones feed the objects.
+    """
+    typed = typed_csv_observations(rows, keep=[c for c in LINE if c in rows.columns])
+    typed = typed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        complete = F.col("city").isNotNull() & F.col("date").isNotNull()
+        stats = typed.agg(F.count(F.lit(1)).alias("read"), F.count_if(~complete).alias("dropped")).first()
+        objects = lake_objects_from_observations(typed.where(complete))
         lake_table.upsert(objects.select("object_key", "body"), batch)
-        agg = objects.agg(F.count(F.lit(1)).alias("n"), F.sum("superseded").alias("s")).first()
-        return IngestReport(stats.read, stats.dropped, int(agg.s or 0), agg.n)
     finally:
-        objects.unpersist()
+        typed.unpersist()
+    written = lake_table.batch(rows.sparkSession, batch).count()
+    return IngestReport(stats.read, stats.dropped, stats.read - stats.dropped - written, written)
 
 
 def decoded_lake_objects(current: DataFrame) -> DataFrame:

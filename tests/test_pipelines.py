@@ -221,3 +221,21 @@ def test_lake_table_compaction_keeps_the_current_state(spark, tmp_path):
                    "k/c/2016-01-01.json": b'{"avg_temp": 6}'}
     ids = [r.version_id for r in lake_table.versions(spark).collect()]
     assert len(ids) == len(set(ids))
+
+
+def test_golden_ingest_reports_and_keeps_the_later_row(spark, tmp_path):
+    from starloom.plans.pipelines import decoded_lake_objects, ingest_rows
+    from starloom.sinks.lake_table import LakeTable
+    from starloom.sources.csv import number_lines
+    rows = number_lines(scan_csv_files(spark, _write_csv(tmp_path, GOLDEN_CSV)))
+    lake_table = LakeTable(str(tmp_path / "lake"))
+    report = ingest_rows(rows, lake_table)
+    assert (report.rows_read, report.rows_dropped, report.rows_superseded, report.objects_written) == (7, 2, 1, 4)
+    objs = {r.object_key: r for r in decoded_lake_objects(lake_table.current(spark)).collect()}
+    assert objs["raw-weather/Portland/2016-01-03.json"].avg_temp == 28.0
+    assert set(objs) == {"raw-weather/Austin/2016-01-03.json", "raw-weather/Austin/2016-01-10.json",
+                         "raw-weather/New York/2016-02-29.json", "raw-weather/Portland/2016-01-03.json"}
+    # Writing the same input again changes no object.
+    ingest_rows(rows, lake_table, batch="again")
+    again = {r.object_key: tuple(r) for r in decoded_lake_objects(lake_table.current(spark)).collect()}
+    assert again == {k: tuple(v) for k, v in objs.items()}
