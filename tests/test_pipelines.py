@@ -239,3 +239,26 @@ def test_golden_ingest_reports_and_keeps_the_later_row(spark, tmp_path):
     ingest_rows(rows, lake_table, batch="again")
     again = {r.object_key: tuple(r) for r in decoded_lake_objects(lake_table.current(spark)).collect()}
     assert again == {k: tuple(v) for k, v in objs.items()}
+
+
+def test_header_only_csv_is_still_chosen(spark, tmp_path):
+    from starloom.plans.pipelines import choose_source
+    landing = _write_csv(tmp_path, GOLDEN_CSV.splitlines()[0] + "\n")
+    name, df = choose_source(spark, landing, str(tmp_path / "no-lake"))
+    assert name == "csv" and df.count() == 0
+    name, _ = choose_source(spark, str(tmp_path / "no-csv"), str(tmp_path / "lake"),
+                            read_lake=lambda p: spark.range(1))
+    assert name == "lake"
+
+
+def test_last_row_per_key_with_a_hot_key(spark):
+    from starloom.operators.dedup import last_per_key
+    # Rows made up for the test: a third of them share one key.
+    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i, float(i)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "key string, pos long, v double").repartition(7)
+    got = {r.key: (r.v, r.superseded) for r in last_per_key(df, ["key"], ["pos"], cols=["v"]).collect()}
+    want = {}
+    for key, pos, v in rows:
+        n = want.get(key, (None, -1, -1))
+        want[key] = (v, n[1] + 1, pos) if pos > n[2] else (n[0], n[1] + 1, n[2])
+    assert got == {k: (v, n) for k, (v, n, _) in want.items()}

@@ -89,3 +89,28 @@ def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
     jobs.compact_windows(spark, root)
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
     assert jobs.dropped_rows(spark, root) > 0
+
+
+def test_fact_append_is_exactly_once_across_restarts(spark, tmp_path):
+    from starloom.operators.clean import clean_csv_observations
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
+    landing, facts, ckpt = tmp_path / "landing", str(tmp_path / "facts"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+                  .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
+                  .parquet(str(landing)))
+        jobs.start_fact_append(stream, deliveries, facts, ckpt).awaitTermination()
+
+    _land(rows, deliveries, landing, parts=3, which=[0])
+    run()
+    run()
+    _land(rows, deliveries, landing, parts=3, which=[1, 2])
+    run()
+    cols = ["source_file", "line_no", "station_code", "date", "avg_temp"]
+    got = jobs.appended_facts(spark, facts).select(*cols)
+    listed = first_listings(deliveries).select("source_file")
+    want = clean_csv_observations(rows.join(listed, "source_file")).select(*cols)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
