@@ -7,21 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+# A table read in fewer splits than this (and than the task slots) is spread
+# over that many partitions before parsing; anything bigger is read as is.
+SPREAD_PARTITIONS = 64
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str,
                spread_by: Sequence[str] = ()) -> DataFrame:
     """``<data_dir>/<name>.parquet``; column pruning and filters reach the scan.
 
-    ``spread_by`` names columns to hash-distribute on when the scan yields
-    fewer splits than the cluster has task slots (a few large row groups).
-    The CPU-heavy parsing that follows then uses every slot. A large input
-    already has far more splits than slots and is read as is, with no
-    extra shuffle.
+    ``spread_by`` names columns to hash-distribute on when the table is tiny
+    in splits (a few large row groups): the CPU-heavy parsing that follows
+    then runs in up to ``SPREAD_PARTITIONS`` tasks instead of one or two.
+    Inputs with more splits are already parallel and are read as is, so
+    large inputs never pay an extra shuffle of raw text.
     """
     df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
     if spread_by:
-        slots = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < slots:
-            df = df.repartition(slots, *spread_by)
+        target = min(spark.sparkContext.defaultParallelism, SPREAD_PARTITIONS)
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target, *spread_by)
     return df
 
 
