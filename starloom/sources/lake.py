@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.lake_keys import key_segments, parse_lake_key
 from starloom.functions.payload import decode_payload, is_single_json_object
+from starloom.functions.text import DECIMAL_PATTERN, decimal_or_null
 from starloom.schemas import BODY_MEASURES
 
 
@@ -127,11 +128,13 @@ def assert_well_formed(objects: DataFrame) -> None:
 
 
 def scan_inferred(objects: DataFrame) -> DataFrame:
-    """Bodies read with the union of their fields as schema.
+    """Bodies read with the union of their fields as schema, sorted by name (ignoring case).
 
-    Only bodies holding one JSON object are read. A field whose values are
-    all numbers (or bare NaN) is double; a field with any quoted value is
-    text. Field discovery and typing are two small aggregates over the lake;
+    Only bodies holding one JSON object are read. Every field is first read
+    as text (numbers as their JSON text, a bare NaN as ``NaN``); a field is
+    double when every value it has is a decimal number, written bare or
+    quoted, and text otherwise (a bare NaN, ``T`` or other words make it
+    text). Field discovery and typing are two small aggregates over the lake;
     only the field names reach the driver.
     """
     text = F.col("body").cast("string")
@@ -141,10 +144,15 @@ def scan_inferred(objects: DataFrame) -> DataFrame:
     names.sort(key=lambda n: (n.lower(), n))
     if not names:
         return bodies.select("object_key")
-    quoted = bodies.agg(*[
-        F.max(F.col("text").rlike(r'"' + re.escape(n) + r'"\s*:\s*"')).alias(f"q{i}")
-        for i, n in enumerate(names)]).first()
-    schema = T.StructType([T.StructField(n, T.StringType() if quoted[f"q{i}"] else T.DoubleType())
-                           for i, n in enumerate(names)])
-    parsed = F.from_json("text", schema, {"allowNonNumericNumbers": "true"})
-    return bodies.select("object_key", *[parsed[n].alias(n) for n in names])
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    parsed = F.from_json("text", as_text, {"allowNonNumericNumbers": "true"})
+    values = bodies.select("object_key", *[
+        F.regexp_replace(parsed[n], r'^"(NaN|[+-]?Infinity)"$', "$1").alias(f"v{i}")
+        for i, n in enumerate(names)])
+    numeric = values.agg(*[
+        F.coalesce(F.bool_and(F.col(f"v{i}").isNull() | F.trim(F.col(f"v{i}")).rlike(DECIMAL_PATTERN)),
+                   F.lit(True)).alias(f"n{i}")
+        for i in range(len(names))]).first()
+    return values.select("object_key", *[
+        (decimal_or_null(F.col(f"v{i}")) if numeric[f"n{i}"] else F.col(f"v{i}")).alias(n)
+        for i, n in enumerate(names)])

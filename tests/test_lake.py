@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -163,3 +164,42 @@ def test_lake_vs_csv_drift_matches_brute_force(spark):
                          vals["precipitation"])
             assert status == ("match" if tuple(csv[key]) == lake_vals else "differs"), key
     assert set(got) == set(csv) | set(current)
+
+
+NUMERIC_TEXT = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
+
+
+def _as_text(v):
+    if v is None or isinstance(v, str):
+        return v
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (int, float)):
+        return json.dumps(v)
+    return json.dumps(v, separators=(",", ":"))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_inferred_scan_matches_brute_force(spark, scale):
+    objs = {}
+    for key, r in brute_current(_rows(scale)).items():
+        try:
+            o = json.loads(r["body"].decode("utf-8"))
+        except (UnicodeDecodeError, ValueError):
+            continue
+        if isinstance(o, dict):
+            objs[key] = o
+    names = sorted({f for o in objs.values() for f in o}, key=lambda n: (n.lower(), n))
+    numeric = {n: all(_as_text(o.get(n)) is None or NUMERIC_TEXT.fullmatch(_as_text(o.get(n)).strip(" "))
+                      for o in objs.values()) for n in names}
+    df = lake_jobs.scan_lake_inferred(spark, os.path.join(data_root(), scale))
+    assert df.columns == ["object_key", *names]
+    got = {r.object_key: r for r in df.collect()}
+    assert set(got) == set(objs)
+    for key, o in objs.items():
+        for n in names:
+            text = _as_text(o.get(n))
+            want = (float(text.strip(" ")) if text is not None else None) if numeric[n] else text
+            assert got[key][n] == want, (key, n)
