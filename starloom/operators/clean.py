@@ -18,12 +18,7 @@ from starloom.functions.text import decimal_or_null
 from starloom.schemas import (
     BODY_ALIASES, MEASURES, OBSERVATION_SCHEMA, RAW_DATE, RAW_MEASURES, RAW_TO_CANONICAL,
     STATION_FIELDS)
-from starloom.sources.csv import csv_text
-
-
-def sanitize_name(name: str) -> str:
-    """Strip, then turn every space and dot into '_'; case and other characters kept."""
-    return name.strip().replace(" ", "_").replace(".", "_")
+from starloom.sources.csv import csv_text, sanitize_name
 
 
 def sanitize_columns(df: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ from starloom.functions.text import DECIMAL_PATTERN, blank_to_null
 LINE_COLUMNS = ("source_file", "line_no")
 
 
+def sanitize_name(name: str) -> str:
+    """Strip, then turn every space and dot into '_'; case and other characters kept."""
+    return name.strip().replace(" ", "_").replace(".", "_")
+
+
 def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Read headed CSV files with every column as text (no type inference).
 
@@ -63,13 +68,16 @@ _NUMBER = f"({DECIMAL_PATTERN[1:-1]}|NaN)"
 def infer_numeric(rows: DataFrame, keep_text=("date_full",), keep_text_prefixes=("station_",)) -> DataFrame:
     """Turn a text column into double when every non-null value, trimmed, is a number.
 
-    ``NaN`` counts as a number and stays NaN. The decision is one distributed
-    aggregate (a boolean per column) followed by a projection.
+    ``NaN`` counts as a number and stays NaN. Date and station columns (matched
+    on their sanitised, lower-cased header) always stay text. The decision is
+    one distributed aggregate (a boolean per column) followed by a projection.
     """
+    def stays_text(name: str) -> bool:
+        key = sanitize_name(name).lower()
+        return key in LINE_COLUMNS or key in keep_text or key.startswith(tuple(keep_text_prefixes))
+
     candidates = [f.name for f in rows.schema.fields
-                  if isinstance(f.dataType, T.StringType)
-                  and f.name not in LINE_COLUMNS and f.name not in keep_text
-                  and not f.name.startswith(tuple(keep_text_prefixes))]
+                  if isinstance(f.dataType, T.StringType) and not stays_text(f.name)]
     if not candidates:
         return rows
     pattern = "^" + _NUMBER + "$"

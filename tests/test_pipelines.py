@@ -262,3 +262,15 @@ def test_last_row_per_key_with_a_hot_key(spark):
         n = want.get(key, (None, -1, -1))
         want[key] = (v, n[1] + 1, pos) if pos > n[2] else (n[0], n[1] + 1, n[2])
     assert got == {k: (v, n) for k, (v, n, _) in want.items()}
+
+
+def test_csv_inference_keeps_dates_and_station_text(spark, tmp_path):
+    from starloom.sources.csv import csv_text, infer_numeric
+    # A delivery made up for the test whose station code happens to be numeric.
+    text = "Station.Code,Date.Full,Data.Wind.Speed,Data.Precipitation\n101, 2016-01-03 ,4.5,T\n102,2016-01-04,NaN,0.1\n"
+    rows = infer_numeric(csv_text(scan_csv_files(spark, _write_csv(tmp_path, text))))
+    types = dict(rows.dtypes)
+    assert types["Station.Code"] == "string" and types["Date.Full"] == "string"
+    assert types["Data.Wind.Speed"] == "double" and types["Data.Precipitation"] == "string"
+    winds = sorted((r["Data.Wind.Speed"] for r in rows.collect()), key=str)
+    assert winds[0] == 4.5 and winds[1] != winds[1]
