@@ -74,7 +74,9 @@ def build_dim_city(obs: DataFrame, country: str = REFRESH_GEOGRAPHY["country"],
 
 def _station_match(obs: DataFrame, dim: DataFrame, on: Sequence[str] | None) -> Column:
     if on is not None:
-        return F.lit(True) if not on else _all(obs[c] == dim[c] for c in on)
+        if not on:
+            raise ValueError("on must name at least one column")
+        return _all(obs[c] == dim[c] for c in on)
     conds = [obs["city"] == dim["city"]]
     if "region" in dim.columns:
         conds.append(obs["state"].eqNullSafe(dim["region"]))
