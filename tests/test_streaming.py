@@ -88,6 +88,11 @@ def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
     jobs.compact_windows(spark, root)
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
+    closed = jobs.daily_windows(spark, root, closed_only=True)
+    latest = max(r.date for r in jobs.daily_windows(spark, root).select("date").collect())
+    assert closed.count() > 0
+    assert closed.exceptAll(jobs.daily_windows(spark, root)).count() == 0
+    assert all((latest - r.date).days > 7 for r in closed.select("date").collect())
     assert jobs.dropped_rows(spark, root) > 0
 
 
