@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starloom.operators.joins import broadcast_if_small
 from starloom.sources.lake import current_objects
 
 VERSION_COLUMNS = ("object_key", "version_id", "modified_at", "body")
@@ -60,7 +61,7 @@ class LakeTable:
         snap, covered = self._snapshot(spark)
         written = self._written(spark)
         if written is not None and covered is not None:
-            written = written.join(F.broadcast(covered), "batch", "left_anti")
+            written = written.join(broadcast_if_small(covered), "batch", "left_anti")
         if written is not None:
             written = written.drop("batch")
         base = self.base.select(*VERSION_COLUMNS) if self.base is not None and snap is None else None

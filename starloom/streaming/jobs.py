@@ -28,6 +28,7 @@ from pyspark.sql.utils import AnalysisException
 from starloom.functions.lake_keys import format_lake_key
 from starloom.functions.payload import encode_payload
 from starloom.operators.clean import clean_csv_observations
+from starloom.operators.joins import broadcast_if_small
 from starloom.schemas import MEASURES
 from starloom.sources import lake
 
@@ -156,7 +157,7 @@ def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
         if seen is not None:
             prior = F.greatest(prior, F.lit(seen))
         limits = files.select("source_file", F.date_sub(prior, delay_days).alias("limit"))
-        tagged = obs.join(F.broadcast(limits), "source_file").withColumn(
+        tagged = obs.join(broadcast_if_small(limits), "source_file").withColumn(
             "late", F.col("limit").isNotNull() & (F.col("date") < F.col("limit")))
         partials = tagged.where(~F.col("late")).groupBy("city", "date").agg(
             F.count(F.lit(1)).alias("rows"), F.sum("avg_temp").alias("avg_sum"),
@@ -175,7 +176,12 @@ def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
 
 def start_daily_city_windows(rows: DataFrame, deliveries: DataFrame, root: str, checkpoint: str,
                              delay_days: int = 7, available_now: bool = True) -> StreamingQuery:
-    """Stream daily city aggregates, dropping rows older than the arrival watermark."""
+    """Stream daily city aggregates, dropping rows older than the arrival watermark.
+
+    Each micro-batch orders its files in one small window (one row per file),
+    so bound micro-batches on the source (``maxFilesPerTrigger``) when a large
+    backlog may arrive at once.
+    """
     return _run(rows, daily_windows_batch(root, first_listings(deliveries), delay_days), checkpoint,
                 available_now)
 
