@@ -306,10 +306,9 @@ def write_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert ingested objects into the existing lake; every key after the write, flagged if written."""
     rows = tables.weather_rows(spark, data_dir)
     lake_table = LakeTable(scratch_path(spark, "lake"), base=tables.lake_objects(spark, data_dir))
-    objects = lake_objects_from_rows(rows).select("object_key", "body")
-    lake_table.upsert(objects, "write")
+    lake_table.upsert(lake_objects_from_rows(rows).select("object_key", "body"), "write")
     after = lake_table.current(spark)
-    new = objects.select("object_key", F.col("body").cast("binary").alias("new_body"))
+    new = lake_table.batch(spark, "write").select("object_key", F.col("body").alias("new_body"))
     return (after.join(new, "object_key", "left")
             .select("object_key", (F.col("new_body").isNotNull()
                                    & (F.col("body") == F.col("new_body"))).alias("written")))

@@ -274,3 +274,15 @@ def test_csv_inference_keeps_dates_and_station_text(spark, tmp_path):
     assert types["Data.Wind.Speed"] == "double" and types["Data.Precipitation"] == "string"
     winds = sorted((r["Data.Wind.Speed"] for r in rows.collect()), key=str)
     assert winds[0] == 4.5 and winds[1] != winds[1]
+
+
+def test_write_lake_objects_flags_exactly_the_written_keys(spark):
+    from conftest import duck
+    from starloom.plans.pipelines import INGEST_CSV_TO_LAKE_SQL, write_lake_objects
+    data_dir = os.path.join(data_root(), "sf0.001")
+    con = duck(data_dir)
+    written = {r[0] for r in con.execute(INGEST_CSV_TO_LAKE_SQL).fetchall()}
+    existing = {r[0] for r in con.execute("SELECT DISTINCT object_key FROM lake_objects").fetchall()}
+    got = {r.object_key: r.written for r in write_lake_objects(spark, data_dir).collect()}
+    assert set(got) == written | existing
+    assert {k for k, w in got.items() if w} == written
