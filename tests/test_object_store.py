@@ -79,3 +79,20 @@ def test_key_listing_reads_no_bodies(spark, tmp_path):
         keys.explain(mode="formatted")
     schema = [line for line in out.getvalue().splitlines() if line.startswith("ReadSchema")]
     assert schema and all("content" not in line for line in schema)
+
+
+def test_command_line_refresh_from_an_ingested_object_store(spark, tmp_path):
+    import os
+
+    from conftest import data_root
+    from starloom.cli import main
+    data_dir = os.path.join(data_root(), "sf0.001")
+    bucket, wh = str(tmp_path / "bucket"), str(tmp_path / "wh")
+    assert main(["ingest", "--rows", os.path.join(data_dir, "weather_rows.parquet"), "--rows-format",
+                 "parquet", "--lake", bucket, "--lake-format", "objects"]) == 0
+    assert main(["refresh", "--lake", bucket, "--lake-format", "objects", "--warehouse", wh]) == 0
+    fact = spark.read.parquet(os.path.join(wh, "fact_weather"))
+    dims = spark.read.parquet(os.path.join(wh, "dim_location"))
+    objects = lake.read_object_store(spark, bucket).count()
+    assert fact.count() == objects
+    assert fact.join(dims, "location_id", "left_anti").count() == 0
