@@ -6,24 +6,32 @@
 Exit status: 0 when published (or nothing to do), 2 when the foreign-key
 gate quarantined the fact, 1 on any error (nothing is written after an error
 raised before the first table write).
+
+``--retries N`` reruns a failed command up to N more times, ``--retry-wait``
+seconds apart. Every command is safe to rerun: keys are reproducible, tables
+are overwritten in full and lake writes replace their own batch. Errors in
+the data itself (no records, a malformed object in a strict read) are not
+retried.
 """
 
 from __future__ import annotations
 
 import argparse
 import sys
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.pipelines import (
     choose_source, ingest_rows, lake_objects_from_rows, load_csv_rows, load_lake_versions,
     refresh_lake_versions)
+from starloom.operators.quality import EmptyInputError
 from starloom.session import build_session
 from starloom.sinks.lake_table import LakeTable
 from starloom.sinks.object_store import write_objects
 from starloom.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
 from starloom.sources.csv import scan_csv_files
-from starloom.sources.lake import read_object_store
+from starloom.sources.lake import MalformedLakeError, read_object_store
 
 
 def _rows(spark: SparkSession, path: str, fmt: str) -> DataFrame:
@@ -41,8 +49,13 @@ def _warehouse(target: str, props: list[str], partitions: int | None, batch: int
     return ParquetWarehouse(target)
 
 
+DATA_ERRORS = (EmptyInputError, MalformedLakeError)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="starloom")
+    parser.add_argument("--retries", type=int, default=0, help="reruns after a failure")
+    parser.add_argument("--retry-wait", type=float, default=300.0, help="seconds between attempts")
     sub = parser.add_subparsers(dest="command", required=True)
     ing = sub.add_parser("ingest", help="delivered CSV lines -> lake objects (upsert)")
     ing.add_argument("--rows", required=True)
@@ -67,7 +80,21 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--jdbc-batch", type=int, default=10_000)
     args = parser.parse_args(argv)
     spark = build_session(f"starloom-{args.command}")
-
+    for attempt in range(args.retries + 1):
+        try:
+            return run(spark, args)
+        except DATA_ERRORS:
+            raise
+        except Exception as err:
+            if attempt == args.retries:
+                raise
+            print(f"attempt {attempt + 1} failed ({err}); retrying in {args.retry_wait:g} s")
+            time.sleep(args.retry_wait)
+    return 1
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Run one command once; returns the exit status."""
     if args.command == "ingest":
         rows = _rows(spark, args.rows, args.rows_format)
         if args.lake_format == "objects":

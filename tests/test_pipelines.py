@@ -286,3 +286,23 @@ def test_write_lake_objects_flags_exactly_the_written_keys(spark):
     got = {r.object_key: r.written for r in write_lake_objects(spark, data_dir).collect()}
     assert set(got) == written | existing
     assert {k for k, w in got.items() if w} == written
+
+
+def test_command_line_retries_a_transient_failure(spark, tmp_path, monkeypatch):
+    import starloom.cli as cli
+    calls = []
+    real = cli.load_csv_rows
+
+    def flaky(rows, sink, *a, **k):
+        calls.append(1)
+        if len(calls) == 1:
+            raise OSError("connection reset")  # a made-up transient failure for the test
+        return real(rows, sink, *a, **k)
+
+    monkeypatch.setattr(cli, "load_csv_rows", flaky)
+    data_dir = os.path.join(data_root(), "sf0.001")
+    wh = str(tmp_path / "wh")
+    assert cli.main(["--retries", "1", "--retry-wait", "0", "load-csv", "--rows",
+                     os.path.join(data_dir, "weather_rows.parquet"), "--rows-format", "parquet",
+                     "--warehouse", wh]) == 0
+    assert len(calls) == 2 and sorted(os.listdir(wh)) == ["dim_date", "dim_location", "fact_weather"]
