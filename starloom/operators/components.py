@@ -1,4 +1,4 @@
-"""Connected components of an edge list, by iterative min-label propagation."""
+"""Connected components of an edge list."""
 
 from __future__ import annotations
 
@@ -8,33 +8,45 @@ from pyspark.sql import functions as F
 from starloom.session import checkpoint_dir
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         max_rounds: int = 100) -> DataFrame:
-    """Label each node with the least node id of its component.
+def component_labels(edges: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """(node, label) for every node of ``edges``: the least node id its links reach.
 
-    ``nodes`` has one row per node (column ``node``); ``edges`` has columns
-    ``left`` and ``right``. Each round every node takes the least label
-    among itself and its neighbours; labels are checkpointed (reliably) every
-    round so lineage stays short, and the loop ends when a round changes no
-    label. Rounds are bounded by the component diameter. Only a count of
-    changed labels reaches the driver per round.
+    Alternates two star steps until the edges stop changing. The large step
+    moves each node's larger neighbours to its least neighbour, the small step
+    the smaller ones, so that every component shrinks to a star around its
+    least node. The number of rounds grows with the logarithm of the longest
+    chain, not with its length. Each round is checkpointed, so a lost executor
+    never replays earlier rounds; one row (a count and a checksum of the
+    edges) reaches the driver per round. Null ends and self links are ignored.
     """
-    checkpoint_dir(nodes.sparkSession)
-    both = (edges.select(F.col("left").alias("src"), F.col("right").alias("dst"))
-            .unionByName(edges.select(F.col("right").alias("src"), F.col("left").alias("dst"))))
-    labels = nodes.select(F.col(node).alias("node"), F.col(node).alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["dst"] == labels["node"]).select(
-            F.col("src").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.drop("changed")
-        if not changed:
+    checkpoint_dir(edges.sparkSession)
+    links = (edges.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"))
+             .where("u is not null and v is not null and u <> v").distinct())
+    seen = None
+    while True:  # ends when a round leaves the edges as they were
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.join(least, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        down = large.where("u <> v")
+        least = down.groupBy("u").agg(F.min("v").alias("m"))
+        links = (down.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                 .unionByName(least.select("u", F.col("m").alias("v")))
+                 .where("u <> v").distinct().checkpoint())
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == seen:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return labels.withColumnRenamed("node", node)
+        seen = state
+    return (links.select(F.col("u").alias("node"), F.col("v").alias("label"))
+            .unionByName(links.select(F.col("v").alias("node"), F.col("v").alias("label"))).distinct())
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node") -> DataFrame:
+    """Label each row of ``nodes`` with the least node id of its component.
+
+    ``nodes`` has one row per node (column ``node``); ``edges`` has columns
+    ``left`` and ``right``. Nodes without links keep their own id.
+    """
+    labels = component_labels(edges)
+    return (nodes.select(F.col(node).alias("node")).join(labels, "node", "left")
+            .select(F.col("node").alias(node), F.coalesce("label", "node").alias("label")))
