@@ -88,23 +88,29 @@ def size_bands(percent: int = PERCENT, growth: float = 1.5, largest: int = 1 <<
     return bands
 
 
-def signatures(shingles: np.ndarray, bands: list[Band]) -> np.ndarray:
-    """One hash per band of the set and part of that band that holds elements.
+def signatures(shingles: np.ndarray, bands: list[Band], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, quotas): one hash per band of the set and part of that band that holds elements.
 
-    A set that happens to fill no more parts than it may differ in also signs its empty parts.
+    A similar set has the same hash for all parts but those that hold a
+    difference. So a set shares at least ``quota // 64`` hashes with each of its
+    similar ones; the quota's last six bits name the band. A set that happens to
+    fill no more parts than it may differ in also signs its empty parts.
     """
-    out = []
+    signs, quotas, n = [], [], len(shingles)
     total = np.append(np.uint64(0), np.cumsum(scramble(shingles ^ _MIX[9]), dtype=np.uint64))
     for band in bands:
-        if band.low <= len(shingles) <= band.reach:
+        if band.low <= n <= band.reach:
             # Parts are ranges of hash values, hence runs of the sorted set.
             edges = (np.arange(1, band.parts, dtype=np.float64) * (2.0 ** 64 / band.parts)).astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
+            cuts = np.concatenate([[0], np.searchsorted(shingles, edges), [n]])
             filled = cuts[1:] > cuts[:-1]
             part = np.arange(band.parts, dtype=np.uint64) + np.uint64(band.number << 48)
-            signs = scramble((total[cuts[1:]] - total[cuts[:-1]]) ^ scramble(part))
-            out.append(signs[filled] if filled.sum() > band.differences else signs)
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            sign = scramble((total[cuts[1:]] - total[cuts[:-1]]) ^ scramble(part))
+            differences = (n + min(band.reach, n * 100 // percent)) * (100 - percent) // (100 + percent)
+            quota = int(filled.sum()) - differences
+            signs.append(sign[filled] if quota > 0 else sign)
+            quotas.append(np.full(len(signs[-1]), max(quota, 1) * 64 + band.number % 64, np.int32))
+    return (np.concatenate(signs), np.concatenate(quotas)) if signs else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
 def _class_id(shingles: np.ndarray) -> int:
@@ -124,47 +130,62 @@ def _classes(words: int) -> Callable:
     return run
 
 
-def _signed(words: int, bands: list[Band]) -> Callable:
+def _signed(words: int, percent: int) -> Callable:
+    bands = size_bands(percent)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task sign once
+        names, rows, held = ["sign", "class", "quota"], [], 0
         for batch in batches:
-            signs, classes, held = [], [], 0
             for _, shingles in shingle_sets(batch.column("text"), words):
                 if not len(shingles) or (name := _class_id(shingles)) in seen:
                     continue
                 seen.add(name)
-                signs.append(signatures(shingles, bands).astype(np.int64))
-                classes.append(np.full(len(signs[-1]), name))
-                held += len(signs[-1])
+                signs, quotas = signatures(shingles, bands, percent)
+                rows.append((signs.astype(np.int64), np.full(len(signs), name), quotas))
+                held += len(signs)
                 if held > 1 << 18:
-                    yield pa.record_batch({"sign": np.concatenate(signs), "class": np.concatenate(classes)})
-                    signs, classes, held = [], [], 0
-            if held:
-                yield pa.record_batch({"sign": np.concatenate(signs), "class": np.concatenate(classes)})
+                    yield pa.record_batch([np.concatenate(x) for x in zip(*rows)], names)
+                    rows, held = [], 0
+        if rows:
+            yield pa.record_batch([np.concatenate(x) for x in zip(*rows)], names)
     return run
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by (sign, class): every class of a signature but its first, with that first class."""
-    sign, leader, previous = None, None, None
+    """From rows sorted by (sign, class): ``leader, class, quota`` for every class of each shared signature.
+
+    ``leader`` is the signature's smallest class. Signatures of one class are left out.
+    """
+    names = ["leader", "class", "quota"]
+    run = (None, None, None, None)  # last signature, its leader, the leader's quota if not yet out, last class
     for batch in batches:
         if not batch.num_rows:
             continue
-        signs, classes = batch.column("sign").to_numpy(), batch.column("class").to_numpy()
+        signs, classes, quotas = (batch.column(i).to_numpy() for i in range(3))
         new = np.ones(len(signs), bool)
         new[1:] = signs[1:] != signs[:-1]
         start = np.flatnonzero(new)
+        goes_on = run[0] == signs[0]
         first = classes[start]
-        if sign == signs[0]:
-            first[0] = leader
-        leaders = np.repeat(first, np.diff(np.append(start, len(signs))))
+        if goes_on:
+            first[0] = run[1]
+        each = np.repeat(np.arange(len(start)), np.diff(np.append(start, len(signs))))
         repeated = np.zeros(len(signs), bool)
         repeated[1:] = ~new[1:] & (classes[1:] == classes[:-1])
-        repeated[0] = sign == signs[0] and classes[0] == previous
-        sign, leader, previous = signs[-1], leaders[-1], classes[-1]
-        keep = (leaders != classes) & ~repeated
-        if keep.any():
-            yield pa.record_batch({"sign": signs[keep], "leader": leaders[keep], "class": classes[keep]})
+        repeated[0] = goes_on and classes[0] == run[3]
+        follows = (first[each] != classes) & ~repeated
+        # A leader's own row goes out as soon as another class follows it.
+        led = np.bincount(each[follows], minlength=len(start)) > 0
+        quota = quotas[start]
+        waiting = np.ones(len(start), bool)
+        if goes_on:
+            waiting[0], quota[0] = run[2] is not None, run[2] or 0
+        out = led & waiting
+        if follows.any():
+            yield pa.record_batch([np.concatenate([first[each][follows], first[out]]), np.concatenate([classes[follows], first[out]]),
+                                   np.concatenate([quotas[follows], quota[out]])], names)
+        run = (signs[-1], first[-1], int(quota[-1]) if waiting[-1] and not led[-1] else None, classes[-1])
 
 
 def similar(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -211,14 +232,19 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     are repeated; other columns are ignored.
     """
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    bands = size_bands(percent)
     members = freeze(texts.mapInArrow(_classes(words), "doc_id long, n_shingles long, class long"), "shingle-classes")
-    signed = texts.select("text").mapInArrow(_signed(words, bands), "sign long, class long")
+    signed = texts.select("text").mapInArrow(_signed(words, percent), "sign long, class long, quota int")
     shared = freeze(signed.repartition("sign").sortWithinPartitions("sign", "class")
-                    .mapInArrow(_shared, "sign long, leader long, class long"), "shared-signatures")
+                    .mapInArrow(_shared, "leader long, class long, quota int")
+                    .groupBy("leader", "class", "quota").agg(F.count("*").alias("n")), "shared-signatures")
+    # A class that shares fewer signatures than with any similar one has no similar one.
+    enough = shared.groupBy("class", "quota").agg(F.sum("n").alias("n")).where("n >= shiftright(quota, 6)").select("class", "quota")
+    groups = freeze(shared.join(enough, ["class", "quota"]).select("leader", "class").distinct(), "candidate-groups")
+    several = groups.groupBy("leader").count().where("count > 1").select("leader")
+    groups = groups.join(several, "leader")
 
     # Sets are needed for candidates only; one document stands for its class.
-    wanted = shared.select("class").union(shared.select("leader")).distinct()
+    wanted = groups.select("class").distinct()
     chosen = members.join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 
     def as_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,7 +257,6 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     sets = freeze(texts.join(chosen, "doc_id").select("class", "text")
                   .mapInArrow(as_sets, "class long, shingles array<long>"), "candidate-sets")
 
-    groups = shared.select("leader", "class").union(shared.select("leader", "leader")).distinct()
     links = (cut_tiles(groups, "leader", "class", TILE).join(sets, "class").select("leader", "row", "col", "class", "shingles")
              .groupBy("leader", "row", "col").applyInArrow(_compare(percent), "left long, right long"))
     labels = component_labels(links)
