@@ -9,24 +9,33 @@ of kept lines per document, not text.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.words import line_hashes, text_slices
 from starloom.session import checkpoint_dir
 from starloom.sources.tables import read_table
 
 MIN_LENGTH = 10
-BLANK = " \t\n\x0b\x0c\r"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def line_key(line: Column) -> Column:
-    """The line without white space at its ends, A-Z lower-cased."""
-    return F.translate(F.trim(line, F.lit(BLANK)), UPPER, LOWER)
+def _lines(min_length: int) -> Callable:
+    """Hashes, document and position of every line with a key of at least ``min_length`` characters."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                text, line, characters, h1, h2 = line_hashes(data, offsets)
+                keep = characters >= min_length
+                rows = pa.array(text[keep] + first)
+                yield pa.record_batch({
+                    "h1": h1[keep], "h2": h2[keep], "doc_id": batch.column("doc_id").take(rows),
+                    "text_hash": batch.column("text_hash").take(rows), "line": line[keep].astype(np.int32),
+                    "n_lines": batch.column("n_lines").take(rows)})
+    return run
 
 
 def _later_holders(batches: Iterator[pa.RecordBatch], first_docs: dict) -> Iterator[pa.RecordBatch]:
@@ -66,7 +75,8 @@ def _pack(drops: pa.Array, lines: pa.Array) -> pa.Array:
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document that loses lines: ``doc_id, text_hash, n_dropped, keep``.
 
-    Texts are split at newlines. A line whose key has at least ``min_length``
+    Texts are split at newlines. A line's key is the line without white space
+    at its ends, A-Z lower-cased. A line whose key has at least ``min_length``
     characters stays only in the document with the smallest id that holds the
     key; that document keeps all its copies. ``keep`` is a zlib-compressed
     bitmap with one bit per line. Documents without a row here keep all lines,
@@ -77,11 +87,9 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, doc_id: str = "d
     spark = docs.sparkSession
     checkpoint_dir(spark)
     lines = (docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull())
-             .select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
-                     F.size(F.split(text, "\n")).alias("n_lines"),
-                     F.posexplode(F.split(text, "\n")).alias("line", "content"))
-             .withColumn("content", line_key(F.col("content"))).where(F.length("content") >= min_length)
-             .select(F.xxhash64("content").alias("h1"), F.xxhash64(F.lit(1), "content").alias("h2"), "doc_id", "text_hash", "line", "n_lines"))
+             .select(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+                     (F.length(text) - F.length(F.replace(F.col(text), F.lit("\n"))) + 1).alias("n_lines"), F.col(text).alias("text"))
+             .mapInArrow(_lines(min_length), "h1 long, h2 long, doc_id long, text_hash long, line int, n_lines int"))
     # The whole sort key makes the ranges, so a very common line spreads over many tasks.
     order = ["h1", "h2", "doc_id", "line"]
     ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()

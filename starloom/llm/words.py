@@ -42,6 +42,10 @@ def byte_values(separators: bytes) -> np.ndarray:
 _EXACT = scramble(np.arange(1, 257, dtype=np.uint64)) | np.uint64(1)
 
 
+_WORDS = byte_values(WHITE_SPACE)
+_FOLDED = (byte_values(b""), scramble(byte_values(b"")))
+
+
 @lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     ones = np.ones(size, np.uint64)
@@ -93,3 +97,25 @@ def _span_hashes(value: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.nd
 def word_spans_hash(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hash of each ``data[begin:end]``, upper and lower case kept apart."""
     return _span_hashes(_EXACT[data], begin, end)
+
+
+def line_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(text, line in it, characters, two hashes) of every line that is not blank.
+
+    White space around a line does not count, nor does the case of A-Z.
+    """
+    newline = np.flatnonzero(data == 10)
+    start = np.sort(np.concatenate([offsets[:-1], newline + 1]))
+    end = np.sort(np.concatenate([newline, offsets[1:]]))
+    lines = 1 + np.diff(np.searchsorted(newline, offsets))
+    text = np.repeat(np.arange(len(lines)), lines)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(lines) - lines, lines)
+    ink = np.flatnonzero(_WORDS[data])
+    first, last = np.searchsorted(ink, start), np.searchsorted(ink, end) - 1
+    some = np.flatnonzero(last >= first)
+    if not len(some):
+        return (np.zeros(0, np.int64),) * 5
+    start, end = ink[first[some]], ink[last[some]] + 1
+    characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return (text[some], number[some], characters[end] - characters[start],
+            *(_span_hashes(values[data], start, end).astype(np.int64) for values in _FOLDED))
