@@ -10,7 +10,7 @@ length-normalised log-likelihoods becomes a probability by a logistic curve
 fitted on texts that the models in question had not seen.
 
 Words are counted by a hash of ``WORD_BITS`` bits, so the models have the same
-size whatever the corpus; counts cover every labelled text in full.
+size whatever the corpus; counts cover labelled texts in full.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ FOLDS = 3
 LEAST_DISCOUNT = 4.0
 SAME_FACTOR = 7.5
 THRESHOLD = 0.3
+# The models learn from at most about this many labelled texts.
+TRAINING_TEXTS = 500_000
 # The logistic curve has two parameters; it is fitted on at most this many texts.
 CALIBRATION_ROWS = 50_000
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -128,15 +130,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, calibration_rows: int =
              .select("doc_id", "text", F.col("label").cast("int").alias("label"),
                      F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int").alias("fold")))
     counts = continuation_counts(known)
-    toxic = np.zeros(FOLDS, int)
-    for row in known.where("label = 1").groupBy("fold").count().collect():
-        toxic[row["fold"]] = row["count"]
+    toxic, texts = np.zeros(FOLDS, int), 0
+    for row in known.groupBy("fold").agg(F.sum("label").alias("toxic"), F.count("*").alias("n")).collect():
+        toxic[row["fold"]] = row["toxic"]
+        texts += row["n"]
     # Model f has not seen fold f; the last model has seen all folds.
     everything = counts.sum(axis=0)
     ratios = np.stack([log_ratio(everything - counts[f], toxic.sum() - toxic[f]) for f in range(FOLDS)]
                       + [log_ratio(everything, toxic.sum())])
     evidence = F.arrow_udf(_evidence(ratios), "double")
-    share = calibration_rows / max(known.count(), 1)
+    share = calibration_rows / max(texts, 1)
     sample = known.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
     seen = sample.select(evidence("text", "fold").alias("x"), "label").toArrow()
     # One ordinary text without evidence keeps the curve low where labels are missing.
@@ -145,10 +148,16 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, calibration_rows: int =
     return docs.withColumn(score, 1 / (1 + F.exp(-(F.lit(slope) * x + F.lit(offset)))))
 
 
-def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, text, label`` of the documents that ``labels`` marks as toxic or not."""
-    marks = labels.select("doc_id", F.col("toxic").alias("label"))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> DataFrame:
+    """``doc_id, text, label`` of the documents that ``labels`` marks as toxic or not.
+
+    Takes about ``most`` labels, chosen by a hash of the id, or all if there are
+    fewer. That bounds what is broadcast, so that no text is shuffled.
+    """
+    marks = labels.where("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
+    share = most / max(marks.count(), 1)
+    sample = marks.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 20)) < share * (1 << 20))
+    return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
