@@ -8,6 +8,8 @@ passage's word count rules out most notices before any bigram is made.
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +87,20 @@ def notice_table(spark: SparkSession, notices: Mapping[str, tuple[str, ...]] = N
     return spark.range(1).select(F.inline(F.array(*rows))).withColumn("pairs", bigrams(words(F.col("notice"))))
 
 
+def needles(known: list[dict], reach: float) -> str:
+    """A pattern that every text with a match contains: a few of each notice's longest words.
+
+    A match has at least ``n / reach`` of a notice's ``n`` bigrams. Of any set with more
+    bigrams than may be missing one is there, and with it that bigram's longer word.
+    """
+    found = set()
+    for notice in known:
+        missing = notice["n"] - math.ceil(notice["n"] / reach - 1e-9)
+        longer = [max(pair.split(" "), key=len) for pair in notice["pairs"]]
+        found.update(sorted(longer, key=len, reverse=True)[:missing + 1])
+    return "|".join(re.escape(word) for word in sorted(found))
+
+
 def scan_licences(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, threshold: float = THRESHOLD,
                   doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per licence notice found: ``doc_id, line, passage, licence, dice``.
@@ -101,6 +117,8 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
     most = max(k["n"] for k in known) * reach
     least = min(k["n"] for k in known) / reach
 
+    # Most texts name no licence at all; one search over them spares the rest of the work.
+    docs = docs.where(F.lower(text).rlike(needles(known, reach)))
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "passage"))
     whole = docs.where(F.instr(text, "\n") > 0).select(
         F.col(doc_id).alias("doc_id"), F.lit(None).cast("int").alias("line"), F.col(text).alias("passage"))
