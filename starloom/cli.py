@@ -30,12 +30,12 @@ from starloom.session import build_session
 from starloom.sinks.lake_table import LakeTable
 from starloom.sinks.object_store import write_objects
 from starloom.sinks.warehouse import JdbcWarehouse, ParquetWarehouse
-from starloom.sources.csv import scan_csv_files
+from starloom.sources.csv import number_lines, scan_csv_files
 from starloom.sources.lake import MalformedLakeError, read_object_store
 
 
 def _rows(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    return spark.read.parquet(path) if fmt == "parquet" else scan_csv_files(spark, path)
+    return spark.read.parquet(path) if fmt == "parquet" else number_lines(scan_csv_files(spark, path))
 
 
 def _versions(spark: SparkSession, path: str, fmt: str) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root, duck
+from landed_tables import data_root, duck
 from starloom.plans import analytics
 from starloom.plans.cleaning import CLEAN_ROWS_CTE
 

@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.plans import climate
 from starloom.plans.inputs import station_days
 from starloom.sources import tables

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.functions.payload import decode_payload
 from starloom.plans import lake as lake_jobs
 from starloom.schemas import BODY_MEASURES
@@ -146,7 +146,7 @@ def test_lake_vs_csv_drift_matches_brute_force(spark):
     from starloom.plans.audits import lake_vs_csv_drift
     got = {r.object_key: r.status for r in lake_vs_csv_drift(spark, data_dir).collect()}
     # Latest delivered CSV row per key, computed by the ingest's own rules in SQL.
-    from conftest import duck
+    from landed_tables import duck
     from starloom.plans.pipelines import INGEST_CSV_TO_LAKE_SQL
     csv = {r[0]: r[3:] for r in duck(data_dir).execute(INGEST_CSV_TO_LAKE_SQL).fetchall()}
     current = brute_current(_rows(scale))

@@ -54,7 +54,7 @@ def test_escaped_keys_stay_visible_and_upsert(spark, tmp_path):
 def test_command_line_ingests_objects_then_loads_them(spark, tmp_path):
     import os
 
-    from conftest import data_root
+    from landed_tables import data_root
     from starloom.cli import main
     data_dir = os.path.join(data_root(), "sf0.001")
     bucket = str(tmp_path / "bucket")
@@ -84,7 +84,7 @@ def test_key_listing_reads_no_bodies(spark, tmp_path):
 def test_command_line_refresh_from_an_ingested_object_store(spark, tmp_path):
     import os
 
-    from conftest import data_root
+    from landed_tables import data_root
     from starloom.cli import main
     data_dir = os.path.join(data_root(), "sf0.001")
     bucket, wh = str(tmp_path / "bucket"), str(tmp_path / "wh")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.plans import audits, cleaning, climate, lake, pipelines, star
 from starloom.streaming import landed
 

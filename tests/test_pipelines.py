@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.operators.quality import EmptyInputError
 from starloom.plans.incremental import ingest_deliveries
 from starloom.plans.pipelines import decoded_lake_objects, load_csv_rows, load_lake_versions
@@ -277,7 +277,7 @@ def test_csv_inference_keeps_dates_and_station_text(spark, tmp_path):
 
 
 def test_write_lake_objects_flags_exactly_the_written_keys(spark):
-    from conftest import duck
+    from landed_tables import duck
     from starloom.plans.pipelines import INGEST_CSV_TO_LAKE_SQL, write_lake_objects
     data_dir = os.path.join(data_root(), "sf0.001")
     con = duck(data_dir)

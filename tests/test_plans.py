@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.operators.keys import dense_index, unique_key
 from starloom.plans import analytics, audits, cleaning, lake
 

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from landed_tables import data_root
 from starloom.plans.incremental import first_listings, ingest_deliveries
 from starloom.plans.pipelines import decoded_lake_objects
 from starloom.sources import lake, tables
@@ -75,7 +75,7 @@ def test_lake_change_stream_equals_tolerant_scan(spark, tmp_path):
 
 def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
     from compare import assert_same_rows
-    from conftest import duck
+    from landed_tables import duck
     from starloom.streaming.landed import STREAM_DAILY_CITY_WINDOWS_SQL
     data_dir = os.path.join(data_root(), "sf0.001")
     rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
