@@ -9,7 +9,6 @@ passage's word count rules out most notices before any bigram is made.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -98,7 +97,7 @@ def needles(known: list[dict], reach: float) -> str:
         missing = notice["n"] - math.ceil(notice["n"] / reach - 1e-9)
         longer = [max(pair.split(" "), key=len) for pair in notice["pairs"]]
         found.update(sorted(longer, key=len, reverse=True)[:missing + 1])
-    return "|".join(re.escape(word) for word in sorted(found))
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(sorted(found))})(?![\p{{L}}\p{{N}}])"
 
 
 def scan_licences(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, threshold: float = THRESHOLD,
