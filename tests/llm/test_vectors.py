@@ -56,7 +56,7 @@ def test_neighbours_recall_and_scores(spark):
 
 
 def test_small_tables_give_all_they_have(spark):
-    vectors = frame(spark, made_up_vectors(7)[:7])
+    vectors = frame(spark, made_up_vectors()[:7])
     found = vector_search.nearest_vectors(vectors, vectors).collect()
     assert sorted((row.query_id, row.rank) for row in found) == [(q, r) for q in range(7) for r in range(1, 7)]
     nothing = vectors.where("vec_id < 0")
