@@ -113,30 +113,32 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
         "licence", F.size("pairs").alias("n"), "pairs").collect()]
     # A set of b bigrams can match one of a bigrams only for a*t/(2-t) <= b <= a*(2-t)/t.
     reach = (2 - threshold) / threshold
-    most = max(k["n"] for k in known) * reach
     least = min(k["n"] for k in known) / reach
 
+    def closest(pairs: Column) -> Column:
+        """The most similar notice of a bigram set; null when the sizes rule out all."""
+        def dice(notice: dict) -> Column:
+            shared = F.size(F.array_intersect(pairs, F.array(*[F.lit(p) for p in notice["pairs"]])))
+            score = 2 * shared / (F.size(pairs) + notice["n"])
+            return F.when(F.size(pairs).between(notice["n"] / reach, notice["n"] * reach),
+                          F.struct((-score).alias("order"), F.lit(notice["licence"]).alias("licence")))
+
+        return F.array_min(F.array(*[dice(k) for k in known]))
+
     # Most texts name no licence at all; one search over them spares the rest of the work.
-    docs = docs.where(F.lower(text).rlike(needles(known, reach)))
-    lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line", "passage"))
-    whole = docs.where(F.instr(text, "\n") > 0).select(
-        F.col(doc_id).alias("doc_id"), F.lit(None).cast("int").alias("line"), F.col(text).alias("passage"))
-    # Characters bound the bigrams from above, words bound them more closely; repeats of a bigram only lower the count.
-    passages = lines.unionByName(whole).where(F.length("passage") >= 2 * least)
-    tokens = passages.withColumn("tokens", words(F.col("passage"))).where(F.size("tokens") > least)
-    sets = tokens.withColumn("pairs", bigrams(F.col("tokens"))).where(F.size("pairs").between(least, most))
-    every = F.array(*[F.lit(p) for p in sorted({p for k in known for p in k["pairs"]})])
-    near = sets.where(F.arrays_overlap("pairs", every))
-
-    def dice(notice: dict) -> Column:
-        pairs = F.array(*[F.lit(p) for p in notice["pairs"]])
-        score = 2 * F.size(F.array_intersect("pairs", pairs)) / (F.size("pairs") + notice["n"])
-        close = F.size("pairs").between(notice["n"] / reach, notice["n"] * reach)
-        return F.when(close, F.struct((-score).alias("order"), F.lit(notice["licence"]).alias("licence")))
-
-    best = F.array_min(F.filter(F.array(*[dice(k) for k in known]), lambda x: x.isNotNull()))
-    return (near.withColumn("best", best).where(-F.col("best.order") >= threshold)
-            .select("doc_id", "line", "passage", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("dice")))
+    named = docs.where(F.lower(text).rlike(needles(known, reach)))
+    lines = F.transform(F.split(text, "\n"), lambda p, i: F.struct(i.alias("line"), p.alias("passage")))
+    whole = F.filter(F.array(F.struct(F.lit(None).cast("int").alias("line"), F.col(text).alias("passage"))),
+                     lambda p: F.instr(p["passage"], "\n") > 0)
+    # Characters bound the bigrams from above.
+    passages = named.select(F.col(doc_id).alias("doc_id"), F.inline(F.concat(lines, whole))).where(
+        F.length("passage") >= 2 * least)
+    # Each step is a transform of a one-element array, so that the next can use its result many times
+    # and Spark still computes it once.
+    sets = F.transform(F.array(words(F.col("passage"))), bigrams)
+    found = F.filter(F.transform(sets, closest), lambda best: -best["order"] >= threshold)
+    return passages.select("doc_id", "line", "passage", F.inline(found)).select(
+        "doc_id", "line", "passage", "licence", (-F.col("order")).alias("dice"))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
