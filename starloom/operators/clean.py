@@ -118,8 +118,8 @@ def clean_csv_observations(rows: DataFrame, keep: Iterable[str] = ("source_file"
 
 
 def project_payload(rows: DataFrame, keep: Iterable[str] = ("source_file", "line_no")) -> DataFrame:
-    """From raw CSV lines: city, the date text and the five measures as doubles."""
-    df = csv_text(rows)
+    """From raw CSV lines, headers sanitised or not: city, the date text and the five measures as doubles."""
+    df = sanitize_columns(csv_text(rows))
     return df.select(
         *[F.col(k) for k in keep if k in df.columns],
         F.col("station_city").alias("city"), F.col(RAW_DATE).alias("date_text"),

@@ -97,14 +97,18 @@ class LakeTable:
         """Write ``objects`` (``object_key``, ``body``; one row per key) as new versions.
 
         Version ids continue after the largest existing id, so they stay
-        unique; ``modified_at`` is the write time, so the new versions win.
+        unique. ``modified_at`` is the write time, or just after the newest
+        existing version where that lies ahead of the clock, so the new
+        versions always win.
         """
         spark = objects.sparkSession
-        top = self.versions(spark).agg(F.max("version_id").alias("m")).first().m
-        start = (top or 0) + 1
+        top = self.versions(spark).agg(F.max("version_id").alias("id"),
+                                       F.max(F.unix_micros("modified_at")).alias("micros")).first()
+        start = (top.id or 0) + 1
+        now = F.greatest(F.unix_micros(F.current_timestamp()), F.lit((top.micros or 0) + 1))
         new = objects.select(
             "object_key",
             (F.lit(start) + F.monotonically_increasing_id()).alias("version_id"),
-            F.current_timestamp().alias("modified_at"),
+            F.timestamp_micros(now).alias("modified_at"),
             F.col("body").cast("binary").alias("body"))
         new.write.mode("overwrite").parquet(f"{self.path.rstrip('/')}/batch={batch}")
