@@ -12,9 +12,9 @@ JVM-side JSON functions, never fetched or parsed on the driver.
 from __future__ import annotations
 
 import os
-import re
 
-from pyspark.sql import DataFrame
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,44 +22,101 @@ from starloom.functions.lake_keys import key_segments, parse_lake_key
 from starloom.functions.payload import decode_payload, is_single_json_object
 from starloom.functions.text import DECIMAL_PATTERN, decimal_or_null
 from starloom.schemas import BODY_MEASURES
+from starloom.session import shuffle_partitions
 
 
 class MalformedLakeError(RuntimeError):
     """A strict lake read met a malformed body or a key of fewer than three segments."""
 
 
-def read_object_store(spark, root: str) -> DataFrame:
+def store_uri(root: str) -> str:
+    """``root`` as pyarrow's filesystems name it: a URI, or an absolute local path."""
+    scheme, sep, rest = root.partition("://")
+    if not sep:
+        return os.path.abspath(root)
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+
+
+_ENTRY = "path string, folder boolean, modified bigint"
+_CHUNK = 512  # objects read or handed on at a time
+
+
+def _list_folders(uri: str, recursive: bool):
+    # Self-contained, like the reader below, so that executors need only pyarrow, not this package.
+    def entries(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(uri)
+        schema = pa.schema([("path", pa.string()), ("folder", pa.bool_()), ("modified", pa.int64())])
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = [row]
+                if row["folder"]:
+                    found = [{"path": i.path, "folder": i.type == pafs.FileType.Directory, "modified": (i.mtime_ns or 0) // 1000}
+                             for i in fs.get_file_info(pafs.FileSelector(row["path"], recursive=recursive))]
+                for at in range(0, len(found), _CHUNK):
+                    yield pa.RecordBatch.from_pylist(found[at:at + _CHUNK], schema)
+    return entries
+
+
+def _read_bodies(uri: str, threads: int = 16):
+    def read(batches):
+        from concurrent.futures import ThreadPoolExecutor
+
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        fs, _ = pafs.FileSystem.from_uri(uri)
+
+        def body(path: str) -> bytes:
+            with fs.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+
+        with ThreadPoolExecutor(threads) as pool:
+            for batch in batches:
+                for at in range(0, len(batch), _CHUNK):
+                    part = batch.slice(at, _CHUNK)
+                    bodies = pa.array(pool.map(body, part.column("path").to_pylist()), pa.binary())
+                    yield pa.RecordBatch.from_arrays([*part.columns, bodies], [*part.schema.names, "body"])
+    return read
+
+
+def _list_objects(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+    """(path and write time of every object under ``root``, the path that ``root`` has there).
+
+    Tasks list the store: its first two levels folder by folder, and all that
+    lies below each of the folders found. No name is skipped.
+    """
+    uri = store_uri(root)
+    fs, base = pafs.FileSystem.from_uri(uri)
+    if fs.get_file_info(base).type == pafs.FileType.NotFound:
+        raise FileNotFoundError(f"no object store at {root}")
+    entries = spark.range(1).select(F.lit(base).alias("path"), F.lit(True).alias("folder"), F.lit(0).cast("long").alias("modified"))
+    for recursive in (False, False, True):
+        # A given number of partitions, as Spark would merge such short rows into one task.
+        entries = entries.repartition(shuffle_partitions(spark), "path").mapInArrow(_list_folders(uri, recursive), _ENTRY)
+    return entries.where("NOT folder"), base.rstrip("/") + "/"
+
+
+def read_object_store(spark: SparkSession, root: str) -> DataFrame:
     """List and read every object under ``root`` as lake versions, all pages, no filter.
 
-    ``binaryFile`` lists the store and reads the bodies in tasks. The key is
-    the object's path relative to ``root`` (plain text, not URL-encoded). A
-    plain store keeps one version per key, identified by a hash of its path
-    and write time. Names starting with '_' or '.' are hidden from Spark
-    listings, which is why the lake writer escapes such cities.
+    The key is the object's path relative to ``root``. A plain store keeps one
+    version per key, identified by a hash of its path and write time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    marker = listing_prefix(root)
-    start = F.locate(marker, F.col("path")) + F.lit(len(marker))
-    return files.select(
-        F.substr(F.col("path"), start).alias("object_key"),
-        F.xxhash64("path", "modificationTime").alias("version_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"))
+    objects, base = _list_objects(spark, root)
+    read = objects.repartition(shuffle_partitions(spark), "path").mapInArrow(
+        _read_bodies(store_uri(root)), f"{_ENTRY}, body binary")
+    return read.select(F.substr("path", F.lit(len(base) + 1)).alias("object_key"),
+                       F.xxhash64("path", "modified").alias("version_id"),
+                       F.timestamp_micros("modified").alias("modified_at"), "body")
 
 
-def list_object_keys(spark, root: str) -> DataFrame:
+def list_object_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every object key under ``root``; only paths are read, never bodies."""
-    return read_object_store(spark, root).select(F.col("object_key").alias("key"))
-
-
-def listing_prefix(root: str) -> str:
-    """The text that ends ``root`` in the paths Spark lists under it."""
-    scheme, sep, rest = root.partition("://")
-    if not sep:
-        return os.path.abspath(root).rstrip("/") + "/"
-    if scheme == "file":
-        return "/" + rest.strip("/") + "/"
-    return "//" + rest.strip("/") + "/"
+    objects, base = _list_objects(spark, root)
+    return objects.select(F.substr("path", F.lit(len(base) + 1)).alias("key"))
 
 
 def current_objects(versions: DataFrame) -> DataFrame:

@@ -77,8 +77,20 @@ def test_key_listing_reads_no_bodies(spark, tmp_path):
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         keys.explain(mode="formatted")
-    schema = [line for line in out.getvalue().splitlines() if line.startswith("ReadSchema")]
-    assert schema and all("content" not in line for line in schema)
+    assert "body" not in out.getvalue()
+
+
+def test_no_object_name_is_skipped(spark, tmp_path):
+    # Names made up for the test that file readers often take for hidden or temporary files.
+    names = ["_SUCCESS", ".hidden.json", "raw-weather/_city/2016-01-03.json", "raw-weather/.city/2016-01-03.json",
+             "raw-weather/x/_2016-01-03.json", "raw-weather/x/1/3/.2016.json", "raw-weather/x/a b+c%20.gz"]
+    for name in names:
+        path = tmp_path / "bucket" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(name.encode())
+    found = lake.read_object_store(spark, str(tmp_path / "bucket")).collect()
+    assert {r.object_key: bytes(r.body).decode() for r in found} == {n: n for n in names}
+    assert all(r.modified_at is not None for r in found)
 
 
 def test_command_line_refresh_from_an_ingested_object_store(spark, tmp_path):
