@@ -17,6 +17,7 @@ listing order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,10 +64,24 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def listed_observations(batch: DataFrame, listing: DataFrame) -> DataFrame:
-    """Clean observations of listed files, with the file's first listing time."""
-    rows = batch.join(listing, "source_file")
-    return clean_csv_observations(rows, keep=["source_file", "line_no", "delivered_at"])
+# Reads the delivery listing as it is now; called once per micro-batch.
+Listing = Callable[[], DataFrame]
+
+
+def listed_observations(batch: DataFrame, batch_id: int, deliveries: Listing, root: str) -> DataFrame:
+    """Clean observations of listed files, with the file's first listing time.
+
+    Lines whose file is not listed yet wait in ``<root>/_waiting`` and are
+    taken up by the first later micro-batch that finds it listed.
+    """
+    spark = batch.sparkSession
+    listing = first_listings(deliveries())
+    try:
+        batch = batch.unionByName(spark.read.parquet(f"{root}/_waiting/batch_id={batch_id - 1}"))
+    except AnalysisException:
+        pass  # the first batch: nothing waits yet
+    _write_batch(batch.join(listing, "source_file", "left_anti"), f"{root}/_waiting", batch_id)
+    return clean_csv_observations(batch.join(listing, "source_file"), keep=["source_file", "line_no", "delivered_at"])
 
 
 # ---------------------------------------------------------------------------
@@ -121,9 +136,9 @@ class StreamLake:
         self.winners(spark).write.mode("overwrite").parquet(f"{self.path}/_snapshots/upto={newest}")
 
 
-def csv_to_lake_batch(lake_path: str, listing: DataFrame):
+def csv_to_lake_batch(lake_path: str, deliveries: Listing):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = listed_observations(batch, listing)
+        obs = listed_observations(batch, batch_id, deliveries, lake_path)
         latest = F.max_by(F.struct(*MEASURES, *ARRIVAL), F.struct(*ARRIVAL))
         winners = obs.groupBy("city", "date").agg(latest.alias("w")).select(
             format_lake_key(F.col("city"), F.col("date")).alias("object_key"), "city", "date",
@@ -132,20 +147,20 @@ def csv_to_lake_batch(lake_path: str, listing: DataFrame):
     return handle
 
 
-def start_csv_to_lake(rows: DataFrame, deliveries: DataFrame, lake_path: str, checkpoint: str,
+def start_csv_to_lake(rows: DataFrame, deliveries: Listing, lake_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Stream delivered lines into the lake, one object per (city, date), latest arrival winning."""
-    return _run(rows, csv_to_lake_batch(lake_path, first_listings(deliveries)), checkpoint, available_now)
+    return _run(rows, csv_to_lake_batch(lake_path, deliveries), checkpoint, available_now)
 
 
 # ---------------------------------------------------------------------------
 # Daily city windows with an arrival watermark
 
 
-def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
+def daily_windows_batch(root: str, deliveries: Listing, delay_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        obs = listed_observations(batch, listing).persist(StorageLevel.MEMORY_AND_DISK)
+        obs = listed_observations(batch, batch_id, deliveries, root).persist(StorageLevel.MEMORY_AND_DISK)
         marks = _read_batches(spark, f"{root}/watermark")
         seen = None if marks is None else marks.where(F.col("batch") < batch_id).agg(
             F.max("max_date")).first()[0]
@@ -174,7 +189,7 @@ def daily_windows_batch(root: str, listing: DataFrame, delay_days: int):
     return handle
 
 
-def start_daily_city_windows(rows: DataFrame, deliveries: DataFrame, root: str, checkpoint: str,
+def start_daily_city_windows(rows: DataFrame, deliveries: Listing, root: str, checkpoint: str,
                              delay_days: int = 7, available_now: bool = True) -> StreamingQuery:
     """Stream daily city aggregates, dropping rows older than the arrival watermark.
 
@@ -182,8 +197,7 @@ def start_daily_city_windows(rows: DataFrame, deliveries: DataFrame, root: str,
     so bound micro-batches on the source (``maxFilesPerTrigger``) when a large
     backlog may arrive at once.
     """
-    return _run(rows, daily_windows_batch(root, first_listings(deliveries), delay_days), checkpoint,
-                available_now)
+    return _run(rows, daily_windows_batch(root, deliveries, delay_days), checkpoint, available_now)
 
 
 def _merge_partials(parts: DataFrame) -> DataFrame:
@@ -296,20 +310,19 @@ def lake_state(spark: SparkSession, path: str) -> DataFrame:
 # Fact append
 
 
-def fact_append_batch(path: str, listing: DataFrame, registry: DataFrame | None):
+def fact_append_batch(path: str, deliveries: Listing, registry: DataFrame | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = listed_observations(batch, listing)
+        obs = listed_observations(batch, batch_id, deliveries, path)
         if registry is not None:
             obs = obs.join(registry, "station_code", "left")
         _write_batch(obs, path, batch_id)
     return handle
 
 
-def start_fact_append(rows: DataFrame, deliveries: DataFrame, path: str, checkpoint: str,
+def start_fact_append(rows: DataFrame, deliveries: Listing, path: str, checkpoint: str,
                       registry: DataFrame | None = None, available_now: bool = True) -> StreamingQuery:
     """Append every clean observation of each listed file once, with registry lookups."""
-    return _run(rows, fact_append_batch(path, first_listings(deliveries), registry), checkpoint,
-                available_now)
+    return _run(rows, fact_append_batch(path, deliveries, registry), checkpoint, available_now)
 
 
 def appended_facts(spark: SparkSession, path: str) -> DataFrame:

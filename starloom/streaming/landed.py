@@ -63,7 +63,7 @@ def stream_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous ingest of delivered lines into the lake; the lake once the stream is drained."""
     root = scratch_path(spark, "stream-lake")
     query = jobs.start_csv_to_lake(stream_table(spark, data_dir, "weather_rows"),
-                                   tables.csv_deliveries(spark, data_dir), f"{root}/lake",
+                                   lambda: tables.csv_deliveries(spark, data_dir), f"{root}/lake",
                                    f"{root}/checkpoint")
     query.awaitTermination()
     return jobs.StreamLake(f"{root}/lake").current(spark).select(
@@ -74,7 +74,7 @@ def stream_daily_city_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming daily city aggregates with a seven-day arrival watermark; final windows."""
     root = scratch_path(spark, "stream-windows")
     query = jobs.start_daily_city_windows(stream_table(spark, data_dir, "weather_rows"),
-                                          tables.csv_deliveries(spark, data_dir), f"{root}/state",
+                                          lambda: tables.csv_deliveries(spark, data_dir), f"{root}/state",
                                           f"{root}/checkpoint")
     query.awaitTermination()
     return jobs.daily_windows(spark, f"{root}/state")
@@ -95,7 +95,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = tables.stations(spark, data_dir).select(
         "station_code", F.col("city").alias("registry_city"), F.col("state").alias("registry_state"))
     query = jobs.start_fact_append(stream_table(spark, data_dir, "weather_rows"),
-                                   tables.csv_deliveries(spark, data_dir), f"{root}/facts",
+                                   lambda: tables.csv_deliveries(spark, data_dir), f"{root}/facts",
                                    f"{root}/checkpoint", registry=registry)
     query.awaitTermination()
     return jobs.appended_facts(spark, f"{root}/facts").select(

@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landed_tables import data_root
+from starloom.operators.clean import clean_csv_observations
 from starloom.plans.incremental import first_listings, ingest_deliveries
 from starloom.plans.pipelines import decoded_lake_objects
 from starloom.sources import lake, tables
@@ -36,7 +37,7 @@ def test_stream_to_lake_restarts_to_batch_result(spark, tmp_path):
         stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
                   .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
                   .parquet(str(landing)))
-        jobs.start_csv_to_lake(stream, deliveries, lake_path, ckpt).awaitTermination()
+        jobs.start_csv_to_lake(stream, lambda: deliveries, lake_path, ckpt).awaitTermination()
 
     _land(rows, deliveries, landing, parts=4, which=[0, 1])
     run()
@@ -84,7 +85,7 @@ def test_daily_windows_do_not_depend_on_micro_batches(spark, tmp_path):
     stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
               .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(str(landing)))
     root = str(tmp_path / "state")
-    jobs.start_daily_city_windows(stream, deliveries, root, str(tmp_path / "ckpt")).awaitTermination()
+    jobs.start_daily_city_windows(stream, lambda: deliveries, root, str(tmp_path / "ckpt")).awaitTermination()
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
     jobs.compact_windows(spark, root)
     assert_same_rows(jobs.daily_windows(spark, root), duck(data_dir), STREAM_DAILY_CITY_WINDOWS_SQL)
@@ -106,7 +107,7 @@ def test_fact_append_is_exactly_once_across_restarts(spark, tmp_path):
         stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
                   .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True)
                   .parquet(str(landing)))
-        jobs.start_fact_append(stream, deliveries, facts, ckpt).awaitTermination()
+        jobs.start_fact_append(stream, lambda: deliveries, facts, ckpt).awaitTermination()
 
     _land(rows, deliveries, landing, parts=3, which=[0])
     run()
@@ -119,3 +120,24 @@ def test_fact_append_is_exactly_once_across_restarts(spark, tmp_path):
     want = clean_csv_observations(rows.join(listed, "source_file")).select(*cols)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_lines_wait_until_their_file_is_listed(spark, tmp_path):
+    data_dir = os.path.join(data_root(), "sf0.001")
+    rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
+    landing, facts = tmp_path / "landing", str(tmp_path / "facts")
+    _land(rows, deliveries, landing, parts=3, which=[0, 1, 2])
+    calls = []
+
+    def listing():
+        # The listing made up for the test lacks every second file until the last micro-batch.
+        calls.append(1)
+        return deliveries if len(calls) == 3 else deliveries.where(F.xxhash64("source_file") % 2 == 0)
+
+    stream = (spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1)
+              .option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).parquet(str(landing)))
+    jobs.start_fact_append(stream, listing, facts, str(tmp_path / "ckpt")).awaitTermination()
+    got = jobs.appended_facts(spark, facts).select("source_file", "line_no")
+    want = clean_csv_observations(rows.join(first_listings(deliveries), "source_file")).select("source_file", "line_no")
+    assert len(calls) == 3
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
