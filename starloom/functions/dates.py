@@ -38,9 +38,14 @@ def parse_date_multi(text: Column, layouts=CSV_DATE_LAYOUTS) -> Column:
                         for layout in layouts])
 
 
+_LENIENT_DATE = (r"^[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}"
+                 r"([ T][0-9]{1,2}(:[0-9]{1,2}){0,2}([.][0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?)?)?$")
+
+
 def cast_date(text: Column) -> Column:
-    """Lenient cast: ``yyyy-M-d``, ``yyyy-MM``, ``yyyy`` and a trailing time are accepted."""
-    return F.trim(text).try_cast("date")
+    """Lenient cast: ``yyyy-M-d``, ``yyyy-MM``, ``yyyy`` and a trailing time are accepted, nothing else."""
+    t = F.trim(text)
+    return F.when(t.rlike(_LENIENT_DATE), t.try_cast("date"))
 
 
 def calendar_parts(date: Column) -> tuple[Column, Column, Column]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -57,15 +60,21 @@ def decode_payload(body: Column, fields=BODY_MEASURES) -> Column:
 
     Well-formed means: valid UTF-8, exactly one JSON object with nothing
     after it, and each named field a number, bare NaN, null or absent. A
-    quoted value (even "48" or "NaN") is malformed. Measures are doubles with
+    quoted value (even "48" or "NaN") or an infinity is malformed. Other
+    fields, nested ones included, do not matter. Measures are doubles with
     NaN turned into null; all of them are null for a malformed body.
     """
     text = body.cast("string")
     parsed = F.from_json(text, body_schema(fields), _PARSE_OPTIONS)
-    quoted = r'"(' + "|".join(fields) + r')"\s*:\s*"'
+    # The parser rejects quoted numbers itself, but reads "NaN" like NaN. Read as text,
+    # only the quoted one comes without quotes.
+    as_text = F.from_json(text, T.StructType([T.StructField(f, T.StringType()) for f in fields]),
+                          {"allowNonNumericNumbers": "true"})
+    not_a_number = reduce(or_, [F.abs(parsed[f]).eqNullSafe(float("inf"))
+                                | F.when(F.isnan(parsed[f]), as_text[f] == "NaN").eqNullSafe(True) for f in fields])
     well_formed = (_nothing_after_value(text)
                    & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                   & ~F.coalesce(text.rlike(quoted), F.lit(False)))
+                   & ~not_a_number)
     values = [F.when(well_formed, F.nanvl(parsed[f], F.lit(None).cast("double"))).alias(f)
               for f in fields]
     return F.struct(well_formed.alias("well_formed"), *values)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import cast_date, parse_date_multi, parse_iso_date
 from starloom.functions.lake_keys import format_lake_key, parse_lake_key
+from starloom.functions.payload import decode_payload
 from starloom.functions.text import decimal_or_null
 
 CITY_CHARS = st.characters(blacklist_categories=("Cs",), blacklist_characters="\x00")
@@ -78,3 +79,17 @@ def test_impossible_and_foreign_dates_are_null(spark):
     lenient = spark.createDataFrame([("2019-1-3",), ("2019-01",), ("2019-01-03T10:00",), ("x",)], "t string")
     got = [r.c for r in lenient.select(cast_date(F.col("t")).alias("c")).collect()]
     assert got == [dt.date(2019, 1, 3), dt.date(2019, 1, 1), dt.date(2019, 1, 3), None]
+    # Texts made up for the test: a date with junk after it, or more digits than a year has.
+    foreign = spark.createDataFrame([("2019-01-03 junk",), ("12345-01-01",), ("2019-01-03x",), ("2019-02-30",)], "t string")
+    assert all(r.c is None for r in foreign.select(cast_date(F.col("t")).alias("c")).collect())
+
+
+def test_only_top_level_numbers_count_in_a_body(spark):
+    # Bodies made up for the test, with the avg_temp each should give; "bad" where the body does not fit.
+    bodies = {'{"avg_temp": 48}': 48.0, '{"avg_temp": NaN}': None, '{"avg_temp": null}': None, '{}': None,
+              '{"avg_temp": "48"}': "bad", '{"avg_temp": "NaN"}': "bad", '{"avg_temp": Infinity}': "bad",
+              '{"avg_temp": -Infinity}': "bad", '{"avg_temp": "Infinity"}': "bad", '{"avg_temp": ""}': "bad",
+              '{"avg_temp": 1, "x": {"avg_temp": "48"}}': 1.0, '{"avg_temp": 1, "x": "\\"avg_temp\\": \\"4\\""}': 1.0}
+    df = spark.createDataFrame([(b,) for b in bodies], "t string")
+    rows = df.select("t", decode_payload(F.col("t").cast("binary")).alias("d")).collect()
+    assert {r.t: r.d.avg_temp if r.d.well_formed else "bad" for r in rows} == bodies
