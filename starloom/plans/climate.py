@@ -8,6 +8,8 @@ with every other. Models are Spark MLlib estimators, trained on the cluster.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -16,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.geo import pairs_within
-from starloom.plans.inputs import station_days
+from starloom.plans.inputs import clean_rows, station_days
+from starloom.schemas import MEASURES
 from starloom.sources import tables
 
 MONTHS = list(range(1, 13))
@@ -24,6 +27,8 @@ NEIGHBOUR_KM = 75.0
 GAP_DAYS = 3
 CLUSTERS = 4
 SUSPECT_SCORE = 4.0
+# The spread of fewer readings is too uncertain: with three, chance alone makes a tenth of all scores exceed 4.
+NEIGHBOURS_TO_COMPARE = 8
 
 
 # ---------------------------------------------------------------------------
@@ -33,8 +38,8 @@ SUSPECT_SCORE = 4.0
 def climate_profiles(days: DataFrame) -> DataFrame:
     """Per station: mean avg_temp and mean monthly precipitation for each calendar month.
 
-    Months a station never reported take the station's overall value, so
-    every profile is complete.
+    Months a station never reported take the station's overall value. Only a
+    station without any temperature has none in its profile.
     """
     monthly = (days.groupBy("station_code", F.year("date").alias("y"), F.month("date").alias("m"))
                .agg(F.avg("avg_temp").alias("t"), F.sum("precipitation").alias("p")))
@@ -45,18 +50,20 @@ def climate_profiles(days: DataFrame) -> DataFrame:
     prof = wide.join(overall, "station_code")
     cols = [F.coalesce(F.col(f"{m}_t"), F.col("t_all")).alias(f"temp_{m:02d}") for m in MONTHS]
     cols += [F.coalesce(F.col(f"{m}_p"), F.col("p_all"), F.lit(0.0)).alias(f"precip_{m:02d}") for m in MONTHS]
-    return prof.select("station_code", *cols).where(F.col("temp_01").isNotNull())
+    return prof.select("station_code", *cols)
 
 
 def cluster_stations(profiles: DataFrame, k: int = CLUSTERS, seed: int = 7) -> DataFrame:
-    """K-means over standardised monthly profiles; adds ``cluster``."""
+    """K-means over standardised monthly profiles; adds ``cluster``, null for profiles without temperatures."""
+    complete = F.col("temp_01").isNotNull()
     features = [c for c in profiles.columns if c.startswith(("temp_", "precip_"))]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster"),
-    ]).fit(profiles)
-    return model.transform(profiles).drop("raw", "features")
+    ]).fit(profiles.where(complete))
+    clustered = model.transform(profiles.where(complete)).drop("raw", "features")
+    return clustered.unionByName(profiles.where(~complete).withColumn("cluster", F.lit(None).cast("int")))
 
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,38 +146,59 @@ def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 # Anomaly scores
 
 
-def score_readings(days: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataFrame:
-    """z-scores of avg_temp against the station's calendar month and the province's day.
+def _spread(readings: DataFrame, keys: dict[str, Column], measures: Sequence[str]) -> DataFrame:
+    """Per group, ``n``, ``mean`` and ``var`` of every measure as one struct named after it."""
+    return readings.groupBy(*[c.alias(k) for k, c in keys.items()]).agg(*[
+        F.struct(F.count(m).alias("n"), F.avg(m).alias("mean"), F.var_pop(m).alias("var")).alias(f"{m}_{'_'.join(keys)}")
+        for m in measures])
+
+
+def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
+                   measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Every reading with z-scores of its measures against its station and its province.
 
-    The station score uses the station's mean and standard deviation for
-    that calendar month (all years); the regional score uses the other
-    stations of the province on the same day. A reading is suspect when
-    either score exceeds ``suspect_score`` or its minimum is above its
-    maximum.
+    ``z_station`` compares with all readings of the station in that calendar
+    month, ``z_region`` with the other readings of the province on that day
+    (at least ``NEIGHBOURS_TO_COMPARE``). Both are the largest over the measures, and null where
+    nothing can be compared: no measure, no station or province, or a station
+    that always reports the same value. ``score`` is the larger of the two (0
+    if both are null). A reading is suspect when its score exceeds
+    ``suspect_score`` or its minimum is above its maximum.
     """
-    w_station = Window.partitionBy("station_code", F.month("date"))
-    w_region = Window.partitionBy("state", "date")
-    z_station = (F.col("avg_temp") - F.avg("avg_temp").over(w_station)) / F.stddev("avg_temp").over(w_station)
-    n_region = F.count("avg_temp").over(w_region)
-    sum_region = F.sum("avg_temp").over(w_region)
-    sq_region = F.sum(F.col("avg_temp") * F.col("avg_temp")).over(w_region)
-    # Leave-one-out mean and spread of the other stations in the province that day.
-    others_n = n_region - 1
-    others_mean = (sum_region - F.col("avg_temp")) / others_n
-    others_var = (sq_region - F.col("avg_temp") * F.col("avg_temp")) / others_n - others_mean * others_mean
-    z_region = F.when(others_n >= 3, (F.col("avg_temp") - others_mean)
-                      / F.sqrt(F.greatest(others_var, F.lit(1.0))))
-    scored = days.select("station_code", "state", "date", "avg_temp", "max_temp", "min_temp",
-                         z_station.alias("z_station"), z_region.alias("z_region"))
-    score = F.greatest(F.abs(F.coalesce("z_station", F.lit(0.0))), F.abs(F.coalesce("z_region", F.lit(0.0))))
+    month = F.month("date")
+    by_station = _spread(readings.where("station_code IS NOT NULL"), {"station_code": F.col("station_code"), "month": month}, measures)
+    by_region = _spread(readings.where("state IS NOT NULL"), {"state": F.col("state"), "date": F.col("date")}, measures)
+    joined = (readings.withColumn("month", month).join(by_station, ["station_code", "month"], "left")
+              .join(by_region, ["state", "date"], "left"))
+
+    def z_station(m: str) -> Column:
+        group = F.col(f"{m}_station_code_month")
+        return F.abs(F.try_divide(F.col(m) - group["mean"], F.sqrt(group["var"])))
+
+    def z_region(m: str) -> Column:
+        # Mean and variance of the others follow from those of all and the reading itself.
+        group, others = F.col(f"{m}_state_date"), F.col(f"{m}_state_date")["n"] - 1
+        away = F.col(m) - group["mean"]
+        gap = away * group["n"] / others
+        var = (group["var"] * group["n"] - away * gap) / others
+        return F.when(others >= NEIGHBOURS_TO_COMPARE, F.abs(gap) / F.sqrt(F.greatest(var, F.lit(1.0))))
+
+    scored = joined.select(*readings.columns, F.array_max(F.array(*map(z_station, measures))).alias("z_station"),
+                           F.array_max(F.array(*map(z_region, measures))).alias("z_region"))
+    score = F.coalesce(F.greatest("z_station", "z_region"), F.lit(0.0))
     suspect = (score > suspect_score) | F.coalesce(F.col("min_temp") > F.col("max_temp"), F.lit(False))
     return scored.withColumn("score", score).withColumn("suspect", suspect)
 
 
 def anomalous_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station-day scored for how unusual it is, with suspect readings flagged."""
-    days = station_days(spark, data_dir).where(F.col("avg_temp").isNotNull())
-    return score_readings(days)
+    """Every delivered observation scored for how unusual it is, with suspect readings flagged.
+
+    A missing province is taken from the station registry.
+    """
+    registry = tables.stations(spark, data_dir).groupBy("station_code").agg(F.min("state").alias("registry_state"))
+    readings = (clean_rows(spark, data_dir).join(registry, "station_code", "left")
+                .withColumn("state", F.coalesce("state", "registry_state")))
+    return score_readings(readings.select("source_file", "line_no", "station_code", "state", "date", *MEASURES))
 
 
 # ---------------------------------------------------------------------------

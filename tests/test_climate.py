@@ -75,3 +75,28 @@ def test_clusters_cover_every_reporting_station(spark):
     assert len(rows) == reporting == len({r.station_code for r in rows})
     assert {r.cluster for r in rows} <= set(range(climate.CLUSTERS))
     assert len({r.cluster for r in rows}) > 1
+
+
+def test_every_reading_gets_a_score(spark):
+    # Readings made up for the test: a constant station, one wild wind speed, no measures, no station, a repeated row.
+    day = [dt.date(2020, 5, d) for d in range(1, 29)]
+    rows = [("A", "North", d, 50.0, 60.0, 40.0, 0.0, 5.0) for d in day]
+    rows += [("B", "North", d, 50.0 + d.day % 3, 60.0, 40.0, 0.0, 90.0 if d.day == 28 else 5.0 + d.day % 2) for d in day]
+    rows += [("C", None, day[0], None, None, None, None, None), (None, None, day[0], 50.0, 60.0, 40.0, 0.0, 5.0)]
+    rows += rows[:1]
+    df = spark.createDataFrame(rows, "station_code string, state string, date date, avg_temp double, max_temp double, "
+                                     "min_temp double, precipitation double, wind_speed double")
+    scored = climate.score_readings(df).collect()
+    assert len(scored) == len(rows)
+    assert [(r.station_code, r.date) for r in scored if r.suspect] == [("B", day[-1])]
+    assert all(r.score == 0 for r in scored if r.station_code != "B")
+
+
+def test_station_without_temperatures_has_no_cluster(spark):
+    # Stations made up for the test; the last one measures rain only.
+    rows = [(s, dt.date(2020, m, 1), None if s == "S9" else 10.0 * (i % 4) + m, 1.0) for i, s in
+            enumerate(f"S{n}" for n in range(10)) for m in range(1, 13)]
+    days = spark.createDataFrame(rows, "station_code string, date date, avg_temp double, precipitation double")
+    found = {r.station_code: r.cluster for r in climate.cluster_stations(climate.climate_profiles(days)).collect()}
+    assert len(found) == 10
+    assert [s for s, cluster in found.items() if cluster is None] == ["S9"]
