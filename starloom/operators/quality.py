@@ -47,6 +47,7 @@ class GateReport:
     fact_rows: int
     orphan_locations: int
     orphan_dates: int
+    skipped_objects: int = 0
 
     def as_row(self) -> tuple:
         return (self.status, self.fact_rows, self.orphan_locations, self.orphan_dates)

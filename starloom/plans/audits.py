@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions import dates as fdates
 from starloom.functions.lake_keys import parse_lake_key as split_key
-from starloom.operators.checks import reject_reasons
+from starloom.operators.checks import reject_reasons, split_rejected
 from starloom.plans.cleaning import CLEAN_ROWS_CTE, date_sql, measure_sql
 from starloom.plans.inputs import clean_rows, current_lake
 from starloom.plans.pipelines import lake_objects_from_rows
 from starloom.schemas import BODY_MEASURES
+from starloom.session import scratch_path
+from starloom.sinks.warehouse import ParquetWarehouse
 from starloom.sources import lake, tables
 from starloom.sources.csv import csv_text
 
@@ -154,9 +156,12 @@ def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected delivered lines with the first reason that applies."""
-    rows = csv_text(tables.weather_rows(spark, data_dir))
-    return reject_reasons(rows).where(F.col("reason").isNotNull()).select("source_file", "line_no", "reason")
+    """Split the delivered lines into two tables, accepted and rejected; the rejected with their first reason."""
+    accepted, rejected = split_rejected(csv_text(tables.weather_rows(spark, data_dir)))
+    warehouse = ParquetWarehouse(scratch_path(spark, "quarantine"))
+    warehouse(accepted, "accepted_lines")
+    warehouse(rejected, "rejected_lines")
+    return warehouse.read(spark, "rejected_lines").select("source_file", "line_no", "reason")
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ what they wrote, read back.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -95,11 +95,19 @@ def load_csv_rows(rows: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY,
 
 
 def load_lake_versions(versions: DataFrame, sink: Sink, country: str = VALIDATED_COUNTRY) -> GateReport:
-    """Validated load of the lake: quarantines the whole fact when any foreign key is null."""
-    records = lake.scan_tolerant(lake.current_objects(versions))
-    report, _ = validated_load(lake_observations(records, keep=["object_key"]), sink, country,
-                               tiebreak=("object_key",))
-    return report
+    """Validated load of the lake: quarantines the whole fact when any foreign key is null.
+
+    Malformed objects are skipped and counted in the report.
+    """
+    current = lake.current_objects(versions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        skipped = lake.count_malformed(current).first().malformed
+        records = lake.scan_tolerant(current)
+        report, _ = validated_load(lake_observations(records, keep=["object_key"]), sink, country,
+                                   tiebreak=("object_key",))
+    finally:
+        current.unpersist()
+    return replace(report, skipped_objects=skipped)
 
 
 def _warehouse(spark: SparkSession) -> ParquetWarehouse:
