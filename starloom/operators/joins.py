@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimensions up to this many rows are broadcast to every task. A dimension
-# row is a handful of short columns, so this stays well under executor memory
-# while sparing a shuffle of the (much larger) fact.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimensions up to this many bytes (written as JSON, which is larger than the
+# rows in memory) are broadcast to every task. That fits any executor and
+# spares a shuffle of the much larger fact.
+BROADCAST_MAX_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` (a shuffled join).
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most ``max_bytes``, else ``df`` (a shuffled join).
 
-    The check counts the rows, so use it on small frames that are already
-    materialised (such as dimensions with frozen keys). Only ``max_rows + 1``
-    rows are ever counted.
+    The check reads the rows once, so use it on small frames that are already
+    materialised (such as dimensions with frozen keys).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,25 +30,15 @@ def build_session(app_name: str = "starloom", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting one only in local mode.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else a folder in the warehouse.
 
-    On a cluster the folder must come from ``spark.checkpoint.dir`` (or an
-    earlier ``setCheckpointDir``) so that every executor sees it. Only a
-    local-mode session without one gets a fresh folder on this machine.
+    Executors must see it, as they must see the warehouse.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-checkpoint-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set; point it at a folder all executors share")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", None)
+                            or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/starloom-scratch")
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
