@@ -1,4 +1,4 @@
-"""Jobs over the JSON object lake (``lake_objects``)."""
+"""Jobs over the JSON object lake (``lake_objects``; strict reads take ``clean_lake_objects``)."""
 
 from __future__ import annotations
 
@@ -69,8 +69,8 @@ def cast_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_lake_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every current object as a record; the read fails on any malformed body or short key."""
-    return lake.scan_strict(current_lake(spark, data_dir))
+    """Every current object of the clean lake as a record; the read fails on any malformed body or short key."""
+    return lake.scan_strict(lake.current_objects(tables.clean_lake_objects(spark, data_dir)))
 
 
 def scan_lake_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -231,9 +231,9 @@ def refresh_lake_versions(versions: DataFrame, sink: Sink,
 
 
 def refresh_star_from_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily full refresh into a fresh warehouse; returns fact_weather read back."""
+    """Daily full refresh from the clean lake into a fresh warehouse; returns fact_weather read back."""
     sink = _warehouse(spark)
-    report = refresh_lake_versions(tables.lake_objects(spark, data_dir), sink)
+    report = refresh_lake_versions(tables.clean_lake_objects(spark, data_dir), sink)
     if report.status == "empty":
         return spark.createDataFrame([], "location_id bigint, date_id bigint, avg_temp double, "
                                          "max_temp double, min_temp double, precipitation double, "

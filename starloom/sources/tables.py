@@ -42,6 +42,10 @@ def lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lake_objects", spread_by=("object_key",))
 
 
+def clean_lake_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "clean_lake_objects", spread_by=("object_key",))
+
+
 def stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stations")
 

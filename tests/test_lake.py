@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from landed_tables import data_root
 from starloom.functions.payload import decode_payload
 from starloom.plans import lake as lake_jobs
+from starloom.plans.pipelines import refresh_lake_versions, refresh_star_from_lake
 from starloom.schemas import BODY_MEASURES
+from starloom.sources import lake, tables
 
 SCALES = ["sf0.01", "odd"]
 
@@ -110,9 +112,22 @@ def test_health_report_matches_brute_force(spark, scale):
 
 
 def test_strict_scan_fails_on_malformed(spark):
-    data_dir = os.path.join(data_root(), "sf0.001")
+    versions = tables.lake_objects(spark, os.path.join(data_root(), "sf0.001"))
     with pytest.raises(Exception, match="malformed lake object"):
-        lake_jobs.scan_lake_strict(spark, data_dir).collect()
+        lake.scan_strict(lake.current_objects(versions)).collect()
+    with pytest.raises(Exception, match="malformed lake object"):
+        refresh_lake_versions(versions, lambda df, name: pytest.fail(f"{name} was written"))
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_strict_jobs_read_every_clean_object(spark, scale):
+    data_dir = os.path.join(data_root(), scale)
+    current = brute_current(pq.read_table(os.path.join(data_dir, "clean_lake_objects.parquet")).to_pylist())
+    measures = {k: tuple(brute_decode(r["body"])[1][m] for m in BODY_MEASURES) for k, r in current.items()}
+    rows = lake_jobs.scan_lake_strict(spark, data_dir).collect()
+    assert len(rows) == len(current) > 0
+    assert {r.object_key: tuple(r[m] for m in BODY_MEASURES) for r in rows} == measures
+    assert refresh_star_from_lake(spark, data_dir).count() == len(current)
 
 
 def test_strict_scan_reads_clean_lake(spark):
@@ -122,7 +137,6 @@ def test_strict_scan_reads_clean_lake(spark):
             ("raw-weather/A+B/2016-01-03.json", 2, b'{"avg_temp": 1, "wind_speed": NaN}')]
     df = spark.createDataFrame(rows, "object_key string, version_id long, body binary").withColumn(
         "modified_at", F.current_timestamp())
-    from starloom.sources import lake
     out = {r.object_key: r for r in lake.scan_strict(lake.current_objects(df)).collect()}
     assert out["raw-weather/A+B/2016-01-03.json"].city == "A+B"
     assert out["raw-weather/A+B/2016-01-03.json"].wind_speed is None
