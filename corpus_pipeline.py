@@ -17,15 +17,12 @@ from starloom.llm import line_dedup, mixing, pieces, shingle_join, toxicity
 from starloom.operators.keys import freeze
 from starloom.sources.tables import read_table
 
-# A document goes when it is more likely toxic than not.
-TOXIC = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the models, trained on the labelled ones among them, do not find toxic."""
     labels = read_table(spark, sf_dir, "labels")
     scored = toxicity.score_toxicity(docs, toxicity.with_labels(docs, labels), score="__toxicity")
-    return scored.where(F.col("__toxicity") < TOXIC).select(docs.columns)
+    return scored.where(F.col("__toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
