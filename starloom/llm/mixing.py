@@ -73,6 +73,44 @@ def splitting_tree(blocks: DataFrame, shards: int, seed: int) -> DataFrame:
     return dealt.withColumnRenamed("low", "shard").drop("high")
 
 
+def _fill_room(rows: DataFrame, fits: Column) -> DataFrame:
+    """Settle ``extra`` for the rows that ``fits`` of blocks with ``words`` such words and ``room``; drops both.
+
+    Blocks within their room are drawn whole. Of a block with less room, rows
+    are drawn by ``place`` up to the first that exceeds it.
+    """
+    partial = fits & (F.col("room") > 0) & (F.col("room") < F.col("words"))
+    upto = F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id", "row")
+                              .rowsBetween(Window.unboundedPreceding, 0))
+    part = rows.where(partial).withColumn("new", upto <= F.col("room"))
+    rest = rows.where(~partial).withColumn("new", fits & (F.col("room") >= F.greatest("words", F.lit(1))))
+    already = F.col("extra") if "extra" in rows.columns else F.lit(False)
+    return rest.unionByName(part).withColumn("extra", already | F.col("new")).drop("new", "words", "room")
+
+
+def _gaps(drawn: DataFrame) -> DataFrame:
+    """Per source (``name``): the words still missing, the usual size of a document and the shortest one not drawn."""
+    sized = F.when(F.col("size") > 0, F.col("size"))
+    return drawn.groupBy(F.col("source").alias("name")).agg(
+        (F.first("missing") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap"),
+        # The geometric mean, which a few very long documents hardly move.
+        F.ceil(F.exp(F.round(F.avg(F.ln(sized)), 6))).alias("usual"),
+        F.min(F.when(~F.col("extra"), sized)).alias("shortest"))
+
+
+def _draw_fitting(drawn: DataFrame, short: DataFrame, seed: int) -> DataFrame:
+    """Draw on from the documents, of all blocks, that are no longer than what their source lacks."""
+    rows = (drawn.join(short.select("name", "gap"), drawn["source"].eqNullSafe(short["name"]), "left").drop("name")
+            .withColumn("fits", F.coalesce(~F.col("extra") & (F.col("size") > 0) & (F.col("size") <= F.col("gap")), F.lit(False))))
+    upto = Window.partitionBy("name").orderBy(F.xxhash64("nth", F.lit(seed)), "nth").rowsBetween(Window.unboundedPreceding, 0)
+    blocks = (rows.where("fits").groupBy(F.col("source").alias("name"), F.col("block").alias("nth"))
+              .agg(F.sum("size").alias("words"), F.first("gap").alias("gap"))
+              .withColumn("room", F.col("gap") - (F.sum("words").over(upto) - F.col("words"))).where("room > 0").drop("gap"))
+    placed = rows.join(blocks, rows["source"].eqNullSafe(blocks["name"]) & (rows["block"] == blocks["nth"]), "left")
+    return _fill_room(placed.withColumns({"room": F.coalesce("room", F.lit(0.0)), "words": F.coalesce("words", F.lit(0))}),
+                      F.col("fits")).drop("name", "nth", "gap", "fits")
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                 output_shards: int = OUTPUT_SHARDS, seed: int = 0, doc_id: str = "doc_id",
                 text: str = "text", source: str = "source") -> DataFrame:
@@ -81,15 +119,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     ``taken`` is the document's size times the copies drawn (0, 1 or 2) and
     ``shards`` has the output shard of each copy; sorting a shard by ``place``
     shuffles it. Whole documents are drawn. A source's last block is drawn in
-    part, and the document nearest in size to what then remains is added, so a
-    source misses its target by no more than a short document. Sizes are word counts: null and empty
+    part; documents too long for what then remains are skipped and later ones
+    drawn, until a source lacks less than a usual document or has none left that
+    fits. The document nearest in size to the rest is added. Sizes are word counts: null and empty
     texts have size 0. A null source is a source of its own. The same rows give
-    the same mix, whatever their order or partitioning; rows alike in id and
-    text are drawn alike. Other columns are ignored.
+    the same mix, whatever their order or partitioning. Other columns are ignored.
     """
     order = F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed))
     sized = freeze(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                               word_count(text).alias("size"), order.alias("place")), "mix-sizes")
+                               word_count(text).alias("size"), order.alias("place"),
+                               F.monotonically_increasing_id().alias("row")), "mix-sizes")
     totals = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share)
     all_sizes = F.sum("source_size").over(Window.partitionBy())
     totals = freeze(totals.select(
@@ -117,17 +156,16 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     drawn = named.join(plan, named["source"].eqNullSafe(plan["name"]) & (named["block"] == plan["nth"])).drop("name", "nth")
 
     # At most one block per source is drawn in part; its rows are settled one by one.
-    partial = (F.col("room") > 0) & (F.col("room") < F.col("words"))
-    upto_row = F.sum("size").over(Window.partitionBy("source").orderBy("place", "doc_id")
-                                  .rowsBetween(Window.unboundedPreceding, 0))
-    part = drawn.where(partial).withColumn("extra", upto_row <= F.col("room"))
-    rest = drawn.where(~partial).withColumn("extra", F.col("room") >= F.greatest("words", F.lit(1)))
-    drawn = freeze(rest.unionByName(part), "mix-drawn")
+    drawn = freeze(_fill_room(drawn, F.lit(True)), "mix-drawn")
+    while True:  # ends because every round draws a document of each source that is short
+        gaps = freeze(_gaps(drawn), "mix-gaps")
+        short = gaps.where("gap >= usual and gap >= shortest")
+        if short.isEmpty():
+            break
+        drawn = freeze(_draw_fitting(drawn, short, seed), "mix-drawn")
 
     # Close what is left of the gap with the document whose size comes nearest to it.
-    gaps = (drawn.groupBy("source").agg((F.first("missing") - F.sum(F.when(F.col("extra"), F.col("size")).otherwise(0))).alias("gap"))
-            .select(F.col("source").alias("name"), "gap"))
-    key = F.struct("size", "place", "doc_id")
+    key = F.struct("size", "place", "doc_id", "row")
     miss = F.abs(F.col("gap") - F.col("size"))
     filler = (drawn.where(~F.col("extra")).join(gaps, drawn["source"].eqNullSafe(gaps["name"]))
               .where(miss < F.col("gap")).groupBy("name").agg(F.min_by(key, F.struct(miss, key)).alias("filler")))

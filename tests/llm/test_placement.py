@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import mixing, sharding, url_filter
@@ -69,6 +70,14 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix_sources(docs.where("doc_id < 0")).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_very_long_document_leaves_no_gap(spark, seed):
+    docs = spark.createDataFrame([(i, f"word{i} " * (50_000 if i == 0 else 20), "a") for i in range(3000)],
+                                 "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, share=1.2, seed=seed).collect()
+    assert abs(sum(row.taken for row in mixed) - mixed[0].target) <= 20
+
+
 def test_url_rules_and_learned_verdicts(spark):
     urls = {1: ("https://A.Example.org/es/1?x=1", "a.example.org", "/es/1", "example.org/es/", "block"),
             2: ("http://example.org/en/12", "example.org", "/en/12", "example.org/en/1", "block"),
