@@ -14,9 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup, mixing, pieces, shingle_join, toxicity
-from starloom.operators.keys import freeze
+from starloom.operators.keys import freeze, unique_key
 from starloom.sources.tables import read_table
 
+# Tells rows apart whose ids are null or repeated.
+ROW = "__row"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the models, trained on the labelled ones among them, do not find toxic."""
@@ -32,15 +35,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    copies = shingle_join.link_documents(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document, the one with the smallest id, of each group of near copies.
+
+    Rows are told apart by a key of their own, because ids may be null or repeated.
+    """
+    keyed = unique_key(docs, ROW)
+    linked = (shingle_join.link_documents(keyed, doc_id=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+              .join(keyed.select(ROW, "doc_id"), ROW))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW]
+    groups = linked.groupBy("component_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = linked.join(groups, "component_id").where(F.col(ROW) != F.col("first")).select(ROW)
+    return keyed.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the mix draws, once per copy, grouped by output shard and shuffled within it."""
-    drawn = mixing.mix_sources(docs).select("doc_id", F.explode("shards").alias("shard"), "place")
-    return (docs.join(drawn, "doc_id").repartitionByRange("shard", "place")
+    keyed = unique_key(docs, ROW)
+    drawn = mixing.mix_sources(keyed, row_key=ROW).select(F.col("row").alias(ROW), F.explode("shards").alias("shard"), "place")
+    return (keyed.join(drawn, ROW).repartitionByRange("shard", "place")
             .sortWithinPartitions("shard", "place").select(docs.columns))
 
 

@@ -113,7 +113,7 @@ def _draw_fitting(drawn: DataFrame, short: DataFrame, seed: int) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
                 output_shards: int = OUTPUT_SHARDS, seed: int = 0, doc_id: str = "doc_id",
-                text: str = "text", source: str = "source") -> DataFrame:
+                text: str = "text", source: str = "source", row_key: str | None = None) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, source, size, source_size, target, taken, shards, place``.
 
     ``taken`` is the document's size times the copies drawn (0, 1 or 2) and
@@ -123,12 +123,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     drawn, until a source lacks less than a usual document or has none left that
     fits. The document nearest in size to the rest is added. Sizes are word counts: null and empty
     texts have size 0. A null source is a source of its own. The same rows give
-    the same mix, whatever their order or partitioning. Other columns are ignored.
+    the same mix, whatever their order or partitioning. ``row_key`` names a
+    column of unique longs that tells repeated rows apart; it is returned as
+    ``row``. Other columns are ignored.
     """
     order = F.xxhash64(F.col(doc_id), F.col(text), F.lit(seed))
     sized = freeze(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
                                word_count(text).alias("size"), order.alias("place"),
-                               F.monotonically_increasing_id().alias("row")), "mix-sizes")
+                               (F.monotonically_increasing_id() if row_key is None else F.col(row_key)).alias("row")), "mix-sizes")
     totals = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share)
     all_sizes = F.sum("source_size").over(Window.partitionBy())
     totals = freeze(totals.select(
@@ -176,7 +178,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     return filled.select(
         "doc_id", "source", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
         F.slice(F.concat(F.coalesce("block_shards", F.array().cast("array<int>")), own), F.lit(1), copies).alias("shards"),
-        "place")
+        "place", *([] if row_key is None else ["row"]))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
