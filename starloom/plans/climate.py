@@ -27,8 +27,9 @@ NEIGHBOUR_KM = 75.0
 GAP_DAYS = 3
 CLUSTERS = 4
 SUSPECT_SCORE = 4.0
-# The spread of fewer readings is too uncertain: with three, chance alone makes a tenth of all scores exceed 4.
-NEIGHBOURS_TO_COMPARE = 8
+NEIGHBOURS_TO_COMPARE = 3
+# A few readings show their spread poorly, so the province's usual spread on a day counts as much as this many more.
+USUAL_SPREAD_WEIGHT = 8
 
 
 # ---------------------------------------------------------------------------
@@ -159,7 +160,10 @@ def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
 
     ``z_station`` compares with all readings of the station in that calendar
     month, ``z_region`` with the other readings of the province on that day
-    (at least ``NEIGHBOURS_TO_COMPARE``). Both are the largest over the measures, and null where
+    (at least ``NEIGHBOURS_TO_COMPARE``). Their spread is combined with that of
+    the province's other days in the same calendar month, and Student's t turned
+    into the z-score of equal probability, so that scores from few readings mean
+    the same as those from many. Both are the largest over the measures, and null where
     nothing can be compared: no measure, no station or province, or a station
     that always reports the same value. ``score`` is the larger of the two (0
     if both are null). A reading is suspect when its score exceeds
@@ -168,6 +172,11 @@ def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
     month = F.month("date")
     by_station = _spread(readings.where("station_code IS NOT NULL"), {"station_code": F.col("station_code"), "month": month}, measures)
     by_region = _spread(readings.where("state IS NOT NULL"), {"state": F.col("state"), "date": F.col("date")}, measures)
+    # Squared deviations from each day's mean, added up over the province's days of a calendar month.
+    days = Window.partitionBy("state", month)
+    by_region = by_region.withColumns({f"{m}_usual": F.struct(
+        F.sum(F.col(f"{m}_state_date")["n"] * F.col(f"{m}_state_date")["var"]).over(days).alias("squares"),
+        F.sum(F.greatest(F.col(f"{m}_state_date")["n"] - 1, F.lit(0))).over(days).alias("free")) for m in measures})
     joined = (readings.withColumn("month", month).join(by_station, ["station_code", "month"], "left")
               .join(by_region, ["state", "date"], "left"))
 
@@ -176,12 +185,17 @@ def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
         return F.abs(F.try_divide(F.col(m) - group["mean"], F.sqrt(group["var"])))
 
     def z_region(m: str) -> Column:
-        # Mean and variance of the others follow from those of all and the reading itself.
+        # Mean and squares of the others follow from those of all and the reading itself.
         group, others = F.col(f"{m}_state_date"), F.col(f"{m}_state_date")["n"] - 1
         away = F.col(m) - group["mean"]
         gap = away * group["n"] / others
-        var = (group["var"] * group["n"] - away * gap) / others
-        return F.when(others >= NEIGHBOURS_TO_COMPARE, F.abs(gap) / F.sqrt(F.greatest(var, F.lit(1.0))))
+        squares, usual = group["var"] * group["n"] - away * gap, F.col(f"{m}_usual")
+        spread = F.try_divide(usual["squares"] - away * gap, usual["free"] - 1)
+        free = others - 1 + USUAL_SPREAD_WEIGHT
+        var = F.greatest((squares + USUAL_SPREAD_WEIGHT * spread) / free, F.lit(1.0))
+        t_squared = gap * gap / (var * (1 + F.try_divide(F.lit(1.0), others)))
+        z = F.sqrt(free * F.log1p(t_squared / free)) * (8 * free + 1) / (8 * free + 3)
+        return F.when(others >= NEIGHBOURS_TO_COMPARE, z)
 
     scored = joined.select(*readings.columns, F.array_max(F.array(*map(z_station, measures))).alias("z_station"),
                            F.array_max(F.array(*map(z_region, measures))).alias("z_region"))

@@ -92,6 +92,17 @@ def test_every_reading_gets_a_score(spark):
     assert all(r.score == 0 for r in scored if r.station_code != "B")
 
 
+def test_few_stations_are_compared_with_their_province(spark):
+    # Readings made up for the test: four stations, of which one reports a single day, far too warm.
+    rows = [(f"S{s}", "North", dt.date(2020, 5, d), 50.0 + (3 * s + d) % 5) for s in range(3) for d in range(1, 29)]
+    rows.append(("S3", "North", dt.date(2020, 5, 9), 95.0))
+    df = spark.createDataFrame(rows, "station_code string, state string, date date, avg_temp double").withColumns(
+        {m: F.lit(None).cast("double") for m in ("max_temp", "min_temp")})
+    scored = climate.score_readings(df, measures=["avg_temp"]).collect()
+    assert [r.station_code for r in scored if r.suspect] == ["S3"]
+    assert sum(r.z_region is not None for r in scored) == 4
+
+
 def test_station_without_temperatures_has_no_cluster(spark):
     # Stations made up for the test; the last one measures rain only.
     rows = [(s, dt.date(2020, m, 1), None if s == "S9" else 10.0 * (i % 4) + m, 1.0) for i, s in
