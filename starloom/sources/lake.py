@@ -12,6 +12,7 @@ JVM-side JSON functions, never fetched or parsed on the driver.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,16 @@ class MalformedLakeError(RuntimeError):
 
 
 def store_uri(root: str) -> str:
-    """``root`` as pyarrow's filesystems name it: a URI, or an absolute local path."""
-    scheme, sep, rest = root.partition("://")
+    """``root`` as pyarrow's filesystems name it: a URI, or an absolute local path.
+
+    Spark also writes local paths as ``file:/folder``.
+    """
+    scheme, sep, rest = root.partition(":/")
     if not sep:
         return os.path.abspath(root)
-    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}"
+    if scheme == "file":
+        return "/" + unquote(rest).lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:/{rest}"
 
 
 _ENTRY = "path string, folder boolean, modified bigint"
