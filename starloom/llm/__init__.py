@@ -13,4 +13,7 @@ that applies it to a data folder:
 * ``line_dedup``        lines repeated across documents, as keep bitmaps
 * ``url_filter``        URL rules and gradient-boosted trees on lexical features
 * ``mixing``            exact source mixing with a hypergeometric splitting tree
+* ``periodic_runs``     stretches of text that repeat themselves
+* ``token_files``       token ids in compact binary files
+* ``token_alignment``   which tokens of two tokenizers stand for the same text
 """
