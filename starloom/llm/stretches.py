@@ -15,7 +15,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-# Stretches of up to this many bytes are remembered, between one and two times this many of them.
+# Longer stretches are not remembered. A remembered one takes about 150 bytes.
 REMEMBERED_BYTES = 48
 REMEMBERED = 1 << 18
 
@@ -46,10 +46,12 @@ class StretchTokenizer:
     """Ids of texts by ``tokenize``, which takes a list of texts and returns a list of ids for each.
 
     ``split_marks`` suits tokenizers that keep words and sentence marks apart.
+    Between one and two times ``remembered`` stretches are kept with their ids.
     """
 
-    def __init__(self, tokenize: Callable[[list[str]], Sequence[Sequence[int]]], split_marks: bool = False):
-        self.tokenize, self.split_marks = tokenize, split_marks
+    def __init__(self, tokenize: Callable[[list[str]], Sequence[Sequence[int]]], split_marks: bool = False,
+                 remembered: int = REMEMBERED):
+        self.tokenize, self.split_marks, self.remembered = tokenize, split_marks, remembered
         # Stretches met since the last change of memory, and those met before it.
         self.recent: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
@@ -65,7 +67,7 @@ class StretchTokenizer:
         packed = np.fromiter(chain.from_iterable(tokenized), np.uint32).tobytes()
         for k, begin, end in zip(new, [0, *ends], ends):
             found[k] = packed[begin:end]
-        if len(self.recent) > REMEMBERED:
+        if len(self.recent) > self.remembered:
             self.older, self.recent = self.recent, {}
         self.recent.update((stretches[k], found[k]) for k in missed if len(stretches[k]) <= REMEMBERED_BYTES)
         return found
@@ -87,7 +89,7 @@ class StretchTokenizer:
 
 
 @lru_cache(maxsize=4)
-def json_tokenizer(definition: str, special_as_text: bool = False) -> StretchTokenizer:
+def json_tokenizer(definition: str, special_as_text: bool = False, remembered: int = REMEMBERED) -> StretchTokenizer:
     """The tokenizer that a ``tokenizers`` JSON file defines, one per Python worker; adds no special tokens.
 
     With ``special_as_text``, the strings of special tokens inside a text are ordinary text.
@@ -99,11 +101,11 @@ def json_tokenizer(definition: str, special_as_text: bool = False) -> StretchTok
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = special_as_text
     return StretchTokenizer(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-                            split_marks=True)
+                            split_marks=True, remembered=remembered)
 
 
 @lru_cache(maxsize=4)
-def piece_tokenizer(model: bytes) -> StretchTokenizer:
+def piece_tokenizer(model: bytes, remembered: int = REMEMBERED) -> StretchTokenizer:
     """The tokenizer of a SentencePiece model file's bytes, for texts that begin with the space it would add."""
     import sentencepiece
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -113,4 +115,4 @@ def piece_tokenizer(model: bytes) -> StretchTokenizer:
         encoded = processor.encode([t[1:] for t in texts], num_threads=1) if texts else []
         return [ids or space for ids in encoded]
 
-    return StretchTokenizer(tokenize)
+    return StretchTokenizer(tokenize, remembered=remembered)

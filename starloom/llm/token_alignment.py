@@ -29,7 +29,9 @@ from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import freeze
 from starloom.sources.tables import read_table
 
-SLICE_BYTES = 4 << 20
+# Arrow's joins take several hundred bytes per token, so slices are small.
+SLICE_BYTES = 1 << 19
+REMEMBERED = 1 << 17
 
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
             "links array<struct<a: int, b: int, n: int>>")
@@ -133,20 +135,22 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         model = file.read()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = json_tokenizer(definition, special_as_text=True), piece_tokenizer(model)
+        tokenizers = json_tokenizer(definition, True, REMEMBERED), piece_tokenizer(model, REMEMBERED)
         tables = _token_tables(definition, model)
         for batch in batches:
-            text = batch.column("text").cast(pa.large_string()).fill_null("")
-            prefix = pc.if_else(pc.equal(pc.binary_length(text), 0), "", " ").cast(pa.large_string())
-            text = pc.binary_join_element_wise(prefix, text, pa.scalar("", pa.large_string()))
-            for first, data, offsets in text_slices(text, SLICE_BYTES):
-                whole = text.slice(first, len(offsets) - 1).cast(pa.large_binary())
+            for first, _, offsets in text_slices(batch.column("text"), SLICE_BYTES):
+                text = batch.column("text").slice(first, len(offsets) - 1).cast(pa.large_string()).fill_null("")
+                prefix = pc.if_else(pc.equal(pc.binary_length(text), 0), "", " ").cast(pa.large_string())
+                text = pc.binary_join_element_wise(prefix, text, pa.scalar("", pa.large_string()))
+                # The longest text may exceed a slice; one slice holds whatever there is.
+                _, data, offsets = next(text_slices(text, 2 * SLICE_BYTES + text.nbytes))
                 ids = [_lists(*tokenizer.encode(data, offsets)) for tokenizer in tokenizers]
-                same = [pc.equal(pc.binary_join(_lists(table.take(i.values), i.offsets.to_numpy()), b"").cast(pa.large_binary()), whole)
+                text = text.cast(pa.large_binary())
+                same = [pc.equal(pc.binary_join(_lists(table.take(i.values), i.offsets.to_numpy()), b"").cast(pa.large_binary()), text)
                         for table, i in zip(tables, ids)]
                 same = pc.and_(*same)
                 none = pa.scalar([], pa.list_(pa.uint32()))
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, len(whole)),
+                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, len(text)),
                                        **align_slice(*(pc.if_else(same, i, none) for i in ids), *tables)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ALIGNED)
