@@ -24,10 +24,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from starloom.llm.stretches import json_tokenizer
 from starloom.llm.words import text_slices
-from starloom.operators.keys import freeze
 from starloom.session import scratch_path, shuffle_partitions
 from starloom.sources.lake import store_uri
 from starloom.sources.tables import read_table
@@ -65,13 +65,16 @@ def unpack(control: np.ndarray, coded: np.ndarray, n: int, width: int) -> np.nda
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID) -> DataFrame:
-    """``doc_id, ids`` of every row of ``docs``: the text's ids, then ``end_id``, as little-endian 32-bit numbers.
+    """``doc_id, ids`` of every row of ``docs``: the text's ids, then ``end_id``, as little-endian 16-bit numbers.
 
-    A null text counts as empty. Special tokens are not added.
+    A null text counts as empty. Special tokens are not added. Tokenizers of more
+    than 65,536 ids are refused.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
-    end = np.array([] if end_id is None else [end_id], "<u4")
+    if Tokenizer.from_str(definition).get_vocab_size() > 1 << 16:
+        raise ValueError(f"{tokenizer_file} has ids of more than 16 bits")
+    end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = json_tokenizer(definition)
@@ -79,7 +82,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID)
             for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, bounds = tokenizer.encode(data, offsets)
                 ids = np.insert(ids, np.repeat(bounds[1:], len(end)), np.tile(end, len(bounds) - 1))
-                bounds = 4 * (bounds + len(end) * np.arange(len(bounds)))
+                ids, bounds = ids.astype("<u2"), 2 * (bounds + len(end) * np.arange(len(bounds)))
                 yield pa.record_batch({
                     "doc_id": batch.column("doc_id").slice(first, len(bounds) - 1),
                     "ids": pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
@@ -107,7 +110,7 @@ def id_ranks(tokens: DataFrame) -> np.ndarray:
 
 def _id_slices(column: pa.Array) -> Iterator[np.ndarray]:
     for value in column:
-        yield np.frombuffer(value.as_buffer(), "<u4")
+        yield np.frombuffer(value.as_buffer(), "<u2")
 
 
 def _write_blocks(folder: str, ranks: np.ndarray, width: int):
@@ -155,7 +158,7 @@ def _write_blocks(folder: str, ranks: np.ndarray, width: int):
 
 
 def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Write ``doc_id, ids`` to token files in the new folder ``path``, in ascending order of ``doc_id``.
+    """Write ``doc_id, ids`` (from ``tokenize``) to token files in the new folder ``path``, in ascending order of ``doc_id``.
 
     Null ids of documents come first, and copies of one id lie together. Each
     row's ids are kept, those of repeated rows too.
@@ -219,6 +222,7 @@ def store_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | No
     and their checksum.
     """
     docs = read_table(spark, data_dir, "documents")
-    path = scratch_path(spark, "token-files")
-    write_tokens(freeze(tokenize(docs, tokenizer_file or default_tokenizer()), "tokens"), path)
+    tokens, path = scratch_path(spark, "tokens"), scratch_path(spark, "token-files")
+    tokenize(docs, tokenizer_file or default_tokenizer()).write.option("compression", "zstd").parquet(tokens)
+    write_tokens(spark.read.parquet(tokens), path)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
