@@ -59,7 +59,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document as piece ids: ``doc_id, source, ids``."""
     model = pieces.PieceModel.load(pieces.default_model())
-    return docs.select("doc_id", "source", pieces.piece_ids(model, "text").alias("ids"))
+    return pieces.encode_pieces(docs.select("doc_id", "source", "text"), model).drop("text")
 
 
 STAGES = [

@@ -25,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.llm.words import scramble, text_slices, word_spans_hash
 from starloom.sources.tables import read_table
@@ -78,6 +79,14 @@ class PieceModel:
                    np.array(steps, np.uint16 if len(steps) < 1 << 16 else np.int32), np.array(ends, np.int32),
                    max(len(pieces[i]) for i in plain))
 
+    def raw_pieces(self) -> list[bytes]:
+        """The bytes that each id stands for."""
+        raw = [p.encode() for p in self.pieces]
+        for b, i in enumerate(self.byte_ids):
+            if i != self.unknown_id:
+                raw[i] = bytes([b])
+        return raw
+
     def merge(self, text: str) -> list[str]:
         """Merge neighbours by best score, leftmost first, until none is a piece."""
         parts = list(text)
@@ -267,39 +276,53 @@ def encode_slice(encoder: WordEncoder, data: np.ndarray, offsets: np.ndarray) ->
     return out, total[np.searchsorted(begin, offsets)]
 
 
-def piece_ids(model: PieceModel, text: str | Column) -> Column:
-    """The piece ids of a text; null for null, empty for an empty text."""
-    def encode(texts: pa.Array) -> pa.Array:
-        if not hasattr(model, "encoder"):
-            model.encoder = WordEncoder(model)
-        spaced = pc.replace_substring(texts.cast(pa.large_string()), SPACE, " ")
-        prefix = pc.if_else(pc.equal(pc.binary_length(spaced), 0), "", " ").cast(pa.large_string())
-        spaced = pc.binary_join_element_wise(prefix, spaced, pa.scalar("", pa.large_string()))
-        values, bounds, at = [], [np.zeros(1, np.int64)], 0
-        for _, data, offsets in text_slices(spaced, SLICE):
-            ids, ends = encode_slice(model.encoder, data, offsets)
-            values.append(ids)
-            bounds.append(ends[1:] + at)
-            at += len(ids)
-        offsets = pa.array(np.concatenate(bounds).astype(np.int32))
-        flat = pa.array(np.concatenate([np.zeros(0, np.int32), *values]))
-        return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null()) if texts.null_count else pa.ListArray.from_arrays(offsets, flat)
+def _encode_texts(model: PieceModel, texts: pa.Array) -> pa.ListArray:
+    if not hasattr(model, "encoder"):
+        model.encoder = WordEncoder(model)
+    spaced = pc.replace_substring(texts.cast(pa.large_string()), SPACE, " ")
+    prefix = pc.if_else(pc.equal(pc.binary_length(spaced), 0), "", " ").cast(pa.large_string())
+    spaced = pc.binary_join_element_wise(prefix, spaced, pa.scalar("", pa.large_string()))
+    values, bounds, at = [], [np.zeros(1, np.int64)], 0
+    for _, data, offsets in text_slices(spaced, SLICE):
+        ids, ends = encode_slice(model.encoder, data, offsets)
+        values.append(ids)
+        bounds.append(ends[1:] + at)
+        at += len(ids)
+    offsets = pa.array(np.concatenate(bounds).astype(np.int32))
+    flat = pa.array(np.concatenate([np.zeros(0, np.int32), *values]))
+    return pa.ListArray.from_arrays(offsets, flat, mask=texts.is_null()) if texts.null_count else pa.ListArray.from_arrays(offsets, flat)
 
-    return F.arrow_udf(encode, "array<int>")(text)
 
+def _decode_lists(raw: list[bytes], lists: pa.ListArray) -> pa.Array:
+    return pa.array([None if x is None else b"".join(map(raw.__getitem__, x)).removeprefix(b" ").decode(errors="replace")
+                     for x in (row.values.to_numpy().tolist() if row.is_valid else None for row in lists)], pa.string())
 
-def piece_text(model: PieceModel, ids: str | Column) -> Column:
-    """The text of a list of piece ids, without the leading space that encoding adds; null for null."""
-    raw = [p.encode() for p in model.pieces]
-    for b, i in enumerate(model.byte_ids):
-        if i != model.unknown_id:
-            raw[i] = bytes([b])
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else b"".join(map(raw.__getitem__, x)).removeprefix(b" ").decode(errors="replace")
-                         for x in (row.values.to_numpy().tolist() if row.is_valid else None for row in lists)], pa.string())
+def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the piece ids of ``text`` as column ``ids``: null for null, empty for an empty text.
+
+    ``decoded`` names a column for the text that the ids give back. Columns of these
+    names are replaced. A few megabytes of text are encoded and handed on at a time.
+    """
+    added = [T.StructField(ids, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
+    kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        raw = model.raw_pieces()
+        for batch in batches:
+            for first, _, offsets in text_slices(batch.column(text), SLICE):
+                part = batch.slice(first, len(offsets) - 1)
+                found = _encode_texts(model, part.column(text))
+                columns = [part.column(f.name) for f in kept] + [found] + ([_decode_lists(raw, found)] if decoded else [])
+                yield pa.RecordBatch.from_arrays(columns, [f.name for f in [*kept, *added]])
+
+    return docs.mapInArrow(encode, T.StructType(kept + added))
+
 
-    return F.arrow_udf(decode, "string")(ids)
+def piece_text(model: PieceModel, ids: str | Column) -> Column:
+    """The text of a list of piece ids, without the leading space that encoding adds; null for null."""
+    raw = model.raw_pieces()
+    return F.arrow_udf(lambda lists: _decode_lists(raw, lists), "string")(ids)
 
 
 def default_model() -> str:
@@ -311,6 +334,5 @@ def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None
     """Every document as piece ids, and whether decoding them gives the text back."""
     model = PieceModel.load(model_file or default_model())
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = docs.withColumn("ids", piece_ids(model, "text"))
-    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids",
-                          piece_text(model, "ids").eqNullSafe(F.col("text")).alias("round_trip"))
+    encoded = encode_pieces(docs, model, decoded="decoded")
+    return encoded.select("doc_id", F.size("ids").alias("n_ids"), "ids", F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))

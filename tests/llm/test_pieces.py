@@ -20,9 +20,9 @@ def test_ids_equal_the_library_and_decode_back(spark, texts):
     path = pieces.default_model()
     model, library = pieces.PieceModel.load(path), sentencepiece.SentencePieceProcessor(model_file=path)
     docs = spark.createDataFrame(list(enumerate(texts)) + [(-1, None)], "doc_id long, text string")
-    rows = (docs.withColumn("ids", pieces.piece_ids(model, "text")).withColumn("back", pieces.piece_text(model, "ids"))).collect()
+    rows = (pieces.encode_pieces(docs, model, decoded="decoded").withColumn("back", pieces.piece_text(model, "ids"))).collect()
     for row in rows:
-        assert row.back == row.text
+        assert row.back == row.decoded == row.text
         assert row.ids == (None if row.text is None else library.encode(row.text))
 
 
