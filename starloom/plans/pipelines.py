@@ -173,7 +173,7 @@ def choose_source(spark: SparkSession, csv_location: str, lake_location: str,
 
     ``read_csv`` / ``read_lake`` turn a location into the scanned DataFrame
     (defaults: headed CSV files, and a lake version table in Parquet). A
-    missing location raises on analysis, before any data is read.
+    missing location raises before any data is read.
     """
     from pyspark.errors import AnalysisException
 
@@ -182,6 +182,8 @@ def choose_source(spark: SparkSession, csv_location: str, lake_location: str,
     read_lake = read_lake or (lambda path: lake.scan_tolerant(lake.current_objects(spark.read.parquet(path))))
     try:
         return "csv", read_csv(csv_location)
+    except FileNotFoundError:
+        pass
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
             raise

@@ -8,15 +8,12 @@ cleaning operators do not care where rows came from.
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.functions.text import DECIMAL_PATTERN, blank_to_null
+from starloom.sources.csv_records import field, stored_records
 
 # Columns that locate a line; never treated as data.
 LINE_COLUMNS = ("source_file", "line_no")
@@ -27,58 +24,31 @@ def sanitize_name(name: str) -> str:
     return name.strip().replace(" ", "_").replace(".", "_")
 
 
-def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The CSV files under ``path``, grouped by their header line."""
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("pos"))
-    headers = (lines.where((F.col("block") == 0) & (F.trim("value") != ""))
-               .groupBy("file").agg(F.min_by("value", "pos").alias("header")))
-    return {r.header: r.files for r in headers.groupBy("header").agg(
-        F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()}
-
-
-def scan_csv_files(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read headed CSV files with every column as text (no type inference).
+def scan_csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Read headed CSV files with every column as text (no type inference), empty text as null.
 
     Files may order their columns differently, lack some or have more: columns
-    are matched by header, and a file's missing ones are null. With
-    ``multi_line``, quoted fields may hold line breaks; each file is then read
-    by one task.
+    are matched by header, and a file's missing ones are null. Only the distinct
+    header names reach the driver.
 
     Adds ``source_file`` (the file's path) and ``file_order``, a struct that
-    sorts rows in file order: path, split offset, then the position in the
-    split. It is taken directly on the scan, before any shuffle.
+    sorts records in file order.
     """
-    groups = list(files_by_header(spark, path).values())
-    if len(groups) < 2:
-        return _scan_same_header(spark, path, multi_line)
-    # Spark gives paths URL-encoded but takes them as patterns of plain text.
-    scans = [_scan_same_header(spark, [re.sub(r"([\\*?{}\[\]])", r"\\\1", unquote(f)) for f in files], multi_line)
-             for files in groups]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
-
-
-def _scan_same_header(spark: SparkSession, path: str | list[str], multi_line: bool) -> DataFrame:
-    df = (spark.read.option("header", True).option("inferSchema", False).option("multiLine", multi_line)
-          .option("mode", "PERMISSIVE").option("recursiveFileLookup", True).csv(path))
-    return df.select(
-        F.col("_metadata.file_path").alias("source_file"),
-        F.struct(F.col("_metadata.file_path").alias("path"),
-                 F.col("_metadata.file_block_start").alias("block"),
-                 F.monotonically_increasing_id().alias("pos")).alias("file_order"),
-        *[F.col(f"`{c}`") for c in df.columns])
+    records = stored_records(spark, path)
+    names: dict[str, str] = {}
+    for row in records.select(F.explode("header").alias("name")).distinct().orderBy("name").collect():
+        names.setdefault(row.name.lower(), row.name)
+    return records.select(
+        "source_file", F.struct(F.col("source_file").alias("path"), "record_no").alias("file_order"),
+        *[field(name, F.lower).alias(raw) for name, raw in names.items() if name])
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Add ``line_no`` to rows of ``scan_csv_files``: the header is line 1, data from 2.
 
-    Lines are numbered per file in file order; the window is per file, so it
-    is bounded by the size of one delivery. A record that spans several lines
-    counts as one.
+    A record that spans several lines counts as one; blank lines don't count.
     """
-    w = Window.partitionBy("source_file").orderBy("file_order")
-    return scanned.withColumn("line_no", (F.row_number().over(w) + 1).cast("long"))
+    return scanned.withColumn("line_no", F.col("file_order.record_no") + 1)
 
 
 def csv_text(rows: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def _read_bodies(uri: str, threads: int = 16):
     return read
 
 
-def _list_objects(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
+def list_objects(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """(path and write time of every object under ``root``, the path that ``root`` has there).
 
     Tasks list the store: its first two levels folder by folder, and all that
@@ -96,9 +96,10 @@ def _list_objects(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     """
     uri = store_uri(root)
     fs, base = pafs.FileSystem.from_uri(uri)
-    if fs.get_file_info(base).type == pafs.FileType.NotFound:
-        raise FileNotFoundError(f"no object store at {root}")
-    entries = spark.range(1).select(F.lit(base).alias("path"), F.lit(True).alias("folder"), F.lit(0).cast("long").alias("modified"))
+    found = fs.get_file_info(base).type
+    if found == pafs.FileType.NotFound:
+        raise FileNotFoundError(f"nothing is stored at {root}")
+    entries = spark.range(1).select(F.lit(base).alias("path"), F.lit(found == pafs.FileType.Directory).alias("folder"), F.lit(0).cast("long").alias("modified"))
     for recursive in (False, False, True):
         # A given number of partitions, as Spark would merge such short rows into one task.
         entries = entries.repartition(shuffle_partitions(spark), "path").mapInArrow(_list_folders(uri, recursive), _ENTRY)
@@ -111,7 +112,7 @@ def read_object_store(spark: SparkSession, root: str) -> DataFrame:
     The key is the object's path relative to ``root``. A plain store keeps one
     version per key, identified by a hash of its path and write time.
     """
-    objects, base = _list_objects(spark, root)
+    objects, base = list_objects(spark, root)
     read = objects.repartition(shuffle_partitions(spark), "path").mapInArrow(
         _read_bodies(store_uri(root)), f"{_ENTRY}, body binary")
     return read.select(F.substr("path", F.lit(len(base) + 1)).alias("object_key"),
@@ -121,7 +122,7 @@ def read_object_store(spark: SparkSession, root: str) -> DataFrame:
 
 def list_object_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every object key under ``root``; only paths are read, never bodies."""
-    objects, base = _list_objects(spark, root)
+    objects, base = list_objects(spark, root)
     return objects.select(F.substr("path", F.lit(len(base) + 1)).alias("key"))
 
 

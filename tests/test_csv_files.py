@@ -1,6 +1,9 @@
 """Delivered CSV files with differing headers, from the reader to both kinds of lake."""
 
+import csv
 import datetime as dt
+import io
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +14,7 @@ from starloom.plans.pipelines import decoded_lake_objects
 from starloom.sinks.lake_table import LakeTable
 from starloom.sources import lake
 from starloom.sources.csv import scan_csv_files
+from starloom.sources.csv_records import contents_records
 
 # Deliveries made up for the test: columns in another order, one missing, one more.
 FILES = {
@@ -41,10 +45,36 @@ def test_columns_are_matched_by_header(spark, landing):
 
 def test_quoted_line_breaks(spark, tmp_path):
     (tmp_path / "x.csv").write_text('a,b\n1,"two\nlines"\n2,x\n')
-    assert [(r.a, r.b) for r in scan_csv_files(spark, str(tmp_path), multi_line=True).orderBy("a").collect()] == [
+    assert [(r.a, r.b) for r in scan_csv_files(spark, str(tmp_path)).orderBy("a").collect()] == [
         ("1", "two\nlines"), ("2", "x")]
 
 
+def test_quotes_backslashes_and_hidden_files(spark, tmp_path):
+    (tmp_path / "_b.csv").write_text('a,b\r\n"say ""hi"", \\",x\r\n\r\n"",\\"\r\n')
+    (tmp_path / "empty.csv").write_text("")
+    rows = scan_csv_files(spark, str(tmp_path)).orderBy("file_order").collect()
+    assert [(r.a, r.b) for r in rows] == [('say "hi", \\', "x"), (None, '\\"')]
+
+
+def test_records_equal_the_csv_module_wherever_blocks_end(spark):
+    rng = random.Random(4)
+    parts = ["a", ",", '"x, y"', '"line\nbreak"', '"say ""so"""', "\\", "\n", "\r\n", ',""', "é", " "]
+    texts = ["", "only,header\n"]
+    for _ in range(60):
+        lines = [",".join(rng.choices([p for p in parts if p not in (",", "\n", "\r\n", ',""')], k=rng.randint(1, 4)))
+                 for _ in range(rng.randint(1, 30))]
+        # A quote counts only at a field's start, so join whole fields.
+        texts.append(rng.choice(["\n", "\r\n", "\n\n"]).join(lines) + rng.choice(["", "\n"]))
+    files = spark.createDataFrame([(f"f{i}", t.encode()) for i, t in enumerate(texts)], "file_path string, content binary")
+    for size in (7, 64, 1 << 20):
+        found = {}
+        for row in contents_records(files, size=size).orderBy("source_file", "record_no").collect():
+            found.setdefault(row.source_file, []).append((row.record_no, row.fields))
+        for i, text in enumerate(texts):
+            records = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+            assert found.get(f"f{i}", []) == list(enumerate(records))[1:]
+
+
 @pytest.mark.parametrize("kind", ["table", "objects"])
 def test_command_line_ingests_csv_files(spark, tmp_path, landing, kind):
     root = str(tmp_path / "lake")
