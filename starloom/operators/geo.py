@@ -56,3 +56,29 @@ def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, max_km: flo
     # A pair meets in exactly one of the 27 probed cubes, so it appears once.
     return (joined.where(dist <= max_km)
             .select(F.col("a.__id").alias("left"), F.col("b.__id").alias("right"), dist.alias("km")))
+
+
+def degree_points_within(places: DataFrame, lat: str, lon: str, max_km: float, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """``places`` with every whole-degree point (``latitude``, ``longitude``) at most ``max_km`` away, and ``km``.
+
+    Longitudes run from -180 to 179. On each parallel within reach only the
+    longitudes in reach are looked at, across the date line too; close to a pole
+    that may be all of them.
+    """
+    reach = math.degrees(max_km / radius_km)
+    rows = F.sequence(F.greatest(F.ceil(F.col(lat) - reach), F.lit(-90)).cast("int"),
+                      F.least(F.floor(F.col(lat) + reach), F.lit(90)).cast("int"))
+    on_rows = places.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).withColumn("__row", F.explode(rows))
+    # The haversine formula solved for the difference in longitude, a little wider against rounding.
+    rest = math.sin(max_km / radius_km / 2) ** 2 - F.pow(F.sin(F.radians(F.col("__row") - F.col(lat)) / 2), 2)
+    share = F.greatest(rest, F.lit(0.0)) / F.greatest(F.cos(F.radians("__row")) * F.cos(F.radians(lat)), F.lit(1e-12))
+    half = F.when(share < 0.999, F.degrees(2 * F.asin(F.sqrt(share))) + 1e-6)
+    columns = F.coalesce(F.sequence(F.ceil(F.col(lon) - half).cast("int"), F.floor(F.col(lon) + half).cast("int")),
+                         F.sequence(F.lit(-180), F.lit(179)))
+    km = haversine_km(F.col(lat), F.col(lon), F.col("__row"), F.col("__column"), radius_km)
+    # Where no longitude is in reach, the sequence runs backwards over two that the distance rules out.
+    return (on_rows.withColumn("__at", F.explode(columns))
+            .withColumn("__column", F.pmod(F.col("__at") + 180, F.lit(360)) - 180).withColumn("km", km)
+            .where(F.col("km") <= max_km)
+            .select(*[places[c] for c in places.columns if c not in ("latitude", "longitude")],
+                    F.col("__row").alias("latitude"), F.col("__column").alias("longitude"), "km"))

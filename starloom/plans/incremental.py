@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from starloom.functions.lake_keys import format_lake_key
+from starloom.functions.payload import encode_payload
 from starloom.operators import star
 from starloom.operators.clean import clean_csv_observations
-from starloom.operators.keys import dense_index
+from starloom.operators.joins import broadcast_if_small
+from starloom.operators.keys import dense_index, freeze
+from starloom.plans.audits import RECONCILE_DELIVERIES_SQL, reconcile_deliveries
 from starloom.plans.cleaning import CLEAN_ROWS_CTE, lake_key_sql
 from starloom.plans.pipelines import decoded_lake_objects, lake_objects_from_rows
-from starloom.schemas import STATION_KEY
+from starloom.schemas import BODY_MEASURES, STATION_KEY
 from starloom.session import scratch_path
 from starloom.sinks.lake_table import LakeTable
 from starloom.sources import tables
@@ -50,6 +54,18 @@ SELECT {lake_key_sql('city', 'date')} AS object_key, city, date,
        avg_temp, max_temp, min_temp, wind_speed, precipitation
 FROM w WHERE rn = 1"""
 
+WITHDRAW_FAULTY_DELIVERIES_SQL = f"""WITH {LISTED_ROWS_CTE},
+faulty AS (SELECT source_file FROM ({RECONCILE_DELIVERIES_SQL}) WHERE status = 'mismatch'),
+newest AS (SELECT * FROM listed_rows QUALIFY row_number() OVER (
+             PARTITION BY city, date ORDER BY delivered_at DESC, source_file DESC, line_no DESC) = 1),
+remaining AS (SELECT * FROM listed_rows WHERE source_file NOT IN (SELECT source_file FROM faulty)
+              QUALIFY row_number() OVER (
+                PARTITION BY city, date ORDER BY delivered_at DESC, source_file DESC, line_no DESC) = 1)
+SELECT {lake_key_sql('n.city', 'n.date')} AS object_key, CASE WHEN r.city IS NULL THEN 'deleted' ELSE 'restored' END AS action,
+       r.source_file, r.line_no, r.avg_temp, r.max_temp, r.min_temp, r.wind_speed, r.precipitation
+FROM newest n LEFT JOIN remaining r ON n.city = r.city AND n.date = r.date
+WHERE n.source_file IN (SELECT source_file FROM faulty)"""
+
 MERGE_STAR_INCREMENTAL_SQL = f"""WITH {LISTED_ROWS_CTE},
 t AS (SELECT city, state, station_code, station_location,
              min({{'d': delivered_at, 's': source_file}}) AS first_seen
@@ -132,6 +148,47 @@ def ingest_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_lake_objects(lake.current(spark))
 
 
+def withdraw_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFrame, faulty: DataFrame,
+                        root: str) -> DataFrame:
+    """Undo ingested files (``source_file``) in the lake under ``root``; returns what changed.
+
+    A key whose current row came from such a file gets the best row of the
+    remaining files back, or is deleted if there is none. One aggregation finds
+    both rows of every key. Withdrawn files are recorded after the lake is
+    written: a repeated withdrawal finds nothing to do, and one that stopped
+    midway replaces its own partial write.
+    """
+    log = BatchLog(f"{root}/withdrawn")
+    listing, faulty = first_listings(deliveries), faulty.select("source_file").distinct()
+    if (done := log.done(spark)) is not None:
+        done = broadcast_if_small(done.select("source_file"))
+        listing, faulty = (files.join(done, "source_file", "left_anti") for files in (listing, faulty))
+    batch, faulty = log.next_batch(spark), freeze(faulty, "faulty-files")
+    files = listing.join(broadcast_if_small(faulty.withColumn("faulty", F.lit(True))), "source_file", "left")
+    obs = clean_csv_observations(rows.join(broadcast_if_small(files), "source_file"), keep=[*DELIVERY_ORDER, "faulty"])
+    order = F.struct(*DELIVERY_ORDER)
+    winners = obs.groupBy("city", "date").agg(
+        F.max_by("faulty", order).alias("faulty"),
+        F.max_by(F.struct("source_file", "line_no", *BODY_MEASURES), F.when(F.col("faulty").isNull(), order)).alias("next"))
+    changes = freeze(winners.where("faulty").select(
+        format_lake_key(F.col("city"), F.col("date")).alias("object_key"),
+        F.when(F.col("next").isNull(), "deleted").otherwise("restored").alias("action"),
+        *[F.col(f"next.{c}").alias(c) for c in ("source_file", "line_no", *BODY_MEASURES)]), "withdrawal")
+    body = F.when(F.col("action") == "restored", encode_payload())
+    LakeTable(f"{root}/lake").upsert(changes.select("object_key", body.alias("body")), f"w{batch:08d}")
+    log.record(faulty, batch)
+    return changes
+
+
+def withdraw_faulty_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest all deliveries, then withdraw the files whose declared line count is wrong."""
+    root = scratch_path(spark, "incremental-ingest")
+    rows, deliveries = tables.weather_rows(spark, data_dir), tables.csv_deliveries(spark, data_dir)
+    ingest_deliveries(spark, rows, deliveries, root)
+    faulty = reconcile_deliveries(spark, data_dir).where("status = 'mismatch'")
+    return withdraw_deliveries(spark, rows, deliveries, faulty, root)
+
+
 # ---------------------------------------------------------------------------
 # Incremental star: stable surrogate keys
 

@@ -16,7 +16,9 @@ an existing bucket) can be supplied as a read-only ``base``.
 ``compact`` writes the current objects as a snapshot and then records which
 batch folders the snapshot covers; reads use the latest recorded snapshot
 plus the batches it does not cover, so read cost stays bounded as writes
-accumulate. Nothing is deleted.
+accumulate. No stored version is deleted.
+
+An object is deleted by a version without a body, as a versioned bucket does it.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ class LakeTable:
         return spark.read.parquet(f"{self.path.rstrip('/')}/batch={batch}")
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return current_objects(self.versions(spark))
+        return current_objects(self.versions(spark)).where("body IS NOT NULL")
 
     def compact(self, spark: SparkSession) -> None:
         """Snapshot the current objects and record the batch folders the snapshot covers."""
@@ -94,7 +96,7 @@ class LakeTable:
         labels.write.mode("overwrite").parquet(f"{self._root()}/_snapshot_index/seq={seq}")
 
     def upsert(self, objects: DataFrame, batch: str) -> None:
-        """Write ``objects`` (``object_key``, ``body``; one row per key) as new versions.
+        """Write ``objects`` (``object_key``, ``body``; one row per key) as new versions; a null body deletes.
 
         Version ids continue after the largest existing id, so they stay
         unique. ``modified_at`` is the write time, or just after the newest

@@ -52,3 +52,7 @@ def stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "provinces")
+
+
+def csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "csv_files")

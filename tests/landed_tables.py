@@ -4,7 +4,7 @@ import os
 
 import duckdb
 
-TABLES = ("weather_rows", "csv_deliveries", "lake_objects", "stations", "provinces")
+TABLES = ("weather_rows", "csv_deliveries", "lake_objects", "stations", "provinces", "clean_lake_objects")
 
 
 def data_root() -> str:
