@@ -66,15 +66,23 @@ def decode_payload(body: Column, fields=BODY_MEASURES) -> Column:
     """
     text = body.cast("string")
     parsed = F.from_json(text, body_schema(fields), _PARSE_OPTIONS)
-    # The parser rejects quoted numbers itself, but reads "NaN" like NaN. Read as text,
-    # only the quoted one comes without quotes.
-    as_text = F.from_json(text, T.StructType([T.StructField(f, T.StringType()) for f in fields]),
-                          {"allowNonNumericNumbers": "true"})
-    not_a_number = reduce(or_, [F.abs(parsed[f]).eqNullSafe(float("inf"))
-                                | F.when(F.isnan(parsed[f]), as_text[f] == "NaN").eqNullSafe(True) for f in fields])
-    well_formed = (_nothing_after_value(text)
-                   & parsed.isNotNull() & parsed[_CORRUPT].isNull()
-                   & ~not_a_number)
-    values = [F.when(well_formed, F.nanvl(parsed[f], F.lit(None).cast("double"))).alias(f)
-              for f in fields]
-    return F.struct(well_formed.alias("well_formed"), *values)
+
+    # A lambda's variable stands for a value that is computed once, however often it is used.
+    def build(p: Column) -> Column:
+        text, parsed = p["text"], p["parsed"]
+
+        def quoted_nan(f: str) -> Column:
+            # The parser rejects quoted numbers itself, but reads "NaN" like NaN. Read as text,
+            # only the quoted one comes without quotes.
+            return F.from_json(text, T.StructType([T.StructField(f, T.StringType())]), {"allowNonNumericNumbers": "true"})[f] == "NaN"
+
+        not_a_number = reduce(or_, [F.abs(parsed[f]).eqNullSafe(float("inf"))
+                                    | F.when(F.isnan(parsed[f]), quoted_nan(f)).eqNullSafe(True) for f in fields])
+        well_formed = parsed.isNotNull() & parsed[_CORRUPT].isNull() & ~not_a_number & _nothing_after_value(text)
+        return F.struct(well_formed.alias("well_formed"), *[F.nanvl(parsed[f], F.lit(None).cast("double")).alias(f) for f in fields])
+
+    def blank_malformed(d: Column) -> Column:
+        return F.struct(d["well_formed"].alias("well_formed"), *[F.when(d["well_formed"], d[f]).alias(f) for f in fields])
+
+    once = F.transform(F.transform(F.array(F.struct(text.alias("text"), parsed.alias("parsed"))), build), blank_malformed)
+    return F.get(once, 0)

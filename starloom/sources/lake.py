@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.lake_keys import key_segments, parse_lake_key
 from starloom.functions.payload import decode_payload, is_single_json_object
-from starloom.functions.text import DECIMAL_PATTERN, decimal_or_null
+from starloom.operators.keys import freeze
 from starloom.schemas import BODY_MEASURES
 from starloom.session import shuffle_partitions
 
@@ -145,13 +145,17 @@ def list_keys(objects: DataFrame) -> DataFrame:
 
 
 def decode_objects(objects: DataFrame, keep=()) -> DataFrame:
-    """Key parts plus the decoded body (``well_formed`` and the five measures)."""
+    """Key parts plus the decoded body (``well_formed`` and the five measures).
+
+    The body comes out of a generator, so that filters and projections on its
+    fields use the decoded value instead of decoding it again.
+    """
     city, date_text = parse_lake_key(F.col("object_key"))
     decoded = decode_payload(F.col("body"))
     return objects.select(
         "object_key", *keep, city.alias("city"), date_text.alias("date_text"),
         (key_segments(F.col("object_key")) >= 3).alias("full_key"),
-        decoded.alias("d"))
+        F.explode(F.array(decoded)).alias("d"))
 
 
 def _records(decoded: DataFrame) -> DataFrame:
@@ -194,29 +198,30 @@ def assert_well_formed(objects: DataFrame) -> None:
 def scan_inferred(objects: DataFrame) -> DataFrame:
     """Bodies read with the union of their fields as schema, sorted by name (ignoring case).
 
-    Only bodies holding one JSON object are read. Every field is first read
-    as text (numbers as their JSON text, a bare NaN as ``NaN``); a field is
-    double when every value it has is a decimal number, written bare or
-    quoted, and text otherwise (a bare NaN, ``T`` or other words make it
-    text). Field discovery and typing are two small aggregates over the lake;
-    only the field names reach the driver.
+    Only bodies holding one JSON object are read. A field is double when all of
+    its values are numbers, a bare NaN included. Any other value, such as a
+    quoted number, makes it text; its numbers are then written as their JSON
+    text. The bodies are written once, so that finding the fields, finding their
+    types and reading the values don't resolve the lake again; only the field
+    names and types reach the driver.
     """
     text = F.col("body").cast("string")
-    bodies = objects.select("object_key", text.alias("text")).where(is_single_json_object(text))
+    bodies = freeze(objects.select("object_key", text.alias("text")).where(is_single_json_object(text)), "lake-bodies")
     names = [r.k for r in bodies.select(F.explode(F.json_object_keys("text")).alias("k"))
              .distinct().collect()]
     names.sort(key=lambda n: (n.lower(), n))
     if not names:
         return bodies.select("object_key")
-    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    parsed = F.from_json("text", as_text, {"allowNonNumericNumbers": "true"})
-    values = bodies.select("object_key", *[
-        F.regexp_replace(parsed[n], r'^"(NaN|[+-]?Infinity)"$', "$1").alias(f"v{i}")
-        for i, n in enumerate(names)])
+
+    def read(kind: T.DataType):
+        return F.from_json("text", T.StructType([T.StructField(n, kind) for n in names]), {"allowNonNumericNumbers": "true"})
+
+    values = bodies.select("object_key", F.explode(F.array(F.struct(read(T.StringType()).alias("t"), read(T.DoubleType()).alias("d")))).alias("v"))
+    texts, numbers = ([F.col("v")[kind][n] for n in names] for kind in "td")
+    # Read as text, a bare NaN comes with quotes and a quoted one without.
     numeric = values.agg(*[
-        F.coalesce(F.bool_and(F.col(f"v{i}").isNull() | F.trim(F.col(f"v{i}")).rlike(DECIMAL_PATTERN)),
-                   F.lit(True)).alias(f"n{i}")
-        for i in range(len(names))]).first()
+        F.coalesce(F.bool_and(t.isNull() | d.isNotNull() & ~(F.isnan(d) & (t == "NaN"))), F.lit(True)).alias(f"n{i}")
+        for i, (t, d) in enumerate(zip(texts, numbers))]).first()
     return values.select("object_key", *[
-        (decimal_or_null(F.col(f"v{i}")) if numeric[f"n{i}"] else F.col(f"v{i}")).alias(n)
-        for i, n in enumerate(names)])
+        (d if numeric[f"n{i}"] else F.regexp_replace(t, r'^"(NaN|[+-]?Infinity)"$', "$1")).alias(n)
+        for i, (n, t, d) in enumerate(zip(names, texts, numbers))])

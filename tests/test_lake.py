@@ -3,7 +3,6 @@
 import json
 import math
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -180,9 +179,6 @@ def test_lake_vs_csv_drift_matches_brute_force(spark):
     assert set(got) == set(csv) | set(current)
 
 
-NUMERIC_TEXT = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
-
-
 def _as_text(v):
     if v is None or isinstance(v, str):
         return v
@@ -206,8 +202,7 @@ def test_inferred_scan_matches_brute_force(spark, scale):
         if isinstance(o, dict):
             objs[key] = o
     names = sorted({f for o in objs.values() for f in o}, key=lambda n: (n.lower(), n))
-    numeric = {n: all(_as_text(o.get(n)) is None or NUMERIC_TEXT.fullmatch(_as_text(o.get(n)).strip(" "))
-                      for o in objs.values()) for n in names}
+    numeric = {n: all(o.get(n) is None or type(o[n]) in (int, float) for o in objs.values()) for n in names}
     df = lake_jobs.scan_lake_inferred(spark, os.path.join(data_root(), scale))
     assert df.columns == ["object_key", *names]
     got = {r.object_key: r for r in df.collect()}
@@ -215,5 +210,5 @@ def test_inferred_scan_matches_brute_force(spark, scale):
     for key, o in objs.items():
         for n in names:
             text = _as_text(o.get(n))
-            want = (float(text.strip(" ")) if text is not None else None) if numeric[n] else text
-            assert got[key][n] == want, (key, n)
+            want = (float(text) if text is not None else None) if numeric[n] else text
+            assert got[key][n] == want or want != want and got[key][n] != got[key][n], (key, n)
