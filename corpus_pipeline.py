@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import line_dedup, mixing, pieces, shingle_join, toxicity
+from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import freeze, unique_key
 from starloom.sources.tables import read_table
 
@@ -24,8 +25,12 @@ ROW = "__row"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the models, trained on the labelled ones among them, do not find toxic."""
     labels = read_table(spark, sf_dir, "labels")
-    scored = toxicity.score_toxicity(docs, toxicity.with_labels(docs, labels), score="__toxicity")
-    return scored.where(F.col("__toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.with_labels(docs, labels), score="__toxicity")
+    # A score depends on the text alone. Only digests leave this step, so that no task holds texts for
+    # scoring and for writing at once.
+    digest = F.coalesce(F.sha2("text", 256), F.lit(""))
+    toxic = freeze(scored.where(F.col("__toxicity") >= toxicity.THRESHOLD).select(digest.alias("__digest")).distinct(), "toxic-texts")
+    return docs.join(broadcast_if_small(toxic), digest == toxic["__digest"], "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
