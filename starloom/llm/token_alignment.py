@@ -29,8 +29,9 @@ from starloom.operators.joins import broadcast_if_small
 from starloom.operators.keys import freeze
 from starloom.sources.tables import read_table
 
-# Arrow's joins take several hundred bytes per token, so slices are small.
-SLICE_BYTES = 1 << 19
+# Larger slices repeat fewer words, but Arrow's joins take several hundred bytes per token.
+SLICE_BYTES = 1 << 21
+ALIGNED_BYTES = 1 << 19
 REMEMBERED = 1 << 17
 
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, "
@@ -87,6 +88,15 @@ def _flat(ids: pa.ListArray, token_bytes: pa.Array) -> pa.Table:
     return pa.table({"doc": doc, "id": flat, "row": np.arange(len(flat)), "end": end - np.repeat(before, size)})
 
 
+def _covering(texts: pa.Array, ids: list[pa.ListArray], tables: tuple[pa.Array, pa.Array]) -> list[pa.ListArray]:
+    """``ids`` without those of texts that the tokens of either tokenizer don't give back."""
+    texts, same = texts.cast(pa.large_binary()), pa.scalar(True)
+    for table, i in zip(tables, ids):
+        joined = pc.binary_join(_lists(table.take(i.flatten()), i.offsets.to_numpy() - i.offsets[0].as_py()), b"")
+        same = pc.and_(same, pc.equal(joined.cast(pa.large_binary()), texts))
+    return [pc.if_else(same, i, pa.scalar([], i.type)) for i in ids]
+
+
 def align_slice(a_ids: pa.ListArray, b_ids: pa.ListArray, a_bytes: pa.Array, b_bytes: pa.Array) -> dict[str, pa.Array]:
     """Groups and links of texts whose tokens of both kinds cover the same bytes."""
     n = len(a_ids)
@@ -103,12 +113,19 @@ def align_slice(a_ids: pa.ListArray, b_ids: pa.ListArray, a_bytes: pa.Array, b_b
     n_groups = np.bincount(ends["doc"].to_numpy(), minlength=n)
     pairs = pc.binary_join_element_wise(*joined, "|")
 
-    # Equal ids of a group count as one row, so that a long group of few ids stays small.
-    sides = [pa.table({"group": group, name: table["id"]}).group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
+    # Most groups hold one token of each side, which are linked as they are. In the others, equal ids
+    # count as one row, so that a long group of few ids stays small.
+    single = np.logical_and(*(np.bincount(group, minlength=len(pairs)) == 1 for group in groups))
+    one = [table["id"].filter(pa.array(single[group])) for table, group in ((a, groups[0]), (b, groups[1]))]
+    sides = [pa.table({"group": group, name: table["id"]}).filter(pa.array(~single[group]))
+             .group_by(["group", name], use_threads=False).aggregate([([], "count_all")])
              for name, table, group in (("a", a, groups[0]), ("b", b, groups[1]))]
     links = sides[0].join(sides[1], "group", join_type="inner", right_suffix="_b", use_threads=False)
-    doc = np.repeat(np.arange(n), n_groups)[links["group"].to_numpy()]
-    links = pa.table({"doc": doc, "a": links["a"], "b": links["b"], "n": pc.multiply(links["count_all"], links["count_all_b"])})
+    doc = np.repeat(np.arange(n), n_groups)
+    links = pa.concat_tables([
+        pa.table({"doc": doc[single], "a": one[0], "b": one[1], "n": np.ones(len(one[0]), np.int64)}),
+        pa.table({"doc": doc[links["group"].to_numpy()], "a": links["a"], "b": links["b"],
+                  "n": pc.multiply(links["count_all"], links["count_all_b"])})])
     links = links.group_by(["doc", "a", "b"], use_threads=False).aggregate([("n", "sum")]).sort_by("doc").combine_chunks()
     per_doc = np.append(0, np.cumsum(np.bincount(links["doc"].to_numpy(), minlength=n)))
     total = np.append(0, np.cumsum(links["n_sum"].to_numpy()))
@@ -145,13 +162,10 @@ def align_texts(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
                 # The longest text may exceed a slice; one slice holds whatever there is.
                 _, data, offsets = next(text_slices(text, 2 * SLICE_BYTES + text.nbytes))
                 ids = [_lists(*tokenizer.encode(data, offsets)) for tokenizer in tokenizers]
-                text = text.cast(pa.large_binary())
-                same = [pc.equal(pc.binary_join(_lists(table.take(i.values), i.offsets.to_numpy()), b"").cast(pa.large_binary()), text)
-                        for table, i in zip(tables, ids)]
-                same = pc.and_(*same)
-                none = pa.scalar([], pa.list_(pa.uint32()))
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first, len(text)),
-                                       **align_slice(*(pc.if_else(same, i, none) for i in ids), *tables)})
+                for at, _, offsets in text_slices(text, ALIGNED_BYTES):
+                    n = len(offsets) - 1
+                    yield pa.record_batch({"doc_id": batch.column("doc_id").slice(first + at, n), **align_slice(
+                        *_covering(text.slice(at, n), [i.slice(at, n) for i in ids], tables), *tables)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, _ALIGNED)
 
