@@ -37,7 +37,7 @@ START = -1
 WORD_BYTES = 64
 CACHE_BITS = 22
 # Texts are taken in slices of about this size; larger ones repeat fewer words but take more memory.
-SLICE = 1 << 20
+SLICE = 1 << 19
 
 
 @dataclass
@@ -302,7 +302,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", ids: s
     """``docs`` with the piece ids of ``text`` as column ``ids``: null for null, empty for an empty text.
 
     ``decoded`` names a column for the text that the ids give back. Columns of these
-    names are replaced. About a megabyte of text is encoded and handed on at a time.
+    names are replaced. Half a megabyte of text is encoded and handed on at a time.
     """
     added = [T.StructField(ids, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded, T.StringType())] if decoded else [])
     kept = [f for f in docs.schema.fields if f.name not in (ids, decoded)]
