@@ -209,7 +209,7 @@ class VersionedTable:
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
 
-def _new_members(obs: DataFrame, existing: DataFrame | None, key: list[str], id_col: str) -> DataFrame:
+def new_members(obs: DataFrame, existing: DataFrame | None, key: list[str], id_col: str) -> DataFrame:
     """Members of ``obs`` (by ``key``, nulls equal) not yet in ``existing``, with the next ids.
 
     New members are numbered after the largest existing id, by the delivery
@@ -236,12 +236,12 @@ def _merge_batch(spark: SparkSession, obs: DataFrame, batch: int, dim_date_t: Ve
                  dim_loc_t: VersionedTable, fact_t: VersionedTable, country: str) -> None:
     old_dates = dim_date_t.before(spark, batch)
     old_locs = dim_loc_t.before(spark, batch)
-    new_dates = _new_members(obs, old_dates.select("date", "date_id") if old_dates is not None else None,
+    new_dates = new_members(obs, old_dates.select("date", "date_id") if old_dates is not None else None,
                              ["date"], "date_id")
     old_keys = (old_locs.select("city", F.col("region").alias("state"), "station_code",
                                 "station_location", "location_id")
                 if old_locs is not None else None)
-    new_locs = _new_members(obs, old_keys, list(STATION_KEY), "location_id")
+    new_locs = new_members(obs, old_keys, list(STATION_KEY), "location_id")
     y, m, d = F.year("date"), F.month("date"), F.dayofmonth("date")
     dim_date_t.write(new_dates.select("date", "date_id", y.alias("year"), m.alias("month"),
                                       d.alias("day"), F.dayname("date").alias("weekday")), batch)
