@@ -133,10 +133,7 @@ def lake_star(spark: SparkSession, data_dir: str):
     """(dim_date, dim_location, fact) of the validated lake load, before its gate."""
     records = lake.scan_tolerant(lake.current_objects(tables.lake_objects(spark, data_dir)))
     obs = lake_observations(records, keep=["object_key"])
-    dim_date = star.build_dim_date(obs)
-    dim_location = star.build_dim_station(obs)
-    fact = star.build_fact(obs, dim_location, dim_date, tiebreak=("object_key",))
-    return dim_date, dim_location, fact
+    return star.star_from_observations(obs, tiebreak=("object_key",))
 
 
 def publish_or_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
