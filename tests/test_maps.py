@@ -5,7 +5,7 @@ import math
 import pytest
 
 from starloom.operators.geo import degree_points_within
-from starloom.plans.maps import temperature_map
+from starloom.plans.maps import DATE_SHARES, placed_readings, temperature_map
 
 
 def _km(a, b, c, d):
@@ -30,3 +30,10 @@ def test_nearer_readings_weigh_more(spark):
     weight = 1 / _km(10, 22, 10, 20) ** 2
     assert got[10, 20, 1] == (pytest.approx((50 + 80 * weight) / (1 + weight)), 2)
     assert got[10, 21, 1] == (pytest.approx(65.0), 2) and {date for _, _, date in got} == {1}
+
+
+def test_points_travel_once_for_many_readings(spark):
+    registry = spark.createDataFrame([("a", 10.0, 20.0)], "station_code string, latitude double, longitude double")
+    readings = spark.range(400).selectExpr("'a' AS station_code", "id AS date", "50D AS avg_temp")
+    sizes = [len(r.readings) for r in placed_readings(readings, registry, 500).select("readings").collect()]
+    assert sum(sizes) == 400 and len(sizes) <= DATE_SHARES
