@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.geo import pairs_within
+from starloom.operators.keys import freeze
 from starloom.plans.inputs import clean_rows, station_days
 from starloom.schemas import MEASURES
 from starloom.sources import tables
@@ -96,14 +97,20 @@ def neighbour_pairs(registry: DataFrame, max_km: float = NEIGHBOUR_KM) -> DataFr
         pairs.select(F.col("right").alias("station_code"), F.col("left").alias("neighbour"), "km"))
 
 
-def _time_fill(value: str, max_gap: int) -> Column:
-    """Linear interpolation between the nearest reported values within ``max_gap`` days."""
+def _nearest_reported(value: str) -> dict[str, Column]:
+    """The station's nearest readings with this measure before and after each day."""
     day = F.unix_date("date")
-    w_before = Window.partitionBy("station_code").orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    w_after = Window.partitionBy("station_code").orderBy(day).rowsBetween(1, Window.unboundedFollowing)
     point = F.when(F.col(value).isNotNull(), F.struct(day.alias("d"), F.col(value).alias("v")))
-    prev = F.last(point, ignorenulls=True).over(w_before)
-    nxt = F.first(point, ignorenulls=True).over(w_after)
+    # Both frames run from the start of their order; one that looks ahead reads the rest of the series for every row.
+    past, future = (Window.partitionBy("station_code").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+                    for order in (day, day.desc()))
+    return {f"{value}__prev": F.last(point, ignorenulls=True).over(past),
+            f"{value}__next": F.last(point, ignorenulls=True).over(future)}
+
+
+def _time_fill(value: str, max_gap: int) -> Column:
+    """Linear interpolation between the nearest reported values within ``max_gap`` days."""
+    day, prev, nxt = F.unix_date("date"), F.col(f"{value}__prev"), F.col(f"{value}__next")
     prev_ok = prev.isNotNull() & (day - prev["d"] <= max_gap)
     next_ok = nxt.isNotNull() & (nxt["d"] - day <= max_gap)
     both = prev["v"] + (nxt["v"] - prev["v"]) * (day - prev["d"]) / (nxt["d"] - prev["d"])
@@ -118,10 +125,10 @@ def fill_gaps(days: DataFrame, pairs: DataFrame, max_gap: int = GAP_DAYS) -> Dat
     mean of neighbour stations reporting that day.
     """
     base = days.select("station_code", "date", *FILLED)
-    timed = base.select("station_code", "date", *FILLED,
-                        *[_time_fill(m, max_gap).alias(f"{m}__time") for m in FILLED])
-    # Only station-days with a gap look at their neighbours' readings of that day.
-    gaps = base.where(" OR ".join(f"{m} IS NULL" for m in FILLED)).select("station_code", "date")
+    nearest = base.withColumns({name: c for m in FILLED for name, c in _nearest_reported(m).items()})
+    timed = nearest.select("station_code", "date", *FILLED, *[_time_fill(m, max_gap).alias(f"{m}__time") for m in FILLED])
+    # Only station-days with a gap that their own station can't fill look at their neighbours' readings of that day.
+    gaps = timed.where(" OR ".join(f"coalesce({m}, {m}__time) IS NULL" for m in FILLED)).select("station_code", "date")
     nb = gaps.join(pairs, "station_code").join(
         base.withColumnRenamed("station_code", "neighbour"), ["neighbour", "date"])
     weight = 1.0 / (F.col("km") + 1.0)
@@ -140,7 +147,9 @@ def fill_gaps(days: DataFrame, pairs: DataFrame, max_gap: int = GAP_DAYS) -> Dat
 def impute_missing_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days with temperature and wind gaps filled from time and space neighbours."""
     pairs = neighbour_pairs(tables.stations(spark, data_dir))
-    return fill_gaps(station_days(spark, data_dir), pairs)
+    # Gap filling reads the days three times: for their own series, for what is left open, and as neighbours.
+    days = freeze(station_days(spark, data_dir).select("station_code", "date", *FILLED), "station-days")
+    return fill_gaps(days, pairs)
 
 
 # ---------------------------------------------------------------------------

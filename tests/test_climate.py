@@ -111,3 +111,18 @@ def test_station_without_temperatures_has_no_cluster(spark):
     found = {r.station_code: r.cluster for r in climate.cluster_stations(climate.climate_profiles(days)).collect()}
     assert len(found) == 10
     assert [s for s, cluster in found.items() if cluster is None] == ["S9"]
+
+
+def test_gap_filling_reads_long_series_in_one_pass(spark):
+    # A series made up for the test: a reading every third day, the wind never measured, and a neighbour with all readings.
+    days = spark.range(3000).selectExpr(
+        "'a' AS station_code", "date_add(DATE'2000-01-01', CAST(id AS INT)) AS date", "IF(id % 3 = 0, CAST(id AS DOUBLE), NULL) AS avg_temp",
+        "1D AS max_temp", "1D AS min_temp", "CAST(NULL AS DOUBLE) AS wind_speed")
+    near = days.selectExpr("'b' AS station_code", "date", "-1D AS avg_temp", "1D AS max_temp", "1D AS min_temp", "7D AS wind_speed")
+    pairs = spark.sql("SELECT 'a' AS station_code, 'b' AS neighbour, 10D AS km")
+    filled = climate.fill_gaps(days.unionByName(near), pairs).where("station_code = 'a'")
+    got = filled.orderBy("date").collect()
+    assert [r.avg_temp for r in got[:2998]] == [float(n) for n in range(2998)]
+    assert {(r.wind_speed, r.wind_speed_source) for r in got} == {(7.0, "space")} and got[1].avg_temp_source == "time"
+    # A frame up to the end of the series is read anew for every row.
+    assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()
