@@ -48,15 +48,15 @@ FROM listed_rows"""
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A landed table as a file stream (schema taken from the table).
 
-    The data folder is the stream's directory and the table's file name its
-    filter, so files added for the table later are picked up as they land.
+    The table may be one file or a folder of files; files added to the folder
+    later are picked up as they land.
     """
     path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    reader = (spark.readStream.schema(spark.read.parquet(path).schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # A stream takes a single file only through a pattern; this one matches just the table's own name.
+    return reader.parquet(f"{path[:-1]}[t]")
 
 
 def stream_csv_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from landed_tables import data_root
 from starloom.operators.clean import clean_csv_observations
 from starloom.plans.incremental import first_listings, ingest_deliveries
 from starloom.plans.pipelines import decoded_lake_objects
+from starloom.schemas import RAW_MEASURES
 from starloom.sources import lake, tables
-from starloom.streaming import jobs
+from starloom.streaming import jobs, landed
 
 
 def _land(rows, deliveries, landing, parts, which):
@@ -141,3 +142,26 @@ def test_lines_wait_until_their_file_is_listed(spark, tmp_path):
     want = clean_csv_observations(rows.join(first_listings(deliveries), "source_file")).select("source_file", "line_no")
     assert len(calls) == 3
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def _folder_tables(spark, root):
+    """Tables made up for the test, each a folder of two files, as large tables are stored."""
+    lines = spark.range(2, 22).selectExpr(
+        "'landing/feed.csv' AS source_file", "id AS line_no", "'Testford' AS station_city", "'T1' AS station_code",
+        "'Testford, TS' AS station_location", "'Teststate' AS station_state", "concat('2020-01-', lpad(id, 2, '0')) AS date_full",
+        *[f"'{n}.5' AS {raw}" for n, raw in enumerate(RAW_MEASURES.values())])
+    tables_ = {
+        "weather_rows": lines,
+        "csv_deliveries": lines.select("source_file").distinct().withColumn("delivered_at", F.lit("2020-02-01").cast("timestamp")),
+        "stations": spark.sql("SELECT 'T1' AS station_code, 'Testford' AS city, 'Teststate' AS state"),
+        "lake_objects": spark.range(20).selectExpr(
+            "concat('raw-weather/Testford/2020-01-', lpad(id + 1, 2, '0'), '.json') AS object_key", "id AS version_id",
+            "timestamp'2020-02-01' AS modified_at", "CAST('{\"avg_temp\": 1.5}' AS BINARY) AS body")}
+    for name, df in tables_.items():
+        df.repartition(2).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def test_city_windows_read_tables_of_several_files(spark, tmp_path):
+    days = landed.stream_daily_city_windows(spark, _folder_tables(spark, tmp_path)).collect()
+    assert len(days) == 20 and {(r.city, r.stations, r.avg_temp) for r in days} == {("Testford", 1, 0.5)}
