@@ -165,3 +165,8 @@ def _folder_tables(spark, root):
 def test_city_windows_read_tables_of_several_files(spark, tmp_path):
     days = landed.stream_daily_city_windows(spark, _folder_tables(spark, tmp_path)).collect()
     assert len(days) == 20 and {(r.city, r.stations, r.avg_temp) for r in days} == {("Testford", 1, 0.5)}
+
+
+def test_fact_append_reads_tables_of_several_files(spark, tmp_path):
+    facts = landed.stream_fact_append(spark, _folder_tables(spark, tmp_path)).collect()
+    assert sorted(r.line_no for r in facts) == list(range(2, 22))
