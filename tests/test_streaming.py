@@ -170,3 +170,8 @@ def test_city_windows_read_tables_of_several_files(spark, tmp_path):
 def test_fact_append_reads_tables_of_several_files(spark, tmp_path):
     facts = landed.stream_fact_append(spark, _folder_tables(spark, tmp_path)).collect()
     assert sorted(r.line_no for r in facts) == list(range(2, 22))
+
+
+def test_lake_changes_read_tables_of_several_files(spark, tmp_path):
+    state = landed.stream_lake_changes(spark, _folder_tables(spark, tmp_path)).collect()
+    assert len({r.object_key for r in state}) == len(state) == 20
