@@ -70,7 +70,8 @@ def cluster_stations(profiles: DataFrame, k: int = CLUSTERS, seed: int = 7) -> D
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations grouped into climate clusters by monthly temperature and rain profile."""
-    profiles = climate_profiles(station_days(spark, data_dir))
+    # Scaling and clustering read the profiles many times, so the readings are summed up once.
+    profiles = freeze(climate_profiles(station_days(spark, data_dir)), "climate-profiles")
     clustered = cluster_stations(profiles)
     temps = [F.col(f"temp_{m:02d}") for m in MONTHS]
     rain = [F.col(f"precip_{m:02d}") for m in MONTHS]

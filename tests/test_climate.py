@@ -126,3 +126,8 @@ def test_gap_filling_reads_long_series_in_one_pass(spark):
     assert {(r.wind_speed, r.wind_speed_source) for r in got} == {(7.0, "space")} and got[1].avg_temp_source == "time"
     # A frame up to the end of the series is read anew for every row.
     assert "unboundedfollowing" not in filled._jdf.queryExecution().toString().lower()
+
+
+def test_clusters_sum_up_the_readings_once(spark):
+    clusters = climate.station_climate_clusters(spark, os.path.join(data_root(), "sf0.001"))
+    assert not [f for f in clusters.inputFiles() if "weather_rows" in f]
