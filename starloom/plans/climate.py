@@ -279,6 +279,7 @@ def next_day_temperature_forecast(spark: SparkSession, data_dir: str) -> DataFra
     """Each station's predicted avg_temp for the day after its last report."""
     days = station_days(spark, data_dir)
     registry = tables.stations(spark, data_dir).select("station_code", F.col("state").alias("reg_state"))
-    days = days.join(registry, "station_code", "left").withColumn(
-        "state", F.coalesce("state", "reg_state")).drop("reg_state")
-    return next_day_forecast(days)
+    days = days.join(registry, "station_code", "left").select(
+        "station_code", F.coalesce("state", "reg_state").alias("state"), "date", "avg_temp")
+    # Fitting and predicting each read the days, so the delivered lines are brought together once.
+    return next_day_forecast(freeze(days.where("avg_temp IS NOT NULL"), "station-days"))

@@ -131,3 +131,8 @@ def test_gap_filling_reads_long_series_in_one_pass(spark):
 def test_clusters_sum_up_the_readings_once(spark):
     clusters = climate.station_climate_clusters(spark, os.path.join(data_root(), "sf0.001"))
     assert not [f for f in clusters.inputFiles() if "weather_rows" in f]
+
+
+def test_forecast_brings_the_delivered_lines_together_once(spark):
+    forecast = climate.next_day_temperature_forecast(spark, os.path.join(data_root(), "sf0.001"))
+    assert not [f for f in forecast.inputFiles() if "weather_rows" in f]
