@@ -20,7 +20,8 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+def unit_vector(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
+    """The place on a sphere of radius 1."""
     p, lam = F.radians(lat), F.radians(lon)
     return F.cos(p) * F.cos(lam), F.cos(p) * F.sin(lam), F.sin(p)
 
@@ -36,7 +37,7 @@ def pairs_within(points: DataFrame, id_col: str, lat: str, lon: str, max_km: flo
     ``block`` values), never against every other point.
     """
     side = 2 * math.sin(max_km / (2 * radius_km))
-    x, y, z = _unit_vector(F.col(lat), F.col(lon))
+    x, y, z = unit_vector(F.col(lat), F.col(lon))
     cells = points.select(
         *block, F.col(id_col).alias("__id"), F.col(lat).alias("__lat"), F.col(lon).alias("__lon"),
         F.floor(x / side).alias("__cx"), F.floor(y / side).alias("__cy"), F.floor(z / side).alias("__cz"))

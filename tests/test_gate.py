@@ -41,3 +41,14 @@ def test_heat_waves_join_across_the_date_line_and_over_chains(spark):
         spark.createDataFrame(places, "station_code string, latitude double, longitude double"))
     got = {(r.start_date.day, r.first_station, r.end_date.day, r.stations, r.station_days, r.peak_max_temp) for r in events.collect()}
     assert got == {(1, "a", 10, 3, 12, 99.0), (20, "a", 22, 1, 3, 90.0), (1, "far", 4, 1, 4, 97.0)}
+
+
+def test_links_of_heat_waves_do_not_grow_with_the_pairs_of_stations(spark, monkeypatch):
+    links = []
+    find = heat.connected_components
+    monkeypatch.setattr(heat, "connected_components", lambda nodes, edges, **kw: links.append(edges.count()) or find(nodes, edges, **kw))
+    stations = spark.range(200).selectExpr("CAST(id AS STRING) AS station_code", "40 + id / 100 AS latitude", "10 + id % 7 / 10 AS longitude")
+    runs = stations.selectExpr("station_code", "DATE'2020-07-01' AS start_date", "DATE'2020-07-04' AS end_date", "4L AS days", "95D AS peak_max_temp")
+    event, = heat.join_heat_waves(runs, stations).collect()
+    assert (event.stations, event.station_days) == (200, 800)
+    assert sum(links) < 200
