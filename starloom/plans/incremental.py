@@ -9,8 +9,8 @@ table, and an unfinished batch gets the same number and the same files, so
 its rewrite replaces any partial output. Every file therefore takes effect
 exactly once.
 
-Only the names of the next batch's files (at most ``files_per_batch``) are
-brought to the driver; the rows themselves stay in Spark.
+Neither the names of the files nor their rows are collected; a batch's list of
+files is broadcast while it is small.
 """
 
 from __future__ import annotations
@@ -38,6 +38,7 @@ from starloom.sinks.lake_table import LakeTable
 from starloom.sources import tables
 
 DELIVERY_ORDER = ("delivered_at", "source_file", "line_no")
+BATCH_GROWTH = 9
 
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
@@ -104,18 +105,22 @@ class BatchLog:
 
 def pending_batches(spark: SparkSession, deliveries: DataFrame, log: BatchLog,
                     files_per_batch: int) -> Iterator[tuple[int, DataFrame]]:
-    """Yield (batch number, files) for the next unprocessed files in delivery order."""
-    listing = first_listings(deliveries)
-    while True:
-        done = log.done(spark)
-        pending = listing if done is None else listing.join(done.select("source_file"), "source_file",
-                                                            "left_anti")
-        names = (pending.orderBy("delivered_at", "source_file").limit(files_per_batch)
-                 .collect())
-        if not names:
-            return
-        files = spark.createDataFrame(names, "source_file string, delivered_at timestamp")
-        yield log.next_batch(spark), files
+    """Yield (batch number, files) for the next unprocessed files in delivery order.
+
+    Every batch reads the delivered lines and the state so far. So a batch
+    takes ``files_per_batch`` files, or ``BATCH_GROWTH`` times as many as are
+    done already if that is more: a long backlog then needs few batches, and a
+    restart cuts the same ones.
+    """
+    listing, done = first_listings(deliveries), log.done(spark)
+    pending = listing if done is None else listing.join(done.select("source_file"), "source_file", "left_anti")
+    finished = 0 if done is None else done.count()
+    queue = dense_index(pending, ["delivered_at", "source_file"], "place")
+    start, waiting = 0, queue.count()
+    while start < waiting:
+        end = start + max(files_per_batch, BATCH_GROWTH * finished)
+        yield log.next_batch(spark), queue.where((F.col("place") >= start) & (F.col("place") < end)).drop("place")
+        start, finished = end, finished + end - start
 
 
 def ingest_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFrame, root: str,
@@ -271,7 +276,7 @@ def merge_deliveries_into_star(spark: SparkSession, rows: DataFrame, deliveries:
     for done, (batch, files) in enumerate(pending_batches(spark, deliveries, log, files_per_batch)):
         if max_batches is not None and done >= max_batches:
             break
-        obs = clean_csv_observations(rows.join(F.broadcast(files), "source_file"),
+        obs = clean_csv_observations(rows.join(broadcast_if_small(files), "source_file"),
                                      keep=["source_file", "line_no", "delivered_at"])
         obs = obs.persist(StorageLevel.MEMORY_AND_DISK)
         try:

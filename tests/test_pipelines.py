@@ -10,6 +10,7 @@ from landed_tables import data_root
 from starloom.operators.quality import EmptyInputError
 from starloom.plans.incremental import ingest_deliveries
 from starloom.plans.pipelines import decoded_lake_objects, load_csv_rows, load_lake_versions
+from starloom.schemas import RAW_MEASURES
 from starloom.sinks.warehouse import ParquetWarehouse
 from starloom.sources import tables
 from starloom.sources.csv import scan_csv_files
@@ -103,6 +104,25 @@ def test_incremental_ingest_resumes_to_the_same_lake(spark, tmp_path):
     assert a == b and len(a) > 0
 
 
+def _backlog(spark, files):
+    """Lines and listing of daily files made up for the test, one line each."""
+    rows = spark.range(files).selectExpr(
+        "concat('landing/', lpad(id, 3, '0'), '.csv') AS source_file", "2L AS line_no", "'Testford' AS station_city",
+        "concat('T', id) AS station_code", "'Testford, TS' AS station_location", "'Teststate' AS station_state",
+        "CAST(date_add(DATE'2020-01-01', CAST(id AS INT)) AS STRING) AS date_full",
+        *[f"'1.5' AS {raw}" for raw in RAW_MEASURES.values()])
+    return rows, rows.selectExpr("source_file", "CAST(date_full AS TIMESTAMP) AS delivered_at")
+
+
+def test_a_long_backlog_joins_the_star_in_few_batches(spark, tmp_path):
+    from starloom.plans.incremental import merge_deliveries_into_star
+    rows, deliveries = _backlog(spark, 30)
+    _, places, facts = merge_deliveries_into_star(spark, rows, deliveries, str(tmp_path), files_per_batch=1)
+    assert sorted(os.listdir(tmp_path / "progress")) == ["batch=1", "batch=2", "batch=3"]
+    assert sorted((r.location_id, r.station_code) for r in places.before(spark, 9).collect()) == [(i, f"T{i}") for i in range(30)]
+    assert facts.before(spark, 9).count() == 30
+
+
 def test_command_line_loads_and_reports_quarantine(spark, tmp_path):
     from starloom.cli import main
     data_dir = os.path.join(data_root(), "sf0.001")
