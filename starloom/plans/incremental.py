@@ -137,8 +137,7 @@ def ingest_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFram
     for done, (batch, files) in enumerate(pending_batches(spark, deliveries, log, files_per_batch)):
         if max_batches is not None and done >= max_batches:
             break
-        # The batch's file list is bounded by files_per_batch, so it is broadcast.
-        batch_rows = rows.join(F.broadcast(files), "source_file")
+        batch_rows = rows.join(broadcast_if_small(files), "source_file")
         objects = lake_objects_from_rows(batch_rows, order=DELIVERY_ORDER)
         lake.upsert(objects.select("object_key", "body"), f"b{batch:08d}")
         log.record(files, batch)

@@ -123,6 +123,14 @@ def test_a_long_backlog_joins_the_star_in_few_batches(spark, tmp_path):
     assert facts.before(spark, 9).count() == 30
 
 
+def test_a_long_backlog_is_ingested_in_few_batches(spark, tmp_path):
+    rows, deliveries = _backlog(spark, 30)
+    ingest_deliveries(spark, rows, deliveries, str(tmp_path), files_per_batch=1, max_batches=2)
+    lake = ingest_deliveries(spark, rows, deliveries, str(tmp_path), files_per_batch=1)
+    assert [lake.batch(spark, f"b{n:08d}").count() for n in (1, 2, 3)] == [1, 9, 20]
+    assert lake.current(spark).count() == 30
+
+
 def test_command_line_loads_and_reports_quarantine(spark, tmp_path):
     from starloom.cli import main
     data_dir = os.path.join(data_root(), "sf0.001")
