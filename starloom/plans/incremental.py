@@ -158,7 +158,7 @@ def withdraw_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFr
 
     A key whose current row came from such a file gets the best row of the
     remaining files back, or is deleted if there is none. One aggregation finds
-    both rows of every key. Withdrawn files are recorded after the lake is
+    both rows of every key that such a file reports; other keys can't change. Withdrawn files are recorded after the lake is
     written: a repeated withdrawal finds nothing to do, and one that stopped
     midway replaces its own partial write.
     """
@@ -170,8 +170,9 @@ def withdraw_deliveries(spark: SparkSession, rows: DataFrame, deliveries: DataFr
     batch, faulty = log.next_batch(spark), freeze(faulty, "faulty-files")
     files = listing.join(broadcast_if_small(faulty.withColumn("faulty", F.lit(True))), "source_file", "left")
     obs = clean_csv_observations(rows.join(broadcast_if_small(files), "source_file"), keep=[*DELIVERY_ORDER, "faulty"])
+    touched = freeze(obs.where("faulty").select("city", "date").distinct(), "touched-keys")
     order = F.struct(*DELIVERY_ORDER)
-    winners = obs.groupBy("city", "date").agg(
+    winners = obs.join(broadcast_if_small(touched), ["city", "date"], "left_semi").groupBy("city", "date").agg(
         F.max_by("faulty", order).alias("faulty"),
         F.max_by(F.struct("source_file", "line_no", *BODY_MEASURES), F.when(F.col("faulty").isNull(), order)).alias("next"))
     changes = freeze(winners.where("faulty").select(

@@ -39,6 +39,17 @@ def test_withdrawal_equals_an_ingest_that_never_saw_the_files(spark, sf001):
     assert _bodies(lake, spark) == after
 
 
+def test_withdrawal_looks_only_at_keys_of_the_withdrawn_files(spark, sf001, monkeypatch):
+    frozen = {}
+    write = incremental.freeze
+    monkeypatch.setattr(incremental, "freeze", lambda df, label: frozen.setdefault(label, write(df, label)))
+    rows, deliveries = tables.weather_rows(spark, sf001), tables.csv_deliveries(spark, sf001)
+    faulty = reconcile_deliveries(spark, sf001).where("status = 'mismatch'").select("source_file").limit(1)
+    changes = incremental.withdraw_deliveries(spark, rows, deliveries, faulty, scratch_path(spark, "withdrawal-test"))
+    lines = rows.join(frozen["faulty-files"], "source_file").count()
+    assert changes.count() <= frozen["touched-keys"].count() <= lines
+
+
 def _number(text):
     text = (text or "").strip(" ")
     return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text, re.ASCII) else None
