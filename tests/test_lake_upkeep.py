@@ -89,8 +89,9 @@ def test_an_interrupted_copy_is_finished_and_proved(spark, tmp_path):
     root = str(tmp_path / "storage")
     stored = objects.select(migration.storage_name(F.col("bucket"), F.col("object_key")).alias("object_key"), "body")
     write_objects(stored.limit(5), root)
-    migration.copy_objects(objects, root)
+    copied = migration.copy_objects(objects, root)
     got = {r.object_key: (r.bucket, r.size_bytes, bytes(r.body)) for r in migration.read_copy(spark, root).collect()}
+    assert got == {r.object_key: (r.bucket, r.size_bytes, bytes(r.body)) for r in copied.collect()}
     assert got == {k: ("b", len(k.encode()) * (i % 3), k.encode() * (i % 3)) for i, k in enumerate(KEYS)}
     names = [r.object_key for r in stored.collect()]
     assert len({n.lower() for n in names}) == len(KEYS) and max(len(p) for n in names for p in n.split("/")) < 255
