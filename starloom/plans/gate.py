@@ -72,9 +72,13 @@ def check_files(figures: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def hold_back(rows: DataFrame, checked: DataFrame, root: str) -> None:
-    """Store the lines of checked files under ``root``, those of files with a ``reason`` apart from the others."""
-    held = checked.select("source_file", F.col("reason").isNotNull().alias("held"))
-    rows.join(broadcast_if_small(held), "source_file").write.mode("overwrite").partitionBy("held").parquet(f"{root}/lines")
+    """Store the lines of checked files under ``root``, those of files with a ``reason`` apart from the others.
+
+    Each part is written by itself: one write into both folders would sort the lines in every task's memory.
+    """
+    for held, files in (("false", checked.where("reason IS NULL")), ("true", checked.where("reason IS NOT NULL"))):
+        lines = rows.join(broadcast_if_small(files.select("source_file")), "source_file")
+        lines.write.mode("overwrite").parquet(f"{root}/lines/held={held}")
 
 
 def release(files: DataFrame, root: str) -> None:

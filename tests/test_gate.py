@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starloom.plans import gate, heat
@@ -31,6 +33,16 @@ def test_only_unlike_files_are_held_until_released(spark):
         assert gate.passed_lines(spark, root).count() == 2 * 40 and figures[36][0] in passed()
 
 
+def test_lines_are_held_back_without_sorting_them(spark, monkeypatch):
+    # A write into folders by a column's value sorts the rows in memory.
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorts the lines"))
+    rows = spark.createDataFrame([("a.csv", 2), ("a.csv", 3), ("b.csv", 2)], "source_file string, line_no long")
+    checked = spark.createDataFrame([("a.csv", None), ("b.csv", "lines")], "source_file string, reason string")
+    root = scratch_path(spark, "gate-test")
+    gate.hold_back(rows, checked, root)
+    assert sorted(tuple(r) for r in gate.passed_lines(spark, root).collect()) == [("a.csv", 2), ("a.csv", 3)]
+
+
 def test_heat_waves_join_across_the_date_line_and_over_chains(spark):
     places = [("a", 0.0, 179.0), ("b", 0.0, -178.0), ("c", 0.0, -174.0), ("far", 0.0, 20.0), ("nowhere", None, None)]
     days = lambda first, last: (dt.date(2020, 7, first), dt.date(2020, 7, last), last - first + 1)
