@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import calendar_parts, weekday_name
 from starloom.operators import star
 from starloom.operators.clean import drop_incomplete
-from starloom.operators.dedup import last_per_key
+from starloom.operators.dedup import last_per_key, latest_per_station_day
 from starloom.operators.keys import dense_index, freeze
 from starloom.plans.archive import RECORD, typed_records
 from starloom.plans.incremental import VersionedTable, new_members
-from starloom.plans.inputs import station_days
-from starloom.plans.pipelines import VALIDATED_COUNTRY, load_csv_rows
+from starloom.plans.inputs import clean_rows
+from starloom.plans.pipelines import LINE, VALIDATED_COUNTRY, validated_load
 from starloom.schemas import MEASURES, STATION_KEY
 from starloom.session import scratch_path
 from starloom.sources import tables
@@ -72,6 +72,7 @@ def backfill(files: DataFrame, delivered: DataFrame, root: str) -> DataFrame:
 def backfill_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered readings, fill their gaps from the archive, and show where the two agree."""
     root = scratch_path(spark, "backfilled-star")
-    load_csv_rows(tables.weather_rows(spark, data_dir), lambda df, table: VersionedTable(f"{root}/{table}").write(df, FIRST_LOAD))
-    compared = backfill(tables.csv_files(spark, data_dir), station_days(spark, data_dir), root)
+    delivered = freeze(clean_rows(spark, data_dir), "delivered-observations")  # read for the star and for the comparison
+    validated_load(delivered, lambda df, table: VersionedTable(f"{root}/{table}").write(df, FIRST_LOAD), tiebreak=LINE)
+    compared = backfill(tables.csv_files(spark, data_dir), latest_per_station_day(delivered), root)
     return compared.select("station_code", "date", "outcome", "city", *MEASURES)

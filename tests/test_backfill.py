@@ -39,3 +39,11 @@ def test_only_missing_days_are_added_and_only_once(spark, sf001):
                                 for r in places.values())}) == len(places)
     backfill.backfill(files, delivered, root)
     assert state() == new
+
+
+def test_delivered_lines_are_parsed_once(spark, sf001, monkeypatch):
+    reads = []
+    read = tables.weather_rows
+    monkeypatch.setattr(tables, "weather_rows", lambda *args: reads.append(args) or read(*args))
+    assert not backfill.backfill_from_archive(spark, sf001).isEmpty()
+    assert len(reads) == 1
