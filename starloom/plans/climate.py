@@ -222,7 +222,8 @@ def anomalous_reading_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = tables.stations(spark, data_dir).groupBy("station_code").agg(F.min("state").alias("registry_state"))
     readings = (clean_rows(spark, data_dir).join(registry, "station_code", "left")
                 .withColumn("state", F.coalesce("state", "registry_state")))
-    return score_readings(readings.select("source_file", "line_no", "station_code", "state", "date", *MEASURES))
+    # Scoring reads them three times: per station, per province and one by one.
+    return score_readings(freeze(readings.select("source_file", "line_no", "station_code", "state", "date", *MEASURES), "readings"))
 
 
 # ---------------------------------------------------------------------------

@@ -136,3 +136,8 @@ def test_clusters_sum_up_the_readings_once(spark):
 def test_forecast_brings_the_delivered_lines_together_once(spark):
     forecast = climate.next_day_temperature_forecast(spark, os.path.join(data_root(), "sf0.001"))
     assert not [f for f in forecast.inputFiles() if "weather_rows" in f]
+
+
+def test_scoring_does_not_parse_the_delivered_lines_again(spark, sf001):
+    files = climate.anomalous_reading_scores(spark, sf001).inputFiles()
+    assert files and not [f for f in files if "weather_rows" in f]
