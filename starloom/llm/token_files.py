@@ -34,6 +34,8 @@ from starloom.sources.tables import read_table
 
 END_ID = 1
 SLICE_BYTES = 4 << 20
+# Distinct words whose ids a worker keeps; twice as many take about 160 MB.
+REMEMBERED = 1 << 19
 # A block holds about this many ids, or one document if that is longer.
 BLOCK_IDS = 1 << 20
 
@@ -77,7 +79,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int | None = END_ID)
     end = np.array([] if end_id is None else [end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = json_tokenizer(definition)
+        tokenizer = json_tokenizer(definition, remembered=REMEMBERED)
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text"), SLICE_BYTES):
                 ids, bounds = tokenizer.encode(data, offsets)

@@ -10,6 +10,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from starloom.llm import token_alignment, token_files
+from starloom.llm.stretches import words_at_once
 from starloom.session import scratch_path
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -34,6 +35,22 @@ def test_pack_and_unpack():
             assert (token_files.unpack(control, coded, n, width) == ranks).all()
 
 
+def test_new_words_are_tokenized_together():
+    calls, ends_word = [], np.arange(300) < 100
+
+    def tokenize(batch):
+        """Ids of characters, lower for the last of a word; the made-up letter ß ends a word inside one."""
+        calls.append(len(batch))
+        return [[ord(c) % 100 + (0 if c == "ß" or i == len(w) - 1 else 100) for w in t.split() for i, c in enumerate(w)]
+                for t in batch]
+
+    stretches = [" " + "abc"[:i % 3 + 1] + "xyz"[i % 2:] for i in range(400)] + ["ab", " a1", "\nab", " aßb", "  ", " b"]
+    want = [np.array(ids, np.uint32).tobytes() for ids in tokenize(stretches)]
+    calls.clear()
+    assert words_at_once(tokenize, ends_word)(stretches) == want
+    assert sum(calls) < 50
+
+
 def test_token_files_give_back_the_ids_in_order(spark, texts):
     ids = [*range(len(texts))]
     random.Random(3).shuffle(ids)
