@@ -187,8 +187,6 @@ def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
     by_region = by_region.withColumns({f"{m}_usual": F.struct(
         F.sum(F.col(f"{m}_state_date")["n"] * F.col(f"{m}_state_date")["var"]).over(days).alias("squares"),
         F.sum(F.greatest(F.col(f"{m}_state_date")["n"] - 1, F.lit(0))).over(days).alias("free")) for m in measures})
-    joined = (readings.withColumn("month", month).join(by_station, ["station_code", "month"], "left")
-              .join(by_region, ["state", "date"], "left"))
 
     def z_station(m: str) -> Column:
         group = F.col(f"{m}_station_code_month")
@@ -207,8 +205,11 @@ def score_readings(readings: DataFrame, suspect_score: float = SUSPECT_SCORE,
         z = F.sqrt(free * F.log1p(t_squared / free)) * (8 * free + 1) / (8 * free + 3)
         return F.when(others >= NEIGHBOURS_TO_COMPARE, z)
 
-    scored = joined.select(*readings.columns, F.array_max(F.array(*map(z_station, measures))).alias("z_station"),
-                           F.array_max(F.array(*map(z_region, measures))).alias("z_region"))
+    # The score against the station is taken before the second join, which then moves one number instead of all the figures.
+    within = (readings.withColumn("month", month).join(by_station, ["station_code", "month"], "left")
+              .select(*readings.columns, F.array_max(F.array(*map(z_station, measures))).alias("z_station")))
+    scored = within.join(by_region, ["state", "date"], "left").select(
+        *readings.columns, "z_station", F.array_max(F.array(*map(z_region, measures))).alias("z_region"))
     score = F.coalesce(F.greatest("z_station", "z_region"), F.lit(0.0))
     suspect = (score > suspect_score) | F.coalesce(F.col("min_temp") > F.col("max_temp"), F.lit(False))
     return scored.withColumn("score", score).withColumn("suspect", suspect)

@@ -141,3 +141,13 @@ def test_forecast_brings_the_delivered_lines_together_once(spark):
 def test_scoring_does_not_parse_the_delivered_lines_again(spark, sf001):
     files = climate.anomalous_reading_scores(spark, sf001).inputFiles()
     assert files and not [f for f in files if "weather_rows" in f]
+
+
+def test_station_figures_stay_out_of_the_province_join(spark):
+    readings = spark.range(3).selectExpr("'S' AS station_code", "'North' AS state", "date_add(DATE'2020-05-01', CAST(id AS int)) AS date",
+                                         "double(id) AS avg_temp", "0D AS min_temp", "9D AS max_temp")
+    plan = climate.score_readings(readings, measures=["avg_temp"])._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    moved = plan.children().head().output().mkString(",")
+    assert "z_station" in moved and "avg_temp_station_code_month" not in moved
